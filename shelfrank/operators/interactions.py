@@ -64,7 +64,11 @@ class Baskets:
     @classmethod
     def from_edges(cls, edges: DataFrame) -> Baskets:
         edges = identified(edges)
-        cells = Groups.of(edges, "user_id").with_totals(
+        users = Groups.of(edges, "user_id")
+        if users.hot is None:
+            # One shuffle then serves both the sums per cell and the totals per user.
+            edges = edges.repartition("user_id")
+        cells = users.with_totals(
             edges.groupBy(*PAIR).agg(F.sum("weight").alias("weight")),
             basket_size=F.count("*"),
             basket_weight=F.sum("weight"),

@@ -13,8 +13,6 @@ from shelfrank.plans.lineage import Measured, materialize
 from shelfrank.plans.parallel import union_all
 from shelfrank.plans.skew import lookup
 
-# A list of neighbours belongs either to a seen product or to a hub.
-LIST_KEY = ["via", "via_hub"]
 # About how many entries of a list the search reads for one user.
 _READS_PER_LIST = 40
 
@@ -55,6 +53,11 @@ class Neighbourhood:
                 )
         return cls(seen, materialize(edges_from(baskets, sources)), hubs)
 
+    @property
+    def list_key(self) -> list[str]:
+        """A list belongs to a seen product or to a hub, whose ids may coincide."""
+        return ["via"] if self.hubs is None else ["via", "via_hub"]
+
     def probes(self) -> DataFrame:
         """The lists that each user reaches: user_id, the list key and ``coefficient``."""
         direct = self.seen.frame.select(
@@ -64,7 +67,7 @@ class Neighbourhood:
             F.lit(1.0).alias("coefficient"),
         )
         if self.hubs is None:
-            return direct
+            return direct.drop("via_hub")
         through_hubs = (
             lookup(self.seen, self.hubs, "product_id")
             .groupBy("user_id", F.col("hub").alias("via"), F.lit(True).alias("via_hub"))
@@ -77,7 +80,8 @@ class Neighbourhood:
         lists = [self.edges.frame.select("src", F.lit(False), "dst", "edge_weight")]
         if self.hubs is not None:
             lists.append(self.hubs.frame.select("hub", F.lit(True), "product_id", "weight"))
-        return union_all(entries.toDF(*LIST_KEY, "item", "value") for entries in lists)
+        entries = union_all(part.toDF("via", "via_hub", "item", "value") for part in lists)
+        return entries.select(*self.list_key, "item", "value")
 
     def weights_of(self, pairs: DataFrame) -> DataFrame:
         """(src, dst, edge_weight) for those distinct ``pairs`` of seen and other product that are linked."""

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.operators.graph import basket_pairs
 from shelfrank.operators.interactions import PAIR, Baskets
 from shelfrank.plans.lineage import Measured, materialize
 from shelfrank.plans.parallel import union_all
-from shelfrank.plans.skew import lookup
+from shelfrank.plans.skew import lookup, point_lookup
 
 # Keeps a product such as 0.1 * 30 from being rounded up past the whole number it stands for.
 _SLACK = 1e-9
@@ -86,7 +86,8 @@ def _shared_users(
 
     spared = cells.where(is_spared).select("user_id", F.col("product_id").alias("src"))
     members = baskets.linked.select("user_id", F.col("product_id").alias("dst"))
-    confirmed = lookup(spared, candidates, "src").join(members.frame, ["user_id", "dst"], "left_semi")
+    asked = materialize(lookup(spared, candidates, "src"))
+    confirmed = point_lookup(asked, members.frame, ["user_id", "dst"])
     return (
         union_all([candidates.frame, confirmed.withColumn("shared", F.lit(1))])
         .groupBy("src", "dst", "src_users", "dst_users", "needed")

@@ -18,7 +18,7 @@ from shelfrank.functions.numbers import best_first, zero_if_null
 from shelfrank.operators.graph import mirrored
 from shelfrank.operators.interactions import Baskets, identified
 from shelfrank.operators.walks import CoReviewWalk, EdgeListWalk, Walk
-from shelfrank.plans.lineage import materialize
+from shelfrank.plans.lineage import checkpointed, materialize
 from shelfrank.plans.ordering import top_per_group
 from shelfrank.plans.parallel import union_all
 from shelfrank.plans.skew import lookup
@@ -143,14 +143,17 @@ def _iterate(
     start: DataFrame,
     dampings: Mapping[str, float],
     iterations: int,
-    tolerance: float = 0.0,
+    tolerance: float | None = None,
 ) -> tuple[DataFrame, int]:
     """Iterate from ``start`` (node, strength, restart), with one rank column per damping factor."""
     if iterations < 0 or not all(0.0 <= damping <= 1.0 for damping in dampings.values()):
         raise ValueError("Iterations cannot be negative, and damping lies between 0 and 1.")
     columns = list(dampings)
     inflows = [f"inflow_{column}" for column in columns]
-    shares = [F.try_divide(c, "strength").alias(inflow) for c, inflow in zip(columns, inflows)]
+    shares = [
+        zero_if_null(F.try_divide(column, "strength")).alias(inflow)
+        for column, inflow in zip(columns, inflows)
+    ]
     updated = {
         column: (1.0 - damping) * F.max("restart") + damping * zero_if_null(F.sum(inflow))
         for (column, damping), inflow in zip(dampings.items(), inflows)
@@ -165,11 +168,14 @@ def _iterate(
     state = start.withColumns({column: F.col("restart") for column in columns})
     done = 0
     while done < iterations and walk.nodes.rows:
+        done += 1
         flows = walk.flows(state.select("node", *shares), inflows)
-        stepped = materialize(
-            union_all([state, flows]).groupBy("node").agg(*aggregates), moved=F.sum("moved")
-        )
-        state, done = stepped.frame, done + 1
-        if stepped.metrics["moved"] < tolerance:
+        stepped = union_all([state, flows]).groupBy("node").agg(*aggregates)
+        if tolerance is None:
+            state = checkpointed(stepped)
+            continue
+        measured = materialize(stepped, moved=F.sum("moved"))
+        state = measured.frame
+        if measured.metrics["moved"] < tolerance:
             break
     return state.select("node", *columns), done

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numbers import best_first, zero_if_null
 from shelfrank.model import Model
 from shelfrank.operators.interactions import PAIR, Baskets, distinct_users
-from shelfrank.operators.neighbourhood import LIST_KEY, Neighbourhood
-from shelfrank.plans.dot_search import DotSearch
+from shelfrank.operators.neighbourhood import Neighbourhood
+from shelfrank.plans.dot_search import LONGEST_FIRST_LIST, DotSearch
 from shelfrank.plans.lineage import Measured, materialize
 from shelfrank.plans.ordering import repeat_rows, top_per_group
 from shelfrank.plans.parallel import concurrently, union_all
@@ -156,12 +156,13 @@ class Recommender:
 
     def warm(self, use_rank: bool = True) -> DataFrame:
         """The exact warm lists, unrounded. Without ``use_rank``, co_score alone decides."""
-        search = self._search(F.col("rank") if use_rank else F.lit(1.0))
-        return self._as_lists(search.top(self._probes(), self._depth(4)))
+        search = self._search(F.col("rank") if use_rank else F.lit(1.0), self.seen)
+        # Edge weights alone fall off more slowly than weights times ranks.
+        return self._as_lists(search.top(self._probes(), self._depth(4 if use_rank else 16)))
 
     def estimated_warm(self) -> DataFrame:
         """Warm lists scored from the strongest edges only, where the rest can matter little."""
-        search = self._search(F.col("rank"))
+        search = self._search(F.col("rank"), self.seen)
         return self._as_lists(search.estimate(self._probes(), self._depth(2), _ESTIMATE_DOUBT))
 
     def cold(self) -> DataFrame:
@@ -172,10 +173,13 @@ class Recommender:
     def shelves(self) -> DataFrame:
         """One warm list per category that the user has reviewed in, with a ``category`` column."""
         categories = self.model.catalogue.where(F.col("category").isNotNull())
-        owned = lookup(self.seen, categories.select("product_id", "category"), "product_id")
-        shelves = materialize(owned.select("user_id", "category").distinct())
-        search = self._search(F.col("rank"), "category")
-        return self._as_lists(search.top(lookup(self._probes(), shelves, "user_id"), self._depth(6)))
+        owned = materialize(
+            lookup(self.seen, categories.select("product_id", "category"), "product_id")
+        )
+        shelves = materialize(owned.frame.select("user_id", "category").distinct())
+        search = self._search(F.col("rank"), owned, "category")
+        probes = lookup(self._probes(), shelves, "user_id")
+        return self._as_lists(search.top(probes, self._depth(6)))
 
     def best_unseen(self, listed: DataFrame | None = None) -> DataFrame:
         """(user_id, position, product_id): the global ranking without seen or ``listed`` products.
@@ -242,12 +246,12 @@ class Recommender:
         )
 
     def _depth(self, reads_per_place: int) -> int:
-        return reads_per_place * min(max(self.longest, 1), 64)
+        return reads_per_place * min(max(self.longest, 1), LONGEST_FIRST_LIST)
 
     def _probes(self) -> DataFrame:
         return lookup(self.neighbourhood.probes(), self.targets, "user_id")
 
-    def _search(self, boost: Column, *split_by: str) -> DotSearch:
+    def _search(self, boost: Column, seen: Measured, *split_by: str) -> DotSearch:
         postings = self.neighbourhood.postings()
         items = self.model.recommendable.select(
             F.col("product_id").alias("item"), boost.alias("boost"), *split_by
@@ -255,8 +259,8 @@ class Recommender:
         return DotSearch(
             lookup(postings, items, "item"),
             query=["user_id", *split_by],
-            key=[*LIST_KEY, *split_by],
-            excluded=self.seen.select("user_id", F.col("product_id").alias("item")),
+            key=[*self.neighbourhood.list_key, *split_by],
+            excluded=seen.select("user_id", *split_by, F.col("product_id").alias("item")),
         )
 
     @staticmethod

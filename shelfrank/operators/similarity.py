@@ -11,7 +11,7 @@ from shelfrank.operators.interactions import PAIR, Baskets, distinct_users
 from shelfrank.operators.recommend import LIST_LENGTH
 from shelfrank.plans.dot_search import DotSearch
 from shelfrank.plans.lineage import Measured, materialize
-from shelfrank.plans.skew import lookup
+from shelfrank.plans.skew import lookup, point_lookup
 
 # How far the first pass reads into one basket, and into one product's audience.
 _BASKET_DEPTH = 256
@@ -84,8 +84,7 @@ def similar_users(baskets: Baskets, users: DataFrame, length: int = LIST_LENGTH)
     probes = own.frame.select(*PAIR, F.col("units").alias("coefficient"), F.lit(length).alias("length"))
     nearest = materialize(search.top(probes, _AUDIENCE_DEPTH))
     return (
-        lookup(own, nearest, "user_id")
-        .join(audiences, ["product_id", "item"])
+        point_lookup(materialize(lookup(own, nearest, "user_id")), audiences, ["product_id", "item"])
         .groupBy("user_id", "position", F.col("item").alias("neighbour_id"))
         .agg(
             F.count("*").alias("shared_products"),

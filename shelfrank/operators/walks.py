@@ -35,7 +35,7 @@ class Walk(ABC):
     def flows(self, vector: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Rows that, summed by ``node``, give the sum over its in-edges of weight * source value.
 
-        ``vector`` has one row per node, with at most ``width`` value ``columns``.
+        ``vector`` has one row per node, with at most ``width`` value ``columns``, never null.
         """
 
     def __enter__(self) -> Self:

@@ -14,39 +14,62 @@ algorithm (Fagin, Lotem and Naor, "Optimal aggregation algorithms for middleware
 3. Complete the shortlisted scores by point lookups in the lists that were cut.
 4. Rank them together with a *rival*: the best score that any other item could still have.
 
-A query whose top k holds no rival is proven exact. The others go again with longer heads, until
-in the worst case nothing is cut.
+A query whose top k holds no rival is proven exact. The others go again with longer heads, or read
+their lists in full once that is the cheaper way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import significant, zero_if_null
-from shelfrank.plans.lineage import Measured, materialize
+from shelfrank.plans.lineage import Measured, checkpointed, materialize
 from shelfrank.plans.ordering import top_per_group
 from shelfrank.plans.parallel import union_all
-from shelfrank.plans.settings import task_count
-from shelfrank.plans.skew import Groups, lookup
+from shelfrank.plans.settings import PRUNING_GAIN, TILE_ROWS, task_count
+from shelfrank.plans.skew import Groups, lookup, point_lookup
 
-_GROWTH = 8
 # Longer lists than this are rare; they wait for a later pass instead of slowing the first.
-_LONGEST_FIRST_LIST = 64
+LONGEST_FIRST_LIST = 64
+_GROWTH = 8
 # Covers what ordering the shortlist by rounded values can hide.
 _ROUNDING_MARGIN = 2e-8
 
 
+@dataclass(frozen=True)
+class _Pass:
+    """The open ``probes``, the ``lists`` that they want, and how far to read them; None is all."""
+
+    probes: Measured
+    lists: Measured
+    depth: int | None
+
+    @property
+    def longest(self) -> int:
+        return self.probes.metrics["longest"] or 0
+
+    @property
+    def work(self) -> int:
+        """The number of list entries that the probes meet."""
+        return int(self.lists.metrics["full_work" if self.depth is None else "head_work"] or 0)
+
+    @property
+    def read(self) -> Column:
+        """The number of entries read of one list."""
+        return F.least("size", F.lit(self.depth))
+
+
 @dataclass(frozen=True)
 class DotSearch:
     """A search over ``postings``: the ``key`` columns, ``item``, ``value`` and ``boost``.
 
-    ``query`` names the columns that identify a query, and ``excluded`` holds query columns and an
-    ``item`` that they must not get. Query, key and item columns are never null. Null terms
-    are skipped, and a score made only of them is null and comes last.
+    ``query`` names the columns that identify a query, and ``excluded`` holds them with an ``item``
+    that the query must not get. Query, key and item columns are never null. Null terms are
+    skipped, and a score made only of them is null and comes last.
 
     Scores are compared at nine significant digits, and ties go to the lower item. With
     ``whole_numbers`` they are compared exactly, which lets the search stop inside a long run of
@@ -56,7 +79,7 @@ class DotSearch:
     postings: DataFrame
     query: Sequence[str]
     key: Sequence[str]
-    excluded: Measured | None = None
+    excluded: Measured
     whole_numbers: bool = False
 
     def top(self, probes: DataFrame, depth: int) -> DataFrame:
@@ -65,16 +88,10 @@ class DotSearch:
         ``probes`` holds the query and key columns, ``coefficient`` and the query's wanted
         ``length``. ``depth`` is the head length of the first pass and affects only speed.
         """
-        pending = self._prepared(probes)
-        longest = pending.metrics["longest"] or 0
-        shortlist = 2 * min(longest, _LONGEST_FIRST_LIST)
-        found = []
-        while True:
-            settled, pending = self._settle(self._exact_pass(pending, depth, shortlist), pending)
-            found.append(settled)
-            if pending is None:
-                return union_all(found)
-            depth, shortlist = depth * _GROWTH, shortlist * _GROWTH
+        step = self._planned(probes, depth)
+        if step.depth is None:
+            return checkpointed(self._from_heads(step, self._packed(step)))
+        return self._completed(self._verified(step), step)
 
     def estimate(self, probes: DataFrame, depth: int, doubt: float) -> DataFrame:
         """Like ``top``, but score items from the heads alone.
@@ -82,137 +99,211 @@ class DotSearch:
         An estimated list stands if its last score beats ``doubt`` times the most that the tails
         could add to an item. Every other query is answered exactly.
         """
-        pending = self._prepared(probes)
-        heads = self._heads(pending, depth)
-        scored = self._summed(pending, heads, depth, dot=F.col("coefficient") * F.col("value"))
-        rivals = self._tails(self._cuts(pending, heads)).withColumn("score", F.col("tail") * doubt)
-        settled, rest = self._settle(self._ranked(scored, rivals, pending), pending)
-        if rest is None:
-            return settled
-        return settled.unionByName(self.top(rest.frame, depth * _GROWTH))
+        step = self._planned(probes, depth)
+        packed = self._packed(step)
+        estimated = self._from_heads(step, packed)
+        if step.depth is None:
+            return checkpointed(estimated)
+        tails = self._tails(self._cuts(step, packed))
+        rivals = tails.withColumns({"score": F.col("tail") * doubt, "rival": F.lit(True)})
+        return self._completed(self._ranked(union_all([estimated, rivals]), step), step)
+
+    @property
+    def _spark(self) -> SparkSession:
+        return self.postings.sparkSession
 
     @property
     def _list(self) -> list[str]:
         """A negative coefficient wants its list from the other end, so the sign is part of it."""
         return [*self.key, "sign"]
 
-    def _comparable(self, score: str) -> Column:
-        return F.col(score) if self.whole_numbers else significant(score)
+    @property
+    def _result(self) -> list[str]:
+        return [*self.query, "position", "item", "dot", "boost", "score"]
 
-    def _prepared(self, probes: DataFrame) -> Measured:
+    def _planned(self, probes: DataFrame, depth: int) -> _Pass:
+        """Count the work of reading the wanted lists in full and to ``depth``, and choose."""
         sign = zero_if_null(F.signum("coefficient")).cast("int")
-        return materialize(probes.withColumn("sign", sign), longest=F.max("length"))
-
-    def _heads(self, pending: Measured, depth: int) -> Measured:
-        """The first entries of each wanted list; ``ceiling`` is null if the list is complete."""
-        wanted = materialize(pending.frame.select(*self._list).distinct())
-        entries = lookup(self.postings, wanted, self.key).withColumn(
-            "gain", F.col("sign") * F.col("value") * F.col("boost")
+        signed = materialize(probes.withColumn("sign", sign), longest=F.max("length"))
+        demand = signed.frame.groupBy(*self._list).agg(F.count("*").cast("double").alias("demand"))
+        sizes = self.postings.groupBy(*self.key).agg(F.count("*").alias("size"))
+        size, readers = F.col("size"), F.col("demand")
+        lookups = _shortlist_length(depth)
+        lists = materialize(
+            demand.join(sizes, list(self.key)),
+            entries=F.sum(size),
+            largest=F.max(size),
+            most_readers=F.max(readers),
+            full_work=F.sum(readers * size),
+            head_work=F.sum(readers * F.least(size, F.lit(depth))),
+            gain=F.sum(F.when(size > depth, readers * (size - depth - lookups)).otherwise(0) - size),
         )
-        heads = top_per_group(entries, self._list, [F.desc("gain"), "item"], depth + 1)
-        is_cut = F.col("position") > depth
-        ceiling = F.max(F.when(is_cut, F.greatest("gain", F.lit(0.0))))
-        bounded = heads.withColumns(
-            {"is_cut": is_cut, "ceiling": ceiling.over(Window.partitionBy(*self._list))}
+        prune = (lists.metrics["largest"] or 0) > depth and (
+            lists.metrics["gain"] > PRUNING_GAIN.of(self._spark)
         )
-        return materialize(bounded.drop("position"), cut_lists=F.count_if("is_cut"))
-
-    def _summed(self, pending: Measured, heads: Measured, depth: int, **terms: Column) -> DataFrame:
-        """Sum ``terms`` over the head entries of each query and permitted item."""
-        queries = Groups.of(pending, *self.query)
-        tasks = task_count(pending.frame.sparkSession, pending.rows * min(depth, heads.rows))
-        clustered = queries.split(pending.frame).repartition(tasks, *queries.shard_keys)
-        met = lookup(clustered if heads.is_small else pending, heads.where("NOT is_cut"), self._list)
-        summed = met.groupBy(*self.query, "item").agg(
-            F.max("length").alias("length"),
-            F.max("boost").alias("boost"),
-            *[F.sum(term).alias(name) for name, term in terms.items()],
-        )
-        if self.excluded is None:
-            return summed
-        return summed.join(self.excluded.for_join(), self.excluded.frame.columns, "left_anti")
+        return _Pass(signed, lists, depth if prune else None)
 
-    def _cuts(self, pending: Measured, heads: Measured) -> DataFrame:
-        """The probes whose list was cut, with the first entry that was left out."""
-        first_left_out = heads.where("is_cut").select(
-            *self._list, "ceiling", F.col("item").alias("first_cut")
+    def _packed(self, step: _Pass) -> Measured:
+        """What is read of each list, in arrays of bounded length that are cheap to shuffle.
+
+        ``cut`` holds the first entry left out and the ``ceiling`` that it sets, if there is one.
+        """
+        entries = lookup(self.postings, step.lists, self.key).withColumn(
+            "chunk", F.pmod(F.xxhash64("item"), self._chunks(step))
+        )
+        gain = F.col("sign") * F.col("value") * F.col("boost")
+
+        def pack(rows: DataFrame) -> DataFrame:
+            is_cut = F.lit(False)
+            if step.depth is not None:
+                rows = top_per_group(rows, self._list, [gain.desc(), "item"], step.depth + 1)
+                is_cut = F.col("position") > step.depth
+            cut = F.struct(F.greatest(gain, F.lit(0.0)).alias("ceiling"), "item")
+            chunks = rows.groupBy(*self._list, "chunk").agg(
+                F.collect_list(F.when(~is_cut, F.struct("item", "value", "boost"))).alias("entries"),
+                F.max(F.when(is_cut, cut)).alias("cut"),
+            )
+            if step.depth is None:
+                return chunks
+            return chunks.withColumn(
+                "ceiling", F.max("cut.ceiling").over(Window.partitionBy(*self._list))
+            )
+
+        metrics = step.lists.metrics
+        lists = Groups.of(step.lists, *self._list, weight=F.col("size"), largest=metrics["largest"])
+        return materialize(lists.apply(entries, pack, task_count(self._spark, metrics["entries"] or 0)))
+
+    def _chunks(self, step: _Pass) -> Column:
+        return F.ceil(step.read / TILE_ROWS.of(self._spark))
+
+    def _summed(
+        self, step: _Pass, packed: Measured, choose: Callable[[DataFrame], DataFrame], **terms: Column
+    ) -> DataFrame:
+        """Sum ``terms`` over the entries that each query meets, and ``choose`` among its items."""
+        sized = lookup(step.probes, step.lists, self._list)
+        slots = sized.withColumn("chunk", F.explode(F.sequence(F.lit(0), self._chunks(step) - 1)))
+        met = lookup(slots, packed, [*self._list, "chunk"]).drop("cut", "demand", "size")
+        nothing = F.lit(None).cast("double")
+        barred = self.excluded.frame.select(
+            *self.query,
+            F.xxhash64("item").alias("chunk"),
+            F.array(F.struct("item", nothing.alias("value"), nothing.alias("boost"))).alias("entries"),
         )
-        return lookup(pending, first_left_out, self._list)
 
-    def _tails(self, cuts: DataFrame) -> DataFrame:
-        """Per query, the most that an item can collect outside the heads."""
-        return cuts.groupBy(*self.query).agg(
-            F.max("length").alias("length"),
-            F.sum(F.abs(zero_if_null("coefficient")) * F.col("ceiling")).alias("tail"),
-            F.min("first_cut").alias("item"),
+        def add_up(rows: DataFrame) -> DataFrame:
+            """An excluded item comes without a length, which counts as 0 and drops the item."""
+            summed = rows.select("*", F.inline("entries")).groupBy(*self.query, "item").agg(
+                F.min(zero_if_null("length")).alias("length"),
+                F.max("boost").alias("boost"),
+                *[F.sum(term).alias(name) for name, term in terms.items()],
+            )
+            return choose(summed.where(F.col("length") > 0))
+
+        queries = Groups.of(
+            sized, *self.query, weight=step.read, largest=step.lists.metrics["entries"] or 0
         )
+        return queries.apply(union_all([met, barred]), add_up, task_count(self._spark, step.work))
+
+    def _from_heads(self, step: _Pass, packed: Measured) -> DataFrame:
+        """The best items by what is read of the lists; exact if that is everything."""
 
-    def _exact_pass(self, pending: Measured, depth: int, shortlist: int) -> DataFrame:
-        heads = self._heads(pending, depth)
-        term = F.col("coefficient") * F.col("value")
-        if not heads.metrics["cut_lists"]:
-            return self._ranked(self._summed(pending, heads, depth, dot=term), None, pending)
+        def best(summed: DataFrame) -> DataFrame:
+            return self._ranked(summed.withColumn("score", F.col("dot") * F.col("boost")), step)
 
+        return self._summed(step, packed, best, dot=_term()).select(*self._result)
+
+    def _verified(self, step: _Pass) -> DataFrame:
+        """The best of the shortlisted items and the rivals."""
+        packed = self._packed(step)
+        shortlist = _shortlist_length(step.depth)
         # An item scores at most the query's tail plus the item's lead over the ceilings.
-        bounded = self._summed(
-            pending,
-            heads,
-            depth,
-            dot=F.when(F.col("ceiling").isNull(), term),
-            lead=F.abs("coefficient") * (F.col("gain") - zero_if_null("ceiling")),
-        )
+        lead = _term() * F.col("boost") - F.abs("coefficient") * zero_if_null("ceiling")
         by_lead = [self._comparable("lead").desc(), "item"]
-        leaders = materialize(top_per_group(bounded, self.query, by_lead, shortlist + 1))
-        chosen = leaders.where(F.col("position") <= shortlist)
-        runner_up = leaders.where(F.col("position") > shortlist)
-
-        cuts = self._cuts(pending, heads)
-        looked_up = (
-            lookup(cuts, chosen.select(*self.query, "item"), self.query)
-            .join(self.postings, [*self.key, "item"])
-            .select(*self.query, "item", term.alias("dot"))
+        places = F.least(F.lit(shortlist), F.col("length").cast("long") * max(2, shortlist // max(step.longest, 1)))
+
+        def leading(summed: DataFrame) -> DataFrame:
+            ordered = top_per_group(summed, self.query, by_lead, shortlist + 1)
+            return ordered.where(F.col("position") <= places + 1)
+
+        from_whole_lists = F.when(F.col("ceiling").isNull(), _term())
+        leaders = materialize(self._summed(step, packed, leading, dot=from_whole_lists, lead=lead))
+        chosen = leaders.where(F.col("position") <= places)
+        runner_up = leaders.where(F.col("position") > places)
+
+        cuts = materialize(self._cuts(step, packed))
+        asked = lookup(cuts, chosen.select(*self.query, "item"), self.query).select(
+            *dict.fromkeys([*self.query, *self.key]), "item", "coefficient"
         )
+        looked_up = point_lookup(
+            materialize(asked), self.postings, ["item", *self.key], step.lists.metrics["most_readers"]
+        ).select(*self.query, "item", _term().alias("dot"))
         scored = (
             union_all([chosen.frame, looked_up])
             .groupBy(*self.query, "item")
             .agg(*[F.max(c).alias(c) for c in ("length", "boost")], F.sum("dot").alias("dot"))
+            .withColumn("score", F.col("dot") * F.col("boost"))
+        )
+        rivals = self._rivals(self._tails(cuts.frame), runner_up)
+        return self._ranked(union_all([scored, rivals]), step)
+
+    def _cuts(self, step: _Pass, packed: Measured) -> DataFrame:
+        """The probes whose list was cut, with the first entry that was left out."""
+        first_left_out = packed.where(F.col("cut").isNotNull()).select(
+            *self._list, "ceiling", F.col("cut.item").alias("first_cut")
+        )
+        return lookup(step.probes, first_left_out, self._list)
+
+    def _tails(self, cuts: DataFrame) -> DataFrame:
+        """Per query, the most that an item can collect outside the heads."""
+        return cuts.groupBy(*self.query).agg(
+            F.max("length").alias("length"),
+            F.sum(F.abs(zero_if_null("coefficient")) * F.col("ceiling")).alias("tail"),
+            F.min("first_cut").alias("item"),
         )
-        return self._ranked(scored, self._rivals(self._tails(cuts), runner_up), pending)
 
     def _rivals(self, tails: DataFrame, runner_up: Measured) -> DataFrame:
         """Upper bounds for the items outside all heads and for those left off the shortlist."""
         margin = 0.0 if self.whole_numbers else _ROUNDING_MARGIN
-        lead = F.col("lead") + margin * F.abs("lead")
-        left_off = runner_up.select(*self.query, F.col("item").alias("left_off"), lead.alias("lead"))
+        bound = F.col("tail") + F.col("lead") + margin * F.abs("lead")
+        left_off = runner_up.select(*self.query, F.col("item").alias("left_off"), "lead")
         both = F.array(
             F.struct("item", F.col("tail").alias("score")),
-            F.struct(F.col("left_off").alias("item"), (F.col("tail") + F.col("lead")).alias("score")),
+            F.struct(F.col("left_off").alias("item"), bound.alias("score")),
         )
         return (
             tails.join(left_off.for_join(), list(self.query), "left")
-            .select(*self.query, "length", F.inline(both))
+            .select(*self.query, "length", F.inline(both), F.lit(True).alias("rival"))
             .where(F.col("score").isNotNull())
         )
 
-    def _ranked(self, scored: DataFrame, rivals: DataFrame | None, pending: Measured) -> DataFrame:
-        field = scored.withColumns({"score": F.col("dot") * F.col("boost"), "rival": F.lit(False)})
-        if rivals is not None:
-            field = union_all([field, rivals.withColumn("rival", F.lit(True))])
-        ties = ["item", F.desc("rival")] if self.whole_numbers else [F.desc("rival"), "item"]
+    def _comparable(self, score: str) -> Column:
+        return F.col(score) if self.whole_numbers else significant(score)
+
+    def _ranked(self, scored: DataFrame, step: _Pass) -> DataFrame:
+        """A rival wins a tie, unless scores are exact and it is known to have a higher item."""
+        ties: list[Column | str] = ["item"]
+        if "rival" in scored.columns:
+            ties.insert(1 if self.whole_numbers else 0, F.desc("rival"))
         order = [self._comparable("score").desc(), *ties]
-        return (
-            top_per_group(field, self.query, order, pending.metrics["longest"] or 0)
-            .where(F.col("position") <= F.col("length"))
-            .select(*self.query, "position", "item", "dot", "boost", "score", "rival")
-        )
+        return top_per_group(scored, self.query, order, step.longest).where("position <= length")
 
-    def _settle(self, ranked: DataFrame, pending: Measured) -> tuple[DataFrame, Measured | None]:
-        """Separate the finished lists from the probes that need another pass."""
-        lists = materialize(ranked, rivals=F.count_if("rival"))
+    def _completed(self, ranked: DataFrame, step: _Pass) -> DataFrame:
+        """Keep the lists without a rival, and search deeper for the other queries."""
+        lists = materialize(ranked.select(*self._result, "rival"), rivals=F.count("rival"))
+        found = lists.frame.select(*self._result)
         if not lists.metrics["rivals"]:
-            return lists.frame.drop("rival"), None
+            return found
         unproven = materialize(lists.frame.where("rival").select(*self.query))
-        return (
-            lookup(lists, unproven, self.query, "left_anti").drop("rival"),
-            self._prepared(lookup(pending, unproven, self.query, "left_semi")),
+        excluded = materialize(lookup(self.excluded, unproven, self.query, "left_semi"))
+        deeper = replace(self, excluded=excluded).top(
+            lookup(step.probes, unproven, self.query, "left_semi"), step.depth * _GROWTH
         )
+        return found.join(unproven.for_join(), list(self.query), "left_anti").unionByName(deeper)
+
+
+def _term() -> Column:
+    return F.col("coefficient") * F.col("value")
+
+
+def _shortlist_length(depth: int) -> int:
+    return max(depth // 2, 1)

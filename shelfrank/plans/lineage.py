@@ -83,11 +83,16 @@ def measure(frame: DataFrame, **metrics: Column) -> Measured:
     return _measured(frame, frame.agg(*_aggregates(frame, metrics)).first().asDict())
 
 
-def materialize(frame: DataFrame, **metrics: Column) -> Measured:
-    """Compute a table once into a reliable checkpoint, measuring it in the same pass."""
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Compute a table once into a reliable checkpoint, which outlives the loss of any executor."""
     shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def materialize(frame: DataFrame, **metrics: Column) -> Measured:
+    """Checkpoint a table, and measure it in the same pass."""
     observation = Observation()
-    stored = frame.observe(observation, *_aggregates(frame, metrics)).checkpoint()
+    stored = checkpointed(frame.observe(observation, *_aggregates(frame, metrics)))
     return _measured(stored, observation.get)
 
 
@@ -105,11 +110,12 @@ def materialize_as_table(frame: DataFrame, spark: SparkSession | None = None) ->
 
 
 def _aggregates(frame: DataFrame, metrics: Mapping[str, Column]) -> list[Column]:
-    row_size = sum(
-        (_value_size(F.col(column.name), column.dataType) for column in frame.schema), _WORD_BYTES
-    )
-    named = {"_rows": F.count("*"), "_size": F.sum(F.lit(row_size)), **metrics}
-    return [aggregate.alias(name) for name, aggregate in named.items()]
+    sizes = [_size_sql(f"`{column.name}`", column.dataType) for column in frame.schema]
+    return [
+        F.expr("count(*) AS _rows"),
+        F.expr(f"sum({_WORD_BYTES}L + {' + '.join(sizes)}) AS _size"),
+        *[aggregate.alias(name) for name, aggregate in metrics.items()],
+    ]
 
 
 def _measured(frame: DataFrame, values: Mapping[str, Any]) -> Measured:
@@ -117,14 +123,15 @@ def _measured(frame: DataFrame, values: Mapping[str, Any]) -> Measured:
     return Measured(frame, metrics.pop("_rows"), metrics.pop("_size") or 0, metrics)
 
 
-def _value_size(value: Column, kind: T.DataType) -> Column | int:
+def _size_sql(value: str, kind: T.DataType) -> str:
+    """The bytes that a value takes in a row: one word, and its content if that varies in length."""
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        return F.coalesce(F.octet_length(value), F.lit(0)) + _WORD_BYTES
-    if isinstance(kind, T.StructType):
-        return sum((_value_size(value[part.name], part.dataType) for part in kind), _WORD_BYTES)
-    if isinstance(kind, T.ArrayType):
-        content = F.aggregate(
-            value, F.lit(0), lambda total, element: total + _value_size(element, kind.elementType)
-        )
-        return F.coalesce(content, F.lit(0)) + _WORD_BYTES
-    return _WORD_BYTES
+        content = f"octet_length({value})"
+    elif isinstance(kind, T.StructType):
+        content = " + ".join(_size_sql(f"{value}.`{part.name}`", part.dataType) for part in kind)
+    elif isinstance(kind, T.ArrayType):
+        element = _size_sql("element", kind.elementType)
+        content = f"aggregate({value}, 0L, (total, element) -> total + {element})"
+    else:
+        return str(_WORD_BYTES)
+    return f"{_WORD_BYTES} + coalesce({content}, 0)"

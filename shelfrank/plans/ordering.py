@@ -77,13 +77,10 @@ def _sum_before(amount: Column, group: Sequence[str], order: Order) -> Column:
 
 def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
     """Repeat each row, numbering its copies from 1. Long runs are shared among tasks."""
-    runs = rows.where(times > 0).withColumn(
-        "_first", F.explode(F.sequence(F.lit(1), times.cast("long"), F.lit(_NUMBERS_PER_ROW)))
-    )
+    starts = F.sequence(F.lit(1), F.greatest(times.cast("long"), F.lit(1)), F.lit(_NUMBERS_PER_ROW))
+    runs = rows.where(times > 0).withColumn("_first", F.explode(starts)).hint("rebalance")
     last = F.least(F.col("_first") + (_NUMBERS_PER_ROW - 1), times)
-    return runs.hint("rebalance").withColumn(name, F.explode(F.sequence("_first", last))).drop(
-        "_first"
-    )
+    return runs.withColumn(name, F.explode(F.sequence("_first", last))).drop("_first")
 
 
 def with_index(rows: DataFrame, order: Order, name: str) -> DataFrame:

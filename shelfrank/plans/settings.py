@@ -25,11 +25,13 @@ class Setting:
 # Largest measured size of a table that may be broadcast.
 BROADCAST_BYTES = Setting("spark.shelfrank.broadcastBytes", 32 * 1024 * 1024)
 # A key with more rows than this is split over several tasks.
-HOT_KEY_ROWS = Setting("spark.shelfrank.hotKeyRows", 250_000)
+HOT_KEY_ROWS = Setting("spark.shelfrank.hotKeyRows", 500_000)
 # Side of the square tiles into which the pairs of one basket are cut.
 TILE_ROWS = Setting("spark.shelfrank.tileRows", 512)
 # A basket with more products than this is not expanded into pairs where that can be avoided.
 BUSY_BASKET = Setting("spark.shelfrank.busyBasket", 1024)
+# A top-k search prunes only if that saves more than this many rows.
+PRUNING_GAIN = Setting("spark.shelfrank.pruningGain", 1_000_000)
 
 
 def task_count(spark: SparkSession, rows: int) -> int:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +16,7 @@ from shelfrank.plans.settings import BROADCAST_BYTES, HOT_KEY_ROWS, task_count
 _MOST_HOT_KEYS = 10_000
 _MOST_SHARDS = 16_384
 _STREAM_SHARDS = 16
+_STABLE_TYPES = (T.StringType, T.IntegralType, T.BooleanType, T.DateType, T.TimestampType)
 
 
 @dataclass(frozen=True)
@@ -26,17 +27,27 @@ class Groups:
     hot: DataFrame | None = None
 
     @classmethod
-    def of(cls, table: DataFrame | Measured, *keys: str, largest: int | None = None) -> Groups:
-        """Find the hot keys of a table. A known bound on the ``largest`` group may save the pass."""
+    def of(
+        cls,
+        table: DataFrame | Measured,
+        *keys: str,
+        weight: Column | None = None,
+        largest: float | None = None,
+    ) -> Groups:
+        """Find the hot keys of a table, in which a row may stand for ``weight`` rows.
+
+        A known bound on the ``largest`` group can save the pass over the table.
+        """
         rows = frame_of(table)
         limit = HOT_KEY_ROWS.of(rows.sparkSession)
-        if largest is None and isinstance(table, Measured):
+        if largest is None and weight is None and isinstance(table, Measured):
             largest = table.rows
         if largest is not None and largest <= limit:
             return cls(keys)
+        size = F.count("*") if weight is None else F.sum(weight)
         hot = materialize(
             rows.groupBy(*keys)
-            .agg(F.ceil(F.count("*") / limit).alias("_shards"))
+            .agg(F.ceil(size / limit).alias("_shards"))
             .where(F.col("_shards") > 1)
             .orderBy(F.desc("_shards"))
             .limit(_MOST_HOT_KEYS)
@@ -61,7 +72,7 @@ class Groups:
         """
         if self.hot is None or self.shard in rows.columns:
             return rows
-        stable = [c.name for c in rows.schema if not isinstance(c.dataType, T.FractionalType)]
+        stable = [c.name for c in rows.schema if isinstance(c.dataType, _STABLE_TYPES)]
         return self._sharded(rows, F.pmod(F.xxhash64(*stable), F.coalesce("_shards", F.lit(1))))
 
     def replicate(self, table: DataFrame) -> DataFrame:
@@ -71,6 +82,23 @@ class Groups:
         last = F.coalesce("_shards", F.lit(1)) - 1
         return self._sharded(table, F.explode(F.sequence(F.lit(0), last)))
 
+    def apply(
+        self, rows: DataFrame, steps: Callable[[DataFrame], DataFrame], tasks: int
+    ) -> DataFrame:
+        """Run ``steps`` that aggregate and rank within groups.
+
+        Ordinary groups are shuffled once, after which all steps run in place. Hot groups take the
+        same steps in shards, with a partial aggregate before each shuffle.
+        """
+        if self.hot is None:
+            return steps(rows.repartition(tasks, *self.keys))
+        ordinary, hot = (
+            join_null_safe(rows, F.broadcast(self.hot), self.keys, how)
+            for how in ("left_anti", "left_semi")
+        )
+        shards = self.split(hot).repartition(tasks, *self.shard_keys).drop(self.shard)
+        return steps(ordinary.repartition(tasks, *self.keys)).unionByName(steps(shards))
+
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates of each row's group: by a window, or for hot groups by partial sums."""
         piece = Window.partitionBy(*self.shard_keys)
@@ -123,11 +151,26 @@ def lookup(
         table = measure(table)
     if table.is_small:
         return frame_of(rows).join(table.for_join(), keys, how)
-    groups = Groups.of(rows, *keys)
+    return salted_join(frame_of(rows), table.frame, Groups.of(rows, *keys), how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, groups: Groups, how: str = "inner") -> DataFrame:
+    """Join on the keys of ``groups``: hot groups of ``rows`` are split, their matches copied."""
     if groups.hot is None:
-        return frame_of(rows).join(table.frame, keys, how)
-    copies = groups.replicate(table.frame).hint("merge")
-    return groups.split(frame_of(rows)).join(copies, groups.shard_keys, how).drop(groups.shard)
+        return rows.join(table, groups.shard_keys, how)
+    copies = groups.replicate(table).hint("merge")
+    return groups.split(rows).join(copies, groups.shard_keys, how).drop(groups.shard)
+
+
+def point_lookup(asked: Measured, table: DataFrame, on: Sequence[str], largest: int | None = None) -> DataFrame:
+    """Fetch the ``asked`` keys from a large table with one row per key; misses are dropped.
+
+    Few enough keys are broadcast, which spares the table a shuffle. ``largest`` bounds how often
+    one key is asked for, if that is known.
+    """
+    if asked.is_small:
+        return asked.for_join().join(table, list(on))
+    return salted_join(asked.frame, table, Groups.of(asked, *on, largest=largest))
 
 
 def stream_lookup(stream: DataFrame, table: Measured, on: str, spread_by: str) -> DataFrame:

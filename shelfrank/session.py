@@ -12,9 +12,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Iterations repeat the same stages; these let them reuse compiled code.
+    # Iterations plan the same stages again and again; these make that cheap.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Observed table sizes arrive as listener events, which a busy cluster must not drop.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "500000",
     # Spark drops each of its own checkpoints once no DataFrame needs it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -57,3 +57,15 @@ def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, (int, float)):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted
+
+
+def ordered_lists(rows: Iterable[Sequence], longest: int = 10) -> dict[str, dict[str, float]]:
+    """Check that rows of (user, position, product, score) form proper lists, and group them."""
+    lists: dict[str, dict[str, float]] = {}
+    for user, position, product, score in sorted(rows, key=lambda row: row[:2]):
+        listed = lists.setdefault(user, {})
+        score = -math.inf if score is None else score
+        assert position == len(listed) + 1 <= longest and product not in listed
+        assert all(score <= earlier for earlier in listed.values())
+        listed[product] = score
+    return lists
