@@ -90,7 +90,7 @@ class DotSearch:
         """
         step = self._planned(probes, depth)
         if step.depth is None:
-            return checkpointed(self._from_heads(step, self._packed(step)))
+            return checkpointed(self._from_heads(step, self._packed(step)).select(*self._result))
         return self._completed(self._verified(step), step)
 
     def estimate(self, probes: DataFrame, depth: int, doubt: float) -> DataFrame:
@@ -103,7 +103,7 @@ class DotSearch:
         packed = self._packed(step)
         estimated = self._from_heads(step, packed)
         if step.depth is None:
-            return checkpointed(estimated)
+            return checkpointed(estimated.select(*self._result))
         tails = self._tails(self._cuts(step, packed))
         rivals = tails.withColumns({"score": F.col("tail") * doubt, "rival": F.lit(True)})
         return self._completed(self._ranked(union_all([estimated, rivals]), step), step)
@@ -210,7 +210,7 @@ class DotSearch:
         def best(summed: DataFrame) -> DataFrame:
             return self._ranked(summed.withColumn("score", F.col("dot") * F.col("boost")), step)
 
-        return self._summed(step, packed, best, dot=_term()).select(*self._result)
+        return self._summed(step, packed, best, dot=_term())
 
     def _verified(self, step: _Pass) -> DataFrame:
         """The best of the shortlisted items and the rivals."""

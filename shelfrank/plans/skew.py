@@ -107,10 +107,13 @@ class Groups:
         )
         if self.hot is None:
             return totalled
+        # The limit drops nothing. It tells Spark how small this side is; otherwise the estimated
+        # size of a table that is totalled in a loop is squared each time, until planning stalls.
         hot_totals = (
             join_null_safe(rows, F.broadcast(self.hot), self.keys)
             .groupBy(*self.keys, "_shards")
             .agg(F.struct(*[value.alias(name) for name, value in aggregates.items()]).alias("_hot"))
+            .limit(_MOST_HOT_KEYS)
         )
         is_hot = F.col("_shards").isNotNull()
         return (

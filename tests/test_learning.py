@@ -55,7 +55,6 @@ def test_factors_find_hidden_products(spark, medium_shop, plain):
         assert len(lists[user]) == 10 and lists[user].keys() <= set(eligible)
         popular_hits += product in eligible[:10]
     hits = sum(product in lists[user] for user, product in hidden.items())
-    print("factors", hits, popular_hits)
     assert hits >= popular_hits / 3
 
 
@@ -78,7 +77,6 @@ def test_embeddings_bring_related_products_together(spark, medium_shop, plain):
     cosines = vectors @ vectors.T
     related = plain.rows(f"SELECT src, dst FROM ({SHARED_USERS}) WHERE shared >= 3")
     close = np.mean([cosines[plain.index[src], plain.index[dst]] for src, dst in related])
-    print("embeddings", close, cosines.mean())
     assert close >= cosines.mean() + 0.1
 
 
@@ -93,7 +91,6 @@ def test_segments_are_tight_and_settled(spark, medium_shop, plain):
     centres = np.array([profiles[segments == segment].mean(axis=0) for segment in range(8)])
     squared = ((profiles[:, None] - centres) ** 2).sum(axis=2)
     own = squared[np.arange(len(rows)), segments]
-    print("segments", (own <= squared.min(axis=1) + 1e-12).mean(), own.sum() / ((profiles - profiles.mean(axis=0)) ** 2).sum())
     assert (own <= squared.min(axis=1) + 1e-12).mean() >= 0.95
     assert own.sum() <= 0.8 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
@@ -102,11 +99,10 @@ def test_categories_beat_the_commonest(spark, medium_shop, plain):
     known = [row for row in learning.predict_categories(spark, medium_shop).collect() if row.category]
     ((commonest,),) = plain.rows("SELECT mode(category) FROM products WHERE product_id NOT LIKE '%0'")
     accuracy = np.mean([row.category == row.predicted_category for row in known])
-    print("categories", accuracy, np.mean([row.category == commonest for row in known]))
     assert accuracy >= np.mean([row.category == commonest for row in known]) + 0.2
 
 
-def test_learned_blend_holds_up_on_other_users(spark, medium_shop, plain):
+def test_learned_blend_beats_the_fixed_one_on_other_users(spark, medium_shop, plain):
     later = Shop(spark, medium_shop).review_feed.where("op = 'add'")
     is_tested = "right(user_id, 1) < '5'"
     candidates = candidate_features(fitted_model(spark, medium_shop), later)
@@ -115,9 +111,8 @@ def test_learned_blend_holds_up_on_other_users(spark, medium_shop, plain):
     reviewed = set(plain.rows(f"SELECT user_id, product_id FROM ({ADDED_REVIEWS}) WHERE {is_tested}"))
     fixed_hits = sum((row[0], row[2]) in reviewed for row in plain.rows(warm_lists(ADDED_REVIEWS)))
     hits = sum(product in lists.get(user, ()) for user, product in reviewed)
-    print("reranker", hits, fixed_hits, blend)
     assert blend.weights["log_rank"] > 0
-    assert hits >= 0.95 * fixed_hits > 0
+    assert hits > fixed_hits > 0
 
 
 def test_ratings_of_odd_rows_stay_in_range(cluster, awkward_shop):
