@@ -22,10 +22,16 @@ from shelfrank.plans.tiles import tiled_join
 _NEGLIGIBLE_WEIGHT = 1e-9
 
 
-def basket_pairs(left: DataFrame, right: DataFrame, work: int) -> DataFrame:
+def basket_pairs(left: DataFrame, right: DataFrame, largest: int, work: int) -> DataFrame:
     """Match cells of one user: ``src`` from ``left.*`` with a different ``dst`` from ``right.*``."""
     matched = tiled_join(
-        left, right, key="user_id", member="product_id", group_size="basket_size", work=work
+        left,
+        right,
+        key="user_id",
+        member="product_id",
+        group_size="basket_size",
+        largest=largest,
+        work=work,
     )
     ends = {"src": F.col("left.product_id"), "dst": F.col("right.product_id")}
     return matched.withColumns(ends).where(F.col("src") != F.col("dst"))
@@ -46,12 +52,12 @@ def mirrored(links: DataFrame) -> DataFrame:
 
 def undirected_links(baskets: Baskets) -> DataFrame:
     """Each link once, with ``src < dst``: its weight, its users, and those that gave a weight."""
-    return _links(baskets.linked.frame, baskets.pair_count)
+    return _links(baskets.linked.frame, baskets.largest, baskets.pair_count)
 
 
-def _links(cells: DataFrame, work: int) -> DataFrame:
+def _links(cells: DataFrame, largest: int, work: int) -> DataFrame:
     return (
-        basket_pairs(cells, cells, work)
+        basket_pairs(cells, cells, largest, work)
         .where(F.col("src") < F.col("dst"))
         .groupBy("src", "dst")
         .agg(
@@ -70,7 +76,7 @@ def co_review_graph(baskets: Baskets) -> DataFrame:
 def edges_from(baskets: Baskets, source_cells: DataFrame) -> DataFrame:
     """The edges (src, dst, edge_weight) that ``source_cells`` form with the rest of their baskets."""
     return (
-        basket_pairs(source_cells, baskets.linked.frame, baskets.pair_count)
+        basket_pairs(source_cells, baskets.linked.frame, baskets.largest, baskets.light_pair_count)
         .groupBy("src", "dst")
         .agg(F.sum(pair_weight()).alias("edge_weight"))
     )
@@ -84,7 +90,7 @@ def capped_graph(baskets: Baskets, products_per_user: int = 50) -> DataFrame:
         *PAIR, "weight", F.least("basket_size", F.lit(products_per_user)).alias("basket_size")
     )
     kept = materialize(kept, pairs=F.sum("basket_size"))
-    links = _links(kept.frame, kept.metrics["pairs"] or 0)
+    links = _links(kept.frame, products_per_user, kept.metrics["pairs"] or 0)
     return mirrored(links.select("src", "dst", "user_count", "edge_weight"))
 
 
@@ -145,7 +151,7 @@ def neighbour_totals(baskets: Baskets, labels: DataFrame | None = None) -> DataF
 def _labelled_edges(left: DataFrame, right: DataFrame, baskets: Baskets, *kept: str) -> DataFrame:
     labels = [F.col("left.label").alias("src_label"), F.col("right.label").alias("dst_label")]
     return (
-        basket_pairs(left, right, baskets.pair_count)
+        basket_pairs(left, right, baskets.largest, baskets.light_pair_count)
         .groupBy("src", "dst", *labels, *kept)
         .agg(F.sum(pair_weight()).alias("edge_weight"))
     )

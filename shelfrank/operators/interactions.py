@@ -79,16 +79,11 @@ class Baskets:
             F.col("basket_weight") - zero_if_null("weight"),
         )
         cells = cells.select(*PAIR, "weight", "basket_size", others_weight.alias("others_weight"))
-        return cls(materialize(cells, **cls._profile()))
+        return cls(materialize(cells, **_profile(cells)))
 
     @classmethod
     def from_saved(cls, cells: DataFrame) -> Baskets:
-        return cls(measure(cells, **cls._profile()))
-
-    @staticmethod
-    def _profile() -> dict[str, Column]:
-        pairs = F.sum(F.col("basket_size").cast("double"))
-        return {"largest": F.max("basket_size"), "pairs": pairs}
+        return cls(measure(cells, **_profile(cells)))
 
     @property
     def linked(self) -> Measured:
@@ -104,6 +99,11 @@ class Baskets:
         """How many rows pairing every basket with itself would produce."""
         return int(self.cells.metrics["pairs"] or 0)
 
+    @property
+    def light_pair_count(self) -> int:
+        """About the same for operators that avoid pairing up busy baskets."""
+        return self.cells.metrics["light_pairs"] or 0
+
     @property
     def is_busy(self) -> Column:
         """Marks the cells of baskets that are too large to be paired up lightly."""
@@ -120,3 +120,12 @@ class Baskets:
     @cached_property
     def by_product(self) -> Groups:
         return Groups.of(self.cells, "product_id")
+
+
+def _profile(cells: DataFrame) -> dict[str, Column]:
+    size = F.col("basket_size")
+    return {
+        "largest": F.max(size),
+        "pairs": F.sum(size.cast("double")),
+        "light_pairs": F.sum(F.least(size, F.lit(BUSY_BASKET.of(cells.sparkSession)))),
+    }

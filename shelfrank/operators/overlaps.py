@@ -77,7 +77,7 @@ def _shared_users(
         wanted &= left > right
     sizes = [F.col("left.users").alias("src_users"), F.col("right.users").alias("dst_users")]
     candidates = materialize(
-        basket_pairs(cells.where(~is_spared), cells, baskets.pair_count)
+        basket_pairs(cells.where(~is_spared), cells, baskets.largest, baskets.light_pair_count)
         .where(wanted)
         .groupBy("src", "dst", *sizes, "left.needed", "left.spared")
         .agg(F.count("*").alias("shared"))

@@ -17,7 +17,7 @@ from shelfrank.functions.numbers import best_first, zero_if_null
 from shelfrank.model import Model
 from shelfrank.operators.interactions import PAIR, Baskets, distinct_users
 from shelfrank.operators.neighbourhood import Neighbourhood
-from shelfrank.plans.dot_search import LONGEST_FIRST_LIST, DotSearch
+from shelfrank.plans.dot_search import DotSearch
 from shelfrank.plans.lineage import Measured, materialize
 from shelfrank.plans.ordering import repeat_rows, top_per_group
 from shelfrank.plans.parallel import concurrently, union_all
@@ -31,6 +31,8 @@ DETAILS = ["product_id", "product_name", "category", "price"]
 
 # An estimated list is kept unless unread edges could add over twice its last score to a product.
 _ESTIMATE_DOUBT = 0.5
+# Longer lists than this are rare; they wait for a later pass instead of slowing the first.
+_LONGEST_FIRST_LIST = 60
 
 
 def ranking(model: Model, length: int) -> DataFrame:
@@ -246,7 +248,7 @@ class Recommender:
         )
 
     def _depth(self, reads_per_place: int) -> int:
-        return reads_per_place * min(max(self.longest, 1), LONGEST_FIRST_LIST)
+        return reads_per_place * min(max(self.longest, 1), _LONGEST_FIRST_LIST)
 
     def _probes(self) -> DataFrame:
         return lookup(self.neighbourhood.probes(), self.targets, "user_id")

@@ -14,8 +14,8 @@ from shelfrank.plans.lineage import Measured, materialize
 from shelfrank.plans.skew import lookup, point_lookup
 
 # How far the first pass reads into one basket, and into one product's audience.
-_BASKET_DEPTH = 256
-_AUDIENCE_DEPTH = 512
+_BASKET_DEPTH = 128
+_AUDIENCE_DEPTH = 960
 # Review weights are whole hundredths, which makes overlaps exact and their ties true ties.
 _UNITS_PER_POINT = 100
 
@@ -62,7 +62,7 @@ def _nearest_products(
     probes = cells.select(
         product.alias("src"), "user_id", coefficient.alias("coefficient"), F.lit(length).alias("length")
     )
-    return search.top(probes, _BASKET_DEPTH).withColumnRenamed("item", "dst")
+    return search.top(probes, _BASKET_DEPTH, slack=4).withColumnRenamed("item", "dst")
 
 
 def similar_users(baskets: Baskets, users: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
@@ -79,10 +79,10 @@ def similar_users(baskets: Baskets, users: DataFrame, length: int = LIST_LENGTH)
         query=["user_id"],
         key=["product_id"],
         excluded=targets.select("user_id", F.col("user_id").alias("item")),
-        whole_numbers=True,
+        compare=F.col,
     )
     probes = own.frame.select(*PAIR, F.col("units").alias("coefficient"), F.lit(length).alias("length"))
-    nearest = materialize(search.top(probes, _AUDIENCE_DEPTH))
+    nearest = materialize(search.top(probes, _AUDIENCE_DEPTH, slack=16))
     return (
         point_lookup(materialize(lookup(own, nearest, "user_id")), audiences, ["product_id", "item"])
         .groupBy("user_id", "position", F.col("item").alias("neighbour_id"))

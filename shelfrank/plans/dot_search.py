@@ -9,10 +9,11 @@ Joining the two tables directly is quadratic in a hot key: every buyer of a best
 every neighbour of that best seller. The search below is a set-at-a-time form of the threshold
 algorithm (Fagin, Lotem and Naor, "Optimal aggregation algorithms for middleware", 2001):
 
-1. Read only the head of each list. The first entry that is cut off bounds the rest of the list.
-2. Shortlist each query's items by the upper bound of their score.
+1. Read only the head of each list. The first entry cut off sets a *ceiling* for the rest, and a
+   query's ceilings add up to its *tail*: the most that an item can collect outside the heads.
+2. Shortlist each query's items by their *lead* over those ceilings.
 3. Complete the shortlisted scores by point lookups in the lists that were cut.
-4. Rank them together with a *rival*: the best score that any other item could still have.
+4. Rank them together with *rivals*: the best that any other item could still do.
 
 A query whose top k holds no rival is proven exact. The others go again with longer heads, or read
 their lists in full once that is the cheaper way.
@@ -22,8 +23,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import significant, zero_if_null
@@ -33,34 +35,11 @@ from shelfrank.plans.parallel import union_all
 from shelfrank.plans.settings import PRUNING_GAIN, TILE_ROWS, task_count
 from shelfrank.plans.skew import Groups, lookup, point_lookup
 
-# Longer lists than this are rare; they wait for a later pass instead of slowing the first.
-LONGEST_FIRST_LIST = 64
-_GROWTH = 8
+_DEPTH_GROWTH, _SLACK_GROWTH = 8, 4
 # Covers what ordering the shortlist by rounded values can hide.
 _ROUNDING_MARGIN = 2e-8
-
-
-@dataclass(frozen=True)
-class _Pass:
-    """The open ``probes``, the ``lists`` that they want, and how far to read them; None is all."""
-
-    probes: Measured
-    lists: Measured
-    depth: int | None
-
-    @property
-    def longest(self) -> int:
-        return self.probes.metrics["longest"] or 0
-
-    @property
-    def work(self) -> int:
-        """The number of list entries that the probes meet."""
-        return int(self.lists.metrics["full_work" if self.depth is None else "head_work"] or 0)
-
-    @property
-    def read(self) -> Column:
-        """The number of entries read of one list."""
-        return F.least("size", F.lit(self.depth))
+# List entries that agree in this many digits differ only by floating point noise.
+_TRUE_DIGITS = 13
 
 
 @dataclass(frozen=True)
@@ -69,241 +48,314 @@ class DotSearch:
 
     ``query`` names the columns that identify a query, and ``excluded`` holds them with an ``item``
     that the query must not get. Query, key and item columns are never null. Null terms are
-    skipped, and a score made only of them is null and comes last.
-
-    Scores are compared at nine significant digits, and ties go to the lower item. With
-    ``whole_numbers`` they are compared exactly, which lets the search stop inside a long run of
-    tied items; the inputs must then be whole numbers and not null.
+    skipped, and a score made only of them is null and comes last. Scores are ordered by
+    ``compare``, and ties go to the lower item.
     """
 
     postings: DataFrame
     query: Sequence[str]
     key: Sequence[str]
     excluded: Measured
-    whole_numbers: bool = False
+    compare: Callable[[str], Column] = significant
 
-    def top(self, probes: DataFrame, depth: int) -> DataFrame:
+    def top(self, probes: DataFrame, depth: int, slack: int = 2) -> DataFrame:
         """The exact best items: query columns, position, item, dot, boost and score.
 
         ``probes`` holds the query and key columns, ``coefficient`` and the query's wanted
-        ``length``. ``depth`` is the head length of the first pass and affects only speed.
+        ``length``. The first pass reads lists to ``depth`` and shortlists ``slack`` items for each
+        wanted one; both affect only speed.
         """
-        step = self._planned(probes, depth)
-        if step.depth is None:
-            return checkpointed(self._from_heads(step, self._packed(step)).select(*self._result))
-        return self._completed(self._verified(step), step)
+        return _Pass(self, probes, depth, slack).exact()
 
     def estimate(self, probes: DataFrame, depth: int, doubt: float) -> DataFrame:
         """Like ``top``, but score items from the heads alone.
 
-        An estimated list stands if its last score beats ``doubt`` times the most that the tails
-        could add to an item. Every other query is answered exactly.
+        An estimated list stands if its last score beats ``doubt`` times its tail. Every other
+        query is answered exactly.
         """
-        step = self._planned(probes, depth)
-        packed = self._packed(step)
-        estimated = self._from_heads(step, packed)
-        if step.depth is None:
-            return checkpointed(estimated.select(*self._result))
-        tails = self._tails(self._cuts(step, packed))
-        rivals = tails.withColumns({"score": F.col("tail") * doubt, "rival": F.lit(True)})
-        return self._completed(self._ranked(union_all([estimated, rivals]), step), step)
-
-    @property
-    def _spark(self) -> SparkSession:
-        return self.postings.sparkSession
-
-    @property
-    def _list(self) -> list[str]:
-        """A negative coefficient wants its list from the other end, so the sign is part of it."""
-        return [*self.key, "sign"]
-
-    @property
-    def _result(self) -> list[str]:
-        return [*self.query, "position", "item", "dot", "boost", "score"]
-
-    def _planned(self, probes: DataFrame, depth: int) -> _Pass:
-        """Count the work of reading the wanted lists in full and to ``depth``, and choose."""
+        return _Pass(self, probes, depth, slack=1).estimated(doubt)
+
+
+class _Pass:
+    """One attempt at the open queries, at one depth."""
+
+    def __init__(
+        self,
+        search: DotSearch,
+        probes: DataFrame,
+        depth: int,
+        slack: int,
+        sizes: DataFrame | None = None,
+    ):
+        self.search, self.depth, self.slack = search, depth, slack
+        self.spark = probes.sparkSession
+        self.query = list(search.query)
+        # A negative coefficient wants its list from the other end, so the sign is part of it.
+        self.list_id = [*search.key, "sign"]
+        self.result = [*self.query, "position", "item", "dot", "boost", "score"]
+
         sign = zero_if_null(F.signum("coefficient")).cast("int")
-        signed = materialize(probes.withColumn("sign", sign), longest=F.max("length"))
-        demand = signed.frame.groupBy(*self._list).agg(F.count("*").cast("double").alias("demand"))
-        sizes = self.postings.groupBy(*self.key).agg(F.count("*").alias("size"))
-        size, readers = F.col("size"), F.col("demand")
-        lookups = _shortlist_length(depth)
-        lists = materialize(
-            demand.join(sizes, list(self.key)),
+        self.probes = materialize(probes.withColumn("sign", sign), longest=F.max("length"))
+        self.longest = self.probes.metrics["longest"] or 0
+        self.shortlist = slack * max(min(self.longest, depth // 2), 1)
+        self.lists = self._wanted_lists(sizes)
+        self.counts = {name: int(value or 0) for name, value in self.lists.metrics.items()}
+        self.prunes = (
+            self.counts["largest"] > depth and self.counts["saving"] > PRUNING_GAIN.of(self.spark)
+        )
+        self.work = self.counts["head_work" if self.prunes else "full_work"]
+        self.read = F.least("size", F.lit(depth)) if self.prunes else F.col("size")
+        self.chunks = F.ceil(self.read / TILE_ROWS.of(self.spark))
+
+    def exact(self) -> DataFrame:
+        if self.prunes:
+            return self._completed(self._verified())
+        # Packing a list pays only if it is read many times.
+        rereads = self.work - self.counts["entries"]
+        if self.probes.is_small and rereads <= PRUNING_GAIN.of(self.spark):
+            met = lookup(self.search.postings, self.probes, self.search.key)
+            permitted = self._added(met, dot=_term()).join(
+                self.search.excluded.for_join(), [*self.query, "item"], "left_anti"
+            )
+            found = self._ranked(_scored(permitted))
+        else:
+            found = self._from_heads()
+        return checkpointed(found.select(*self.result))
+
+    def estimated(self, doubt: float) -> DataFrame:
+        if not self.prunes:
+            return self.exact()
+        rivals = self._tails().select(
+            *self.query, "length", (F.col("tail") * doubt).alias("score"), F.lit(True).alias("rival")
+        )
+        return self._completed(self._ranked(union_all([self._from_heads(), rivals])))
+
+    def _wanted_lists(self, sizes: DataFrame | None) -> Measured:
+        """The lists that the probes read, with the work of reading them in full and in part."""
+        if sizes is None:
+            sizes = self.search.postings.groupBy(*self.search.key).agg(F.count("*").alias("size"))
+        size, readers = F.col("size"), F.col("count").cast("double")
+        unread = F.when(size > self.depth, size - self.depth - self.shortlist).otherwise(0)
+        return materialize(
+            self.probes.frame.groupBy(*self.list_id).count().join(sizes, sizes.columns[:-1]),
             entries=F.sum(size),
             largest=F.max(size),
             most_readers=F.max(readers),
             full_work=F.sum(readers * size),
-            head_work=F.sum(readers * F.least(size, F.lit(depth))),
-            gain=F.sum(F.when(size > depth, readers * (size - depth - lookups)).otherwise(0) - size),
-        )
-        prune = (lists.metrics["largest"] or 0) > depth and (
-            lists.metrics["gain"] > PRUNING_GAIN.of(self._spark)
-        )
-        return _Pass(signed, lists, depth if prune else None)
+            head_work=F.sum(readers * F.least(size, F.lit(self.depth))),
+            saving=F.sum(readers * unread - size),
+        ).select(*self.list_id, "size")
 
-    def _packed(self, step: _Pass) -> Measured:
-        """What is read of each list, in arrays of bounded length that are cheap to shuffle.
+    @cached_property
+    def _packed(self) -> Measured:
+        """What is read of each list, in arrays of bounded length that are cheap to move.
 
-        ``cut`` holds the first entry left out and the ``ceiling`` that it sets, if there is one.
+        One chunk of a list that was cut names the item left out first in ``first_cut``.
         """
-        entries = lookup(self.postings, step.lists, self.key).withColumn(
-            "chunk", F.pmod(F.xxhash64("item"), self._chunks(step))
-        )
-        gain = F.col("sign") * F.col("value") * F.col("boost")
-
-        def pack(rows: DataFrame) -> DataFrame:
-            is_cut = F.lit(False)
-            if step.depth is not None:
-                rows = top_per_group(rows, self._list, [gain.desc(), "item"], step.depth + 1)
-                is_cut = F.col("position") > step.depth
-            cut = F.struct(F.greatest(gain, F.lit(0.0)).alias("ceiling"), "item")
-            chunks = rows.groupBy(*self._list, "chunk").agg(
-                F.collect_list(F.when(~is_cut, F.struct("item", "value", "boost"))).alias("entries"),
-                F.max(F.when(is_cut, cut)).alias("cut"),
-            )
-            if step.depth is None:
-                return chunks
-            return chunks.withColumn(
-                "ceiling", F.max("cut.ceiling").over(Window.partitionBy(*self._list))
+        entry = F.struct("item", "value", "boost")
+        chunk = [*self.list_id, "chunk"]
+
+        def whole(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*chunk).agg(F.collect_list(entry).alias("entries"))
+
+        def heads(rows: DataFrame) -> DataFrame:
+            is_cut = F.col("position") > self.depth
+            chunks = (
+                top_per_group(rows, self.list_id, [_level().desc(), "item"], self.depth + 1)
+                .groupBy(*chunk)
+                .agg(
+                    F.collect_list(F.when(~is_cut, entry)).alias("entries"),
+                    F.max(F.when(is_cut, F.col("item"))).alias("first_cut"),
+                    F.max(F.when(is_cut, F.greatest(_gain(), F.lit(0.0)))).alias("ceiling"),
+                    F.max(F.when(F.col("position") > self.depth // 2, _gain())).alias("middle"),
+                )
             )
+            whole_list = Window.partitionBy(*self.list_id)
+            return chunks.withColumns({c: F.max(c).over(whole_list) for c in ("ceiling", "middle")})
+
+        entries = lookup(self.search.postings, self.lists, self.search.key).withColumn(
+            "chunk", F.pmod(F.xxhash64("item"), self.chunks)
+        )
+        lists = Groups.of(
+            self.lists, *self.list_id, weight=F.col("size"), largest=self.counts["largest"]
+        )
+        tasks = task_count(self.spark, self.counts["entries"])
+        if not self.prunes:
+            return materialize(lists.apply(entries, whole, tasks))
+        return materialize(lists.apply(entries, heads, tasks), plateaus=F.count_if(_is_plateau()))
 
-        metrics = step.lists.metrics
-        lists = Groups.of(step.lists, *self._list, weight=F.col("size"), largest=metrics["largest"])
-        return materialize(lists.apply(entries, pack, task_count(self._spark, metrics["entries"] or 0)))
+    @cached_property
+    def _cuts(self) -> Measured:
+        """The probes whose list was cut.
 
-    def _chunks(self, step: _Pass) -> Column:
-        return F.ceil(step.read / TILE_ROWS.of(self._spark))
+        Where the cut falls in a long run of equal entries, ``step`` is how far the list drops after
+        the run. Elsewhere it is 0, which claims nothing.
+        """
+        cut = self._packed.where(F.col("first_cut").isNotNull())
+        ends = cut.select(*self.list_id, "first_cut", "ceiling", F.lit(0.0).alias("step"))
+        if self._packed.metrics["plateaus"]:
+            plateaus = cut.where(_is_plateau()).select(*self.list_id, "ceiling")
+            lower = F.when(_level() < significant("ceiling", _TRUE_DIGITS), _gain())
+            drops = (
+                lookup(self.search.postings, materialize(plateaus.frame), self.search.key)
+                .groupBy(*self.list_id)
+                .agg(F.min(F.col("ceiling") - F.greatest(lower, F.lit(0.0))).alias("step"))
+            )
+            stepped = ends.frame.drop("step").join(drops, self.list_id, "left")
+            ends = materialize(stepped.fillna(0.0, "step"))
+        return materialize(lookup(self.probes, ends, self.list_id))
 
-    def _summed(
-        self, step: _Pass, packed: Measured, choose: Callable[[DataFrame], DataFrame], **terms: Column
-    ) -> DataFrame:
+    def _summed(self, choose: Callable[[DataFrame], DataFrame], **terms: Column) -> DataFrame:
         """Sum ``terms`` over the entries that each query meets, and ``choose`` among its items."""
-        sized = lookup(step.probes, step.lists, self._list)
-        slots = sized.withColumn("chunk", F.explode(F.sequence(F.lit(0), self._chunks(step) - 1)))
-        met = lookup(slots, packed, [*self._list, "chunk"]).drop("cut", "demand", "size")
-        nothing = F.lit(None).cast("double")
-        barred = self.excluded.frame.select(
-            *self.query,
-            F.xxhash64("item").alias("chunk"),
-            F.array(F.struct("item", nothing.alias("value"), nothing.alias("boost"))).alias("entries"),
-        )
+        sized = lookup(self.probes, self.lists, self.list_id)
+        slots = sized.withColumn("chunk", F.explode(F.sequence(F.lit(0), self.chunks - 1)))
+        barred = self.search.excluded.frame.withColumnRenamed("item", "barred")
+        blank = [F.lit(None).cast("double").alias(name) for name in ("value", "boost")]
+        entries = F.coalesce("entries", F.array(F.struct(F.col("barred").alias("item"), *blank)))
 
-        def add_up(rows: DataFrame) -> DataFrame:
-            """An excluded item comes without a length, which counts as 0 and drops the item."""
-            summed = rows.select("*", F.inline("entries")).groupBy(*self.query, "item").agg(
-                F.min(zero_if_null("length")).alias("length"),
-                F.max("boost").alias("boost"),
-                *[F.sum(term).alias(name) for name, term in terms.items()],
-            )
-            return choose(summed.where(F.col("length") > 0))
+        def filled(rows: DataFrame) -> DataFrame:
+            return lookup(rows, self._packed, [*self.list_id, "chunk"], "left")
 
-        queries = Groups.of(
-            sized, *self.query, weight=step.read, largest=step.lists.metrics["entries"] or 0
+        def add_up(rows: DataFrame) -> DataFrame:
+            met = (filled(rows) if self._packed.is_small else rows).select("*", F.inline(entries))
+            return choose(self._added(met.where(F.col("item").isNotNull()), **terms))
+
+        rows = union_all([slots if self._packed.is_small else filled(slots), barred])
+        most = min(self.counts["entries"], self.work)
+        queries = Groups.of(sized, *self.query, weight=self.read, largest=most)
+        return queries.apply(rows, add_up, task_count(self.spark, self.work))
+
+    def _added(self, entries: DataFrame, **terms: Column) -> DataFrame:
+        """An excluded item comes without a length, which counts as 0 and drops the item."""
+        summed = entries.groupBy(*self.query, "item").agg(
+            F.min(zero_if_null("length")).alias("length"),
+            F.max("boost").alias("boost"),
+            *[F.sum(term).alias(name) for name, term in terms.items()],
         )
-        return queries.apply(union_all([met, barred]), add_up, task_count(self._spark, step.work))
+        return summed.where(F.col("length") > 0)
 
-    def _from_heads(self, step: _Pass, packed: Measured) -> DataFrame:
+    def _from_heads(self) -> DataFrame:
         """The best items by what is read of the lists; exact if that is everything."""
+        return self._summed(lambda summed: self._ranked(_scored(summed)), dot=_term())
 
-        def best(summed: DataFrame) -> DataFrame:
-            return self._ranked(summed.withColumn("score", F.col("dot") * F.col("boost")), step)
-
-        return self._summed(step, packed, best, dot=_term())
-
-    def _verified(self, step: _Pass) -> DataFrame:
-        """The best of the shortlisted items and the rivals."""
-        packed = self._packed(step)
-        shortlist = _shortlist_length(step.depth)
-        # An item scores at most the query's tail plus the item's lead over the ceilings.
-        lead = _term() * F.col("boost") - F.abs("coefficient") * zero_if_null("ceiling")
-        by_lead = [self._comparable("lead").desc(), "item"]
-        places = F.least(F.lit(shortlist), F.col("length").cast("long") * max(2, shortlist // max(step.longest, 1)))
-
-        def leading(summed: DataFrame) -> DataFrame:
-            ordered = top_per_group(summed, self.query, by_lead, shortlist + 1)
-            return ordered.where(F.col("position") <= places + 1)
-
-        from_whole_lists = F.when(F.col("ceiling").isNull(), _term())
-        leaders = materialize(self._summed(step, packed, leading, dot=from_whole_lists, lead=lead))
+    def _verified(self) -> DataFrame:
+        """The best of the shortlisted items, scored exactly, and of the rivals."""
+        places = F.least(F.lit(self.shortlist), F.col("length").cast("long") * self.slack)
+        leaders = materialize(self._leaders(places + 1))
         chosen = leaders.where(F.col("position") <= places)
-        runner_up = leaders.where(F.col("position") > places)
 
-        cuts = materialize(self._cuts(step, packed))
-        asked = lookup(cuts, chosen.select(*self.query, "item"), self.query).select(
-            *dict.fromkeys([*self.query, *self.key]), "item", "coefficient"
+        asked = lookup(self._cuts, chosen.select(*self.query, "item"), self.query).select(
+            *dict.fromkeys([*self.query, *self.search.key]), "item", "coefficient"
         )
         looked_up = point_lookup(
-            materialize(asked), self.postings, ["item", *self.key], step.lists.metrics["most_readers"]
-        ).select(*self.query, "item", _term().alias("dot"))
-        scored = (
-            union_all([chosen.frame, looked_up])
+            materialize(asked),
+            self.search.postings,
+            [*self.search.key, "item"],
+            largest=self.counts["most_readers"],
+        )
+        completed = (
+            union_all([chosen.frame, looked_up.select(*self.query, "item", _term().alias("dot"))])
             .groupBy(*self.query, "item")
             .agg(*[F.max(c).alias(c) for c in ("length", "boost")], F.sum("dot").alias("dot"))
-            .withColumn("score", F.col("dot") * F.col("boost"))
         )
-        rivals = self._rivals(self._tails(cuts.frame), runner_up)
-        return self._ranked(union_all([scored, rivals]), step)
+        rivals = self._rivals(runner_up=leaders.where(F.col("position") > places))
+        return self._ranked(union_all([_scored(completed), rivals]))
+
+    def _leaders(self, places: Column) -> DataFrame:
+        """Each query's items of greatest lead, with their ``dot`` over the lists read in full."""
+        ceiling = F.col("ceiling")
+        excess = _gain() - zero_if_null(ceiling)
+        is_level = F.abs(excess) <= ceiling * 10.0 ** (1 - _TRUE_DIGITS)
+
+        def leading(summed: DataFrame) -> DataFrame:
+            # Items that might tie with a ceiling must queue by id, whatever else holds them back.
+            lead = F.greatest("lead", F.when(F.col("in_cut_lists") > 0, 0.0))
+            by_lead = [self.search.compare("lead").desc(), "item"]
+            queue = top_per_group(
+                summed.withColumn("lead", lead), self.query, by_lead, self.shortlist + 1
+            )
+            return queue.where(F.col("position") <= places).drop("in_cut_lists")
 
-    def _cuts(self, step: _Pass, packed: Measured) -> DataFrame:
-        """The probes whose list was cut, with the first entry that was left out."""
-        first_left_out = packed.where(F.col("cut").isNotNull()).select(
-            *self._list, "ceiling", F.col("cut.item").alias("first_cut")
+        return self._summed(
+            leading,
+            dot=F.when(ceiling.isNull(), _term()),
+            lead=F.abs("coefficient") * F.when(is_level, 0.0).otherwise(excess),
+            in_cut_lists=ceiling.isNotNull().cast("int"),
         )
-        return lookup(step.probes, first_left_out, self._list)
 
-    def _tails(self, cuts: DataFrame) -> DataFrame:
-        """Per query, the most that an item can collect outside the heads."""
-        return cuts.groupBy(*self.query).agg(
+    def _tails(self) -> DataFrame:
+        """Per query, its tail and the least by which an item falls short if it is below a ceiling."""
+        weight = F.abs(zero_if_null("coefficient"))
+        part = weight * F.col("ceiling")
+        return self._cuts.frame.groupBy(*self.query).agg(
             F.max("length").alias("length"),
-            F.sum(F.abs(zero_if_null("coefficient")) * F.col("ceiling")).alias("tail"),
-            F.min("first_cut").alias("item"),
+            F.sum(part).alias("tail"),
+            F.min(F.when(part > 0, weight * F.col("step"))).alias("shortfall"),
+            F.min("first_cut").alias("first_cut"),
         )
 
-    def _rivals(self, tails: DataFrame, runner_up: Measured) -> DataFrame:
-        """Upper bounds for the items outside all heads and for those left off the shortlist."""
-        margin = 0.0 if self.whole_numbers else _ROUNDING_MARGIN
-        bound = F.col("tail") + F.col("lead") + margin * F.abs("lead")
-        left_off = runner_up.select(*self.query, F.col("item").alias("left_off"), "lead")
-        both = F.array(
-            F.struct("item", F.col("tail").alias("score")),
-            F.struct(F.col("left_off").alias("item"), bound.alias("score")),
-        )
+    def _rivals(self, runner_up: Measured) -> DataFrame:
+        """Three stand-ins for all unverified items. A rival without an item wins every tie.
+
+        An item outside the heads either equals all ceilings, and then comes after ``first_cut``, or
+        falls short. An item left off the shortlist leads by no more than the runner-up, and comes
+        after it if neither leads at all.
+        """
+        tail, lead = F.col("tail"), F.col("lead")
+        stand_ins = [
+            (F.col("first_cut"), tail),
+            (F.lit(None), tail - F.col("shortfall")),
+            (F.when(lead == 0, F.col("item")), F.when(lead >= 0, tail + lead * (1 + _ROUNDING_MARGIN))),
+        ]
+        rivals = F.array(*[F.struct(i.alias("item"), score.alias("score")) for i, score in stand_ins])
         return (
-            tails.join(left_off.for_join(), list(self.query), "left")
-            .select(*self.query, "length", F.inline(both), F.lit(True).alias("rival"))
+            self._tails()
+            .join(runner_up.select(*self.query, "item", "lead").for_join(), self.query, "left")
+            .select(*self.query, "length", F.inline(rivals), F.lit(True).alias("rival"))
             .where(F.col("score").isNotNull())
         )
 
-    def _comparable(self, score: str) -> Column:
-        return F.col(score) if self.whole_numbers else significant(score)
-
-    def _ranked(self, scored: DataFrame, step: _Pass) -> DataFrame:
-        """A rival wins a tie, unless scores are exact and it is known to have a higher item."""
-        ties: list[Column | str] = ["item"]
-        if "rival" in scored.columns:
-            ties.insert(1 if self.whole_numbers else 0, F.desc("rival"))
-        order = [self._comparable("score").desc(), *ties]
-        return top_per_group(scored, self.query, order, step.longest).where("position <= length")
+    def _ranked(self, scored: DataFrame) -> DataFrame:
+        order = [self.search.compare("score").desc(), F.asc_nulls_first("item")]
+        return top_per_group(scored, self.query, order, self.longest).where("position <= length")
 
-    def _completed(self, ranked: DataFrame, step: _Pass) -> DataFrame:
+    def _completed(self, ranked: DataFrame) -> DataFrame:
         """Keep the lists without a rival, and search deeper for the other queries."""
-        lists = materialize(ranked.select(*self._result, "rival"), rivals=F.count("rival"))
-        found = lists.frame.select(*self._result)
+        lists = materialize(ranked.select(*self.result, "rival"), rivals=F.count("rival"))
+        found = lists.frame.select(*self.result)
         if not lists.metrics["rivals"]:
             return found
         unproven = materialize(lists.frame.where("rival").select(*self.query))
-        excluded = materialize(lookup(self.excluded, unproven, self.query, "left_semi"))
-        deeper = replace(self, excluded=excluded).top(
-            lookup(step.probes, unproven, self.query, "left_semi"), step.depth * _GROWTH
+        excluded = self.search.excluded
+        still_excluded = replace(excluded, frame=lookup(excluded, unproven, self.query, "left_semi"))
+        deeper = _Pass(
+            replace(self.search, excluded=still_excluded),
+            lookup(self.probes, unproven, self.query, "left_semi"),
+            self.depth * _DEPTH_GROWTH,
+            self.slack * _SLACK_GROWTH,
+            sizes=self.lists.for_join(),
         )
-        return found.join(unproven.for_join(), list(self.query), "left_anti").unionByName(deeper)
+        return found.join(unproven.for_join(), self.query, "left_anti").unionByName(deeper.exact())
 
 
 def _term() -> Column:
     return F.col("coefficient") * F.col("value")
 
 
-def _shortlist_length(depth: int) -> int:
-    return max(depth // 2, 1)
+def _scored(summed: DataFrame) -> DataFrame:
+    return summed.withColumn("score", F.col("dot") * F.col("boost"))
+
+
+def _gain() -> Column:
+    """What an entry adds to a score per unit of the coefficient's size."""
+    return F.col("sign") * F.col("value") * F.col("boost")
+
+
+def _level() -> Column:
+    return significant(_gain(), _TRUE_DIGITS)
+
+
+def _is_plateau() -> Column:
+    """Whether the second half of a head is level with its ceiling."""
+    middle, ceiling = (significant(c, _TRUE_DIGITS) for c in ("middle", "ceiling"))
+    return (ceiling > 0) & (middle == ceiling)

@@ -75,10 +75,11 @@ def _sum_before(amount: Column, group: Sequence[str], order: Order) -> Column:
     return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
 
-def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
-    """Repeat each row, numbering its copies from 1. Long runs are shared among tasks."""
+def repeat_rows(rows: DataFrame, times: Column, name: str, tasks: int | None = None) -> DataFrame:
+    """Repeat each row, numbering its copies from 1. Long runs are shared among the ``tasks``."""
     starts = F.sequence(F.lit(1), F.greatest(times.cast("long"), F.lit(1)), F.lit(_NUMBERS_PER_ROW))
-    runs = rows.where(times > 0).withColumn("_first", F.explode(starts)).hint("rebalance")
+    runs = rows.where(times > 0).withColumn("_first", F.explode(starts))
+    runs = runs.hint("rebalance") if tasks is None else runs.repartition(tasks)
     last = F.least(F.col("_first") + (_NUMBERS_PER_ROW - 1), times)
     return runs.withColumn(name, F.explode(F.sequence("_first", last))).drop("_first")
 

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 _FEWEST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 2_000_000
+_MOST_TASKS = 200_000
 
 
 @dataclass(frozen=True)
@@ -26,8 +27,8 @@ class Setting:
 BROADCAST_BYTES = Setting("spark.shelfrank.broadcastBytes", 32 * 1024 * 1024)
 # A key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = Setting("spark.shelfrank.hotKeyRows", 500_000)
-# Side of the square tiles into which the pairs of one basket are cut.
-TILE_ROWS = Setting("spark.shelfrank.tileRows", 512)
+# Side of the tiles into which the pairs of one basket are cut, and length of a packed list.
+TILE_ROWS = Setting("spark.shelfrank.tileRows", 1024)
 # A basket with more products than this is not expanded into pairs where that can be avoided.
 BUSY_BASKET = Setting("spark.shelfrank.busyBasket", 1024)
 # A top-k search prunes only if that saves more than this many rows.
@@ -41,4 +42,4 @@ def task_count(spark: SparkSession, rows: int) -> int:
     produce far more rows than they read.
     """
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _FEWEST_ROWS_PER_TASK))
-    return max(1, busy_cores, math.ceil(rows / _MOST_ROWS_PER_TASK))
+    return max(1, busy_cores, min(math.ceil(rows / _MOST_ROWS_PER_TASK), _MOST_TASKS))

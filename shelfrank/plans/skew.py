@@ -158,9 +158,11 @@ def lookup(
 
 
 def salted_join(rows: DataFrame, table: DataFrame, groups: Groups, how: str = "inner") -> DataFrame:
-    """Join on the keys of ``groups``: hot groups of ``rows`` are split, their matches copied."""
-    if groups.hot is None:
-        return rows.join(table, groups.shard_keys, how)
+    """Join on the keys of ``groups``: hot groups of ``rows`` are split, their matches copied.
+
+    The join is pinned to sort-merge, since Spark underrates the size of exploded rows and might
+    otherwise broadcast them.
+    """
     copies = groups.replicate(table).hint("merge")
     return groups.split(rows).join(copies, groups.shard_keys, how).drop(groups.shard)
 

@@ -5,30 +5,50 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.plans.lineage import materialize
 from shelfrank.plans.settings import TILE_ROWS, task_count
+from shelfrank.plans.skew import lookup
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, *, key: str, member: str, group_size: str, work: int
+    left: DataFrame,
+    right: DataFrame,
+    *,
+    key: str,
+    member: str,
+    group_size: str,
+    largest: int,
+    work: int,
 ) -> DataFrame:
     """Join two tables on ``key``; their columns come back as ``left.*`` and ``right.*``.
 
-    A group is cut into a square grid by the hash of ``member``, and each tile is its own join
-    key, so the matches of one huge group are spread over the cluster. Both sides must hold the
-    same ``group_size`` for a key. ``work`` estimates the matches and sets the number of tasks.
+    A large group is cut into a grid by the hash of ``member``, and each tile is its own join key,
+    so that the group's matches are spread over the cluster. In both tables the column
+    ``group_size`` bounds the rows that ``right`` has for the key, and ``largest`` bounds that
+    column. ``work`` estimates the number of matches and sets the number of tasks.
     """
     spark = left.sparkSession
-    side = F.ceil(F.col(group_size) / TILE_ROWS.of(spark))
-    own = F.pmod(F.xxhash64(member), side)
-    every = F.explode(F.sequence(F.lit(0), side - 1))
-    tile = [key, "_row", "_column"]
-
-    def placed(rows: DataFrame, row: Column, column: Column) -> DataFrame:
-        tiled = rows.select("*", row.alias("_row"), column.alias("_column"))
-        return tiled.repartition(task_count(spark, work), *tile)
-
-    return (
-        placed(left, own, every)
-        .alias("left")
-        .join(placed(right, every, own).hint("merge").alias("right"), tile)
-    )
+    side = TILE_ROWS.of(spark)
+    tile = [key]
+    if largest > side:
+        is_large = F.col(group_size) > side
+        heights = materialize(
+            left.where(is_large).groupBy(key).agg(F.ceil(F.count("*") / side).alias("_height"))
+        )
+        # A large group without rows on the left has no height, and so no tile at all.
+        height, width = F.when(is_large, F.col("_height")).otherwise(1), F.ceil(F.col(group_size) / side)
+
+        def placed(rows: DataFrame, row: Column, column: Column) -> DataFrame:
+            sized = lookup(rows, heights, key, "left")
+            return sized.select(*rows.columns, row.alias("_row"), column.alias("_column"))
+
+        left = placed(left, F.pmod(F.xxhash64(member), height), _each_below(width))
+        right = placed(right, _each_below(height), F.pmod(F.xxhash64(member), width))
+        tile = [key, "_row", "_column"]
+
+    left, right = (rows.repartition(task_count(spark, work), *tile) for rows in (left, right))
+    return left.alias("left").join(right.hint("merge").alias("right"), tile)
+
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))

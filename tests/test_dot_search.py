@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from shelfrank.plans import dot_search
 from shelfrank.plans.dot_search import DotSearch
 from shelfrank.plans.lineage import measure
 from tests.compare import assert_same_rows
@@ -17,17 +18,17 @@ KINDS_OF_VALUES = {
     "signed or missing": lambda draw: draw.choice([None, 0.0, draw.gauss(0, 3), draw.gauss(0, 3)]),
     "all negative": lambda draw: -draw.random(),
     "tied within rounding": lambda draw: draw.choice([0.3, 0.1 + 0.2, 0.3 + 1e-13, 0.1]),
+    "nearly all equal": lambda draw: draw.choice([1.0] * 12 + [1 - 1e-10, 1e-11, -1e-11, None]),
     "whole": lambda draw: float(draw.choice([-1, 0, 0, 1, 2, 2, 2])),
 }
 
 
-def search(session, postings, probes, excluded, depth, whole_numbers=False):
+def search(session, postings, probes, excluded, depth):
     engine = DotSearch(
         frame(session, postings, "key int, item string, value double, boost double"),
         query=["query"],
         key=["key"],
         excluded=measure(frame(session, excluded, "query int, item string")),
-        whole_numbers=whole_numbers,
     )
     found = engine.top(frame(session, probes, "query int, key int, coefficient double, length int"), depth)
     return found.select("query", "position", "item", "score").collect()
@@ -61,7 +62,7 @@ def test_pruning_changes_nothing(cluster, kind):
         for key in draw.sample(range(21), draw.choice([1, 1, 2, 3, 9]))
     ]
     excluded = {(draw.randrange(150), draw.choice(sorted(boosts))) for _ in range(900)}
-    found = search(cluster, postings, probes, sorted(excluded), 6, whole_numbers=kind == "whole")
+    found = search(cluster, postings, probes, sorted(excluded), 6)
     assert_same_rows(found, score_everything(postings, probes, excluded))
 
 
@@ -71,10 +72,15 @@ def test_a_head_of_only_excluded_items_is_read_past(cluster):
     assert search(cluster, postings, [(0, 0, 1.0, 2)], excluded, 4) == [(0, 1, "item-39", 60.0)]
 
 
-def test_a_long_run_of_whole_ties_is_settled_in_one_pass(cluster, monkeypatch):
-    depths, top = [], DotSearch.top
-    monkeypatch.setattr(DotSearch, "top", lambda *args: depths.append(args[2]) or top(*args))
-    postings = [(0, f"item-{n:03d}", 5.0, 1.0) for n in range(300)]
-    found = search(cluster, postings, [(0, 0, 2.0, 1), (1, 0, 0.0, 1)], [], 4, whole_numbers=True)
-    assert_same_rows(found, [(0, 1, "item-000", 10.0), (1, 1, "item-000", 0.0)])
+def test_a_long_run_of_ties_is_settled_in_one_pass(cluster, monkeypatch):
+    depths, exact = [], dot_search._Pass.exact
+    monkeypatch.setattr(dot_search._Pass, "exact", lambda p: depths.append(p.depth) or exact(p))
+    postings = [(0, f"item-{n:03d}", n * 0.7, 1 / (n * 0.7)) for n in range(1, 300)]
+    found = search(cluster, postings, [(0, 0, 2.0, 1), (1, 0, 0.0, 1)], [], 4)
+    assert_same_rows(found, [(0, 1, "item-001", 2.0), (1, 1, "item-001", 0.0)])
     assert depths == [4]
+
+
+def test_a_lower_item_just_below_a_run_of_ties_still_wins(cluster):
+    postings = [(0, f"item-{n:03d}", 1.0 if n else 1 - 1e-11, 1.0) for n in range(20)]
+    assert [row.item for row in search(cluster, postings, [(0, 0, 2.0, 1)], [], 4)] == ["item-000"]

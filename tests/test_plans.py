@@ -89,7 +89,7 @@ def test_rows_are_repeated_exactly(spark):
 
 def test_tiles_hold_every_pair_once_and_stay_small(cluster):
     rows = cluster.range(100).selectExpr("id", "'hot' AS key", "100 AS size")
-    pairs = tiled_join(rows, rows, key="key", member="id", group_size="size", work=10_000)
+    pairs = tiled_join(rows, rows, key="key", member="id", group_size="size", largest=100, work=10_000)
     assert pairs.count() == pairs.select("left.id", "right.id").distinct().count() == 10_000
     assert pairs.groupBy("_row", "_column").count().agg(F.max("count")).first()[0] < 400
 
