@@ -12,6 +12,8 @@ VERIFIED_BONUS = 0.5
 VOTES_PER_POINT = 50.0
 HELPFUL_CAP = 0.5
 
+_NEGLIGIBLE = 1e-9
+
 
 def review_weight(
     verified_bonus: float = VERIFIED_BONUS,
@@ -28,6 +30,11 @@ def review_weight(
     return F.col("rating") + confirmed * verified_bonus + helpful
 
 
+def zero_if_cancelled(total: Column) -> Column:
+    """Exactly 0 for a sum of weights that is only the floating point trace of cancelling terms."""
+    return F.when(F.abs(total) < _NEGLIGIBLE, 0.0).otherwise(total)
+
+
 def has_valid_rating() -> Column:
     """Whether the rating is within the star range; false, not null, if it is missing."""
     return F.col("rating").between(LOWEST_RATING, HIGHEST_RATING).eqNullSafe(True)

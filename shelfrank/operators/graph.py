@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import zero_if_null
+from shelfrank.functions.weights import zero_if_cancelled
 from shelfrank.operators.interactions import PAIR, Baskets
 from shelfrank.plans.lineage import materialize
 from shelfrank.plans.ordering import top_per_group
@@ -18,9 +19,6 @@ from shelfrank.plans.parallel import union_all
 from shelfrank.plans.skew import Groups, lookup
 from shelfrank.plans.tiles import tiled_join
 
-# Weights are on the scale of star ratings; a total below this is what cancelling terms leave.
-_NEGLIGIBLE_WEIGHT = 1e-9
-
 
 def basket_pairs(left: DataFrame, right: DataFrame, largest: int, work: int) -> DataFrame:
     """Match cells of one user: ``src`` from ``left.*`` with a different ``dst`` from ``right.*``."""
@@ -101,8 +99,7 @@ def nodes(baskets: Baskets) -> DataFrame:
 
 def total_link_weight() -> Column:
     """Aggregates the linked cells of one product into the weight of all its links."""
-    total = F.sum(F.col("weight") * F.col("others_weight"))
-    return F.when(F.abs(total) < _NEGLIGIBLE_WEIGHT, 0.0).otherwise(total)
+    return zero_if_cancelled(F.sum(F.col("weight") * F.col("others_weight")))
 
 
 def out_strengths(baskets: Baskets) -> DataFrame:
@@ -197,10 +194,9 @@ def category_graph(baskets: Baskets, products: DataFrame) -> DataFrame:
         .groupBy(F.col("src_label").alias("src_category"), F.col("dst_label").alias("dst_category"))
         .agg(*[F.sum(c).alias(c) for c in ("edge_count", "total_weight")])
     )
-    leaving = F.when(F.abs("leaving") >= _NEGLIGIBLE_WEIGHT, F.col("leaving"))
     return (
         Groups.of(flows, "src_category")
         .with_totals(flows.frame, leaving=F.sum("total_weight"))
-        .withColumn("share", F.col("total_weight") / leaving)
+        .withColumn("share", F.try_divide("total_weight", zero_if_cancelled(F.col("leaving"))))
         .drop("leaving")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -85,6 +85,12 @@ class Baskets:
     def from_saved(cls, cells: DataFrame) -> Baskets:
         return cls(measure(cells, **_profile(cells)))
 
+    def evened(self) -> Baskets:
+        """The same baskets, weighted so that each gives a product links of about 1 in total."""
+        weight = F.pow("basket_size", -0.5)
+        weights = {"weight": weight, "others_weight": weight * (F.col("basket_size") - 1)}
+        return Baskets(replace(self.cells, frame=self.cells.frame.withColumns(weights)))
+
     @property
     def linked(self) -> Measured:
         """The cells of users with more than one product; only these link products."""

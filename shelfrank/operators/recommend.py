@@ -13,7 +13,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.numbers import best_first, zero_if_null
+from shelfrank.functions.numbers import best_first, significant, zero_if_null
+from shelfrank.functions.weights import zero_if_cancelled
 from shelfrank.model import Model
 from shelfrank.operators.interactions import PAIR, Baskets, distinct_users
 from shelfrank.operators.neighbourhood import Neighbourhood
@@ -165,7 +166,8 @@ class Recommender:
     def estimated_warm(self) -> DataFrame:
         """Warm lists scored from the strongest edges only, where the rest can matter little."""
         search = self._search(F.col("rank"), self.seen)
-        return self._as_lists(search.estimate(self._probes(), self._depth(2), _ESTIMATE_DOUBT))
+        found = search.estimate(self._probes(), self._depth(2), _ESTIMATE_DOUBT)
+        return self._as_lists(found.withColumn("score", significant("score")))
 
     def cold(self) -> DataFrame:
         """The global ranking for each target without reviews, with rounded scores."""
@@ -237,12 +239,13 @@ class Recommender:
         supporters = lookup(pairs, weights, ["src", "dst"])
         pull = F.round("edge_weight", SCORE_DECIMALS)
         strongest = F.min(F.struct(pull.isNull(), -pull, "src", "edge_weight"))
+        total = zero_if_cancelled(F.sum("edge_weight"))
         return (
             supporters.groupBy(*slot)
             .agg(
                 strongest["src"].alias("because_of"),
                 F.count("*").alias("supporter_count"),
-                F.try_divide(strongest["edge_weight"], F.sum("edge_weight")).alias("share"),
+                F.try_divide(strongest["edge_weight"], total).alias("share"),
             )
             .withColumnRenamed("dst", "product_id")
         )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import zero_if_null
+from shelfrank.functions.weights import zero_if_cancelled
 from shelfrank.model import Model
 from shelfrank.operators.interactions import PAIR, Baskets, distinct_users
 from shelfrank.operators.recommend import LIST_LENGTH
@@ -18,6 +19,8 @@ _BASKET_DEPTH = 128
 _AUDIENCE_DEPTH = 960
 # Review weights are whole hundredths, which makes overlaps exact and their ties true ties.
 _UNITS_PER_POINT = 100
+# A cosine below this is the floating point trace of terms that cancel.
+_NOISE = 1e-14
 
 
 def related_products(model: Model, length: int = LIST_LENGTH) -> DataFrame:
@@ -37,12 +40,12 @@ def similar_products(baskets: Baskets, length: int = LIST_LENGTH) -> DataFrame:
     norms = (
         baskets.cells.frame.groupBy("product_id")
         .agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-        .where(F.col("norm") > 0)
+        .where(zero_if_cancelled(F.col("norm")) > 0)
     )
     inverse = materialize(norms.select("product_id", (1 / F.col("norm")).alias("boost")))
     return (
         _nearest_products(baskets, inverse, length, boost_source=True)
-        .where(F.col("score") > 0)
+        .where(F.col("score") > _NOISE)
         .select("src", "position", "dst", F.col("score").alias("cosine"))
     )
 

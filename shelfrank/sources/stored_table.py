@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfrank.plans.lineage import Measured
 from shelfrank.plans.ordering import top_per_group
 from shelfrank.plans.parallel import union_all
 from shelfrank.plans.skew import join_null_safe
@@ -69,10 +70,19 @@ class StoredTable:
             self._commit(self.read(), SNAPSHOT, self._versions.latest().batch)
         return self
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a batch began to write."""
+    def read(self, before_batch: int | None = None, keys: Measured | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a batch began to write.
+
+        With ``keys``, only their rows are read; a small batch then costs no shuffle of the table.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if keys is None:
+                return rows
+            return join_null_safe(rows, keys.select(*self._key).for_join(), self._key, "left_semi")
+
         versions = self._current(before_batch)
-        rows = self._scan([v.path for v in versions if v.kind != _MERGE], self._schema)
+        rows = wanted(self._scan([v.path for v in versions if v.kind != _MERGE], self._schema))
         merges = [version for version in versions if version.kind == _MERGE]
         if not merges:
             return rows
@@ -81,7 +91,7 @@ class StoredTable:
             self._scan([merge.path], flagged).withColumn("_version", F.lit(merge.number))
             for merge in merges
         )
-        latest = changes
+        latest = changes = wanted(changes)
         if len(merges) > 1:
             latest = top_per_group(changes, self._key, [F.desc("_version")], 1, "_age")
         untouched = join_null_safe(rows, changes.select(*self._key), self._key, "left_anti")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numbers import zero_if_null
 from shelfrank.functions.weights import review_weight
 from shelfrank.operators.reports import LEADERBOARD_LENGTH, WEIGHT_DECIMALS
-from shelfrank.plans.lineage import measure
+from shelfrank.plans.lineage import Measured, measure
 from shelfrank.plans.ordering import top_per_group
 from shelfrank.plans.skew import lookup, stream_lookup
 from shelfrank.streaming.base import StreamJob, new_reviews
@@ -57,8 +57,8 @@ class CategoryActivity(StreamJob):
             )
         )
 
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self._activity.merge(rows, batch)
+    def write_batch(self, rows: Measured, batch: int) -> None:
+        self._activity.merge(rows.frame, batch)
 
     def result(self) -> DataFrame:
         return self._activity.read()
@@ -91,7 +91,7 @@ class TrendingProducts(StreamJob):
             .drop("window")
         )
 
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
+    def write_batch(self, rows: Measured, batch: int) -> None:
         self._weeks.merge(lookup(rows, self._catalogue, "product_id", "left_semi"), batch)
 
     def result(self) -> DataFrame:

@@ -11,7 +11,7 @@ from shelfrank.functions.numbers import add_known, zero_if_null
 from shelfrank.operators.changes import LINK, added_link_weights
 from shelfrank.operators.graph import mirrored
 from shelfrank.operators.interactions import PAIR, weigh_reviews
-from shelfrank.plans.lineage import materialize
+from shelfrank.plans.lineage import Measured, materialize
 from shelfrank.plans.parallel import concurrently, union_all
 from shelfrank.plans.skew import join_null_safe, lookup
 from shelfrank.streaming.base import StreamJob, new_reviews
@@ -34,16 +34,15 @@ class GraphGrowth(StreamJob):
     def transform(self, feed: DataFrame) -> DataFrame:
         return weigh_reviews(new_reviews(feed))
 
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
+    def write_batch(self, rows: Measured, batch: int) -> None:
         known = union_all([self._old_edges, self._new_edges.read(before_batch=batch)])
-        so_far = self._links.read().withColumnRenamed("added_weight", "so_far")
-        grown = (
-            added_link_weights(known, rows)
-            .join(so_far, LINK, "left")
-            .withColumn("added_weight", add_known(F.col("so_far"), F.col("added_weight")))
+        gained = materialize(added_link_weights(known, rows.frame))
+        so_far = self._links.read(keys=gained).withColumnRenamed("added_weight", "so_far")
+        grown = gained.frame.join(so_far, LINK, "left").withColumn(
+            "added_weight", add_known(F.col("so_far"), F.col("added_weight"))
         )
         self._links.merge(grown, batch)
-        self._new_edges.append(rows, batch)
+        self._new_edges.append(rows.frame, batch)
 
     def result(self) -> DataFrame:
         return mirrored(self._links.read())
@@ -65,7 +64,7 @@ class LiveTotals(StreamJob):
     def transform(self, reviews: DataFrame) -> DataFrame:
         return reviews.select(*PAIR)
 
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
+    def write_batch(self, rows: Measured, batch: int) -> None:
         users = materialize(self._updated_users(rows, batch), new=F.count_if("is_new"))
         linking = users.where(F.col("user_id").isNotNull() & (F.col("low") < F.col("high")))
         linked = F.col("high").isNotNull().alias("linked")
@@ -80,9 +79,14 @@ class LiveTotals(StreamJob):
             new=F.count_if("is_new"),
             newly_linked=F.count_if("linked"),
         )
-        gains = [users.metrics["new"], products.metrics["new"], rows.count(), products.metrics["newly_linked"]]
+        gains = {
+            "total_users": users.metrics["new"],
+            "total_products": products.metrics["new"],
+            "total_reviews": rows.rows,
+            "pagerank_nodes": products.metrics["newly_linked"],
+        }
         totals = self._summed(self._totals.read(before_batch=batch)).withColumns(
-            {total: F.col(total) + gain for total, gain in zip(_TOTALS, gains)}
+            {total: F.col(total) + gain for total, gain in gains.items()}
         )
         concurrently(
             self.spark,
@@ -94,12 +98,13 @@ class LiveTotals(StreamJob):
     def result(self) -> DataFrame:
         return self._summed(self._totals.read())
 
-    def _updated_users(self, rows: DataFrame, batch: int) -> DataFrame:
-        arrived = rows.groupBy("user_id").agg(
+    def _updated_users(self, rows: Measured, batch: int) -> DataFrame:
+        arrived = rows.frame.groupBy("user_id").agg(
             F.min("product_id").alias("low"), F.max("product_id").alias("high")
         )
-        known = self._users.read(before_batch=batch).toDF("user_id", "old_low", "old_high")
-        return join_null_safe(arrived, known.withColumn("known", F.lit(True)), ["user_id"], "left").select(
+        known = self._users.read(before_batch=batch, keys=rows).select("*", F.lit(True))
+        known = known.toDF("user_id", "old_low", "old_high", "known")
+        return join_null_safe(arrived, known, ["user_id"], "left").select(
             "user_id",
             F.least("low", "old_low").alias("low"),
             F.greatest("high", "old_high").alias("high"),
@@ -110,10 +115,10 @@ class LiveTotals(StreamJob):
     def _updated_products(self, mentions: DataFrame, batch: int) -> DataFrame:
         """The products that are new or newly linked."""
         linked = F.max("linked") & F.col("product_id").isNotNull()
-        arrived = mentions.groupBy("product_id").agg(linked.alias("linked"))
-        known = self._products.read(before_batch=batch).withColumnRenamed("linked", "was_linked")
+        arrived = materialize(mentions.groupBy("product_id").agg(linked.alias("linked")))
+        known = self._products.read(before_batch=batch, keys=arrived).toDF("product_id", "was_linked")
         return (
-            join_null_safe(arrived, known, ["product_id"], "left")
+            join_null_safe(arrived.frame, known, ["product_id"], "left")
             .withColumn("is_new", F.col("was_linked").isNull())
             .where("is_new OR (linked AND NOT was_linked)")
         )

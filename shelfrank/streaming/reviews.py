@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.weights import review_weight
 from shelfrank.operators.interactions import PAIR, identified, seen_products
+from shelfrank.plans.lineage import Measured
 from shelfrank.plans.skew import lookup
 from shelfrank.sources.review_table import ReviewTable
 from shelfrank.streaming.base import StreamJob
@@ -24,8 +25,8 @@ class EdgeLog(StreamJob):
     def transform(self, reviews: DataFrame) -> DataFrame:
         return reviews.select("review_id", *PAIR, review_weight().alias("weight"))
 
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self._edges.append(rows, batch)
+    def write_batch(self, rows: Measured, batch: int) -> None:
+        self._edges.append(rows.frame, batch)
 
     def result(self) -> DataFrame:
         return self._edges.read()
@@ -38,8 +39,8 @@ class ReviewUpserts(StreamJob):
         super().__init__(spark, folder)
         self._reviews = ReviewTable(spark, f"{folder}/reviews").create(reviews)
 
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self._reviews.apply(rows, batch)
+    def write_batch(self, rows: Measured, batch: int) -> None:
+        self._reviews.apply(rows.frame, batch)
 
     def result(self) -> DataFrame:
         return self._reviews.weighted_reviews()
@@ -69,9 +70,9 @@ class FirstReviews(StreamJob):
         added = identified(feed).where(F.col("op") == "add")
         return added.groupBy(*PAIR).agg(earliest.alias("first")).select(*PAIR, "first.*")
 
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
+    def write_batch(self, rows: Measured, batch: int) -> None:
         taken = seen_products(lookup(self._reviews, rows.select(*PAIR), PAIR, "left_semi"))
-        self._first.merge(rows.join(taken, PAIR, "left_anti"), batch)
+        self._first.merge(rows.frame.join(taken, PAIR, "left_anti"), batch)
 
     def result(self) -> DataFrame:
         return self._first.read()
