@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 SCORE_DIGITS = 9
@@ -24,6 +24,13 @@ def best_first(score: Column | str, tie_break: str) -> list[Column]:
     return [significant(score).desc(), F.asc(tie_break)]
 
 
+def never_rising(score: str, list_key: str) -> Column:
+    """The scores of short ranked lists, with tied ones evened out so that none exceeds the one above."""
+    return F.when(
+        F.col(score).isNotNull(), F.min(score).over(Window.partitionBy(list_key).orderBy("position"))
+    )
+
+
 def zero_if_null(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 

@@ -41,11 +41,12 @@ def pair_weight() -> Column:
 
 
 def mirrored(links: DataFrame) -> DataFrame:
-    """Both directions of each undirected link, in one scan."""
-    ends = F.array(
-        F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    )
-    return links.select(F.inline(ends), *[c for c in links.columns if c not in ("src", "dst")])
+    """Both directions of each undirected link, in one scan; ``src*`` and ``dst*`` columns swap."""
+    other_end = {"src": "dst", "dst": "src"}
+    ends = [c for c in links.columns if c[:3] in other_end]
+    swapped = [F.col(other_end[c[:3]] + c[3:]).alias(c) for c in ends]
+    both = F.array(F.struct(*ends), F.struct(*swapped))
+    return links.select(F.inline(both), *[c for c in links.columns if c not in ends])
 
 
 def undirected_links(baskets: Baskets) -> DataFrame:
@@ -136,7 +137,8 @@ def neighbour_totals(baskets: Baskets, labels: DataFrame | None = None) -> DataF
     if baskets.any_busy:
         parts = _anchored_neighbours(baskets, cells)
     else:
-        parts = _labelled_edges(cells, cells, baskets).withColumn("edge_count", F.lit(1))
+        links = _labelled_edges(cells, cells, baskets).where(F.col("src") < F.col("dst"))
+        parts = mirrored(links).withColumn("edge_count", F.lit(1))
     totals = parts.groupBy("src", "src_label", "dst_label").agg(
         F.sum("edge_count").alias("edge_count"),
         zero_if_null(F.sum("edge_weight")).alias("total_weight"),

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.numbers import best_first, significant, zero_if_null
+from shelfrank.functions.numbers import best_first, never_rising, zero_if_null
 from shelfrank.functions.weights import zero_if_cancelled
 from shelfrank.model import Model
 from shelfrank.operators.interactions import PAIR, Baskets, distinct_users
@@ -167,7 +167,7 @@ class Recommender:
         """Warm lists scored from the strongest edges only, where the rest can matter little."""
         search = self._search(F.col("rank"), self.seen)
         found = search.estimate(self._probes(), self._depth(2), _ESTIMATE_DOUBT)
-        return self._as_lists(found.withColumn("score", significant("score")))
+        return self._as_lists(found.withColumn("score", never_rising("score", "user_id")))
 
     def cold(self) -> DataFrame:
         """The global ranking for each target without reviews, with rounded scores."""

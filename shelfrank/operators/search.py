@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import best_first
 from shelfrank.operators.recommend import DETAILS
-from shelfrank.plans.lineage import materialize
+from shelfrank.plans.lineage import materialize, measure
 from shelfrank.plans.ordering import top_per_group
 from shelfrank.plans.skew import lookup
 
@@ -18,28 +18,43 @@ def find_products(searches: DataFrame, products: DataFrame) -> DataFrame:
     """One row per search (search_id, query_text, categories) and product that it matches.
 
     Searches are not tried against every product. Each is filed under the first letters of its
-    text, and a product meets only those filed under a run of letters that its name contains.
+    text, or under its categories if it has no text. A product meets only the searches filed under
+    its own category or under a run of letters that its name contains.
     """
-    text = F.lower(F.coalesce("query_text", F.lit("")))
+    text = F.col("text")
+    any_category = F.coalesce(F.array_size("categories"), F.lit(0)) == 0
+    headings = F.when(
+        (text == "") & ~any_category, F.transform(F.array_distinct("categories"), _category_heading)
+    ).otherwise(F.array(F.left(text, F.lit(_KEY_LETTERS))))
     filed = materialize(
-        searches.select(
-            "search_id", "categories", text.alias("text"), F.left(text, F.lit(_KEY_LETTERS)).alias("run")
+        searches.select("search_id", "categories", _folded("query_text").alias("text")).withColumn(
+            "heading", F.explode(headings)
         ),
-        run_lengths=F.collect_set(F.length("run")),
+        run_lengths=F.collect_set(F.least(F.length(text), F.lit(_KEY_LETTERS))),
     )
-    named = products.withColumn("name", F.lower(F.coalesce("product_name", F.lit(""))))
-    runs = [_runs(F.col("name"), letters) for letters in filed.metrics["run_lengths"] or [0]]
-    offered = named.withColumn("run", F.explode(F.array_distinct(F.concat(*runs))))
 
-    any_category = F.coalesce(F.array_size("categories"), F.lit(0)) == 0
+    named = measure(products.withColumn("name", _folded("product_name")))
+    runs = [_runs(F.col("name"), letters) for letters in filed.metrics["run_lengths"]]
+    offered = F.array_distinct(F.concat(F.array(_category_heading(F.col("category"))), *runs))
+    offers = named.frame.select("product_id", F.explode(offered).alias("heading"))
+    candidates = lookup(offers, filed, "heading")
     return (
-        lookup(offered, filed, "run")
-        .where(F.contains("name", "text"))
+        lookup(candidates, named, "product_id")
+        .where(F.contains("name", text))
         .where(any_category | F.array_contains("categories", F.col("category")))
         .select("search_id", *DETAILS)
     )
 
 
+def _folded(text: str) -> Column:
+    return F.lower(F.coalesce(text, F.lit("")))
+
+
+def _category_heading(category: Column) -> Column:
+    """Longer than any run of letters, so that the two kinds of heading never meet."""
+    return F.concat(F.lit("category:"), category)
+
+
 def _runs(text: Column, letters: int) -> Column:
     """All substrings of one length, found in a single pass over the text."""
     if letters == 0:

@@ -167,7 +167,9 @@ def salted_join(rows: DataFrame, table: DataFrame, groups: Groups, how: str = "i
     return groups.split(rows).join(copies, groups.shard_keys, how).drop(groups.shard)
 
 
-def point_lookup(asked: Measured, table: DataFrame, on: Sequence[str], largest: int | None = None) -> DataFrame:
+def point_lookup(
+    asked: Measured, table: DataFrame, on: Sequence[str], largest: int | None = None
+) -> DataFrame:
     """Fetch the ``asked`` keys from a large table with one row per key; misses are dropped.
 
     Few enough keys are broadcast, which spares the table a shuffle. ``largest`` bounds how often

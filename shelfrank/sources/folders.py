@@ -28,10 +28,6 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
-    def make_folder(self) -> None:
-        file_system, path = self._resolved()
-        file_system.mkdirs(path)
-
     def create(self, text: str = "") -> None:
         """Write a small new file; it is an error if it exists."""
         file_system, path = self._resolved()

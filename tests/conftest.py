@@ -13,6 +13,8 @@ from shelfrank.plans import settings
 from shelfrank.session import create_session
 from tests import made_up
 
+# Thousands of tiny stages gain nothing from the optimizing compiler.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 # Limits so low that a few hundred rows take the plans meant for a cluster.
 CLUSTER_LIMITS = {
     settings.BROADCAST_BYTES.name: "-1",
@@ -31,7 +33,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

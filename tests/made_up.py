@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
@@ -94,6 +95,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     listed = sorted({r[2] for r in reviews if r[2]} - {"P2", "P17", "chain-20"}) + ["unreviewed"]
     categories = ["Garden"] * 6 + ["garden", "Garden ", "Arts, Crafts", "Café", None]
     names = _ODD_TEXTS + ["Lamp", "Desk lamp", "Clamp"] * 4
+    fragments = [None, "", "l", "LAMP", " lamp", "grüne", "🌿", ".*", "%", "o\nl", "needle"]
+    shelves = [None, [], [None], ["Garden", "Garden", None], ["garden", "Café"]]
     askers = [*users[:12], *["U0001"] * 6, "walker-3", "islander", "lost", "new", "u0001", None]
     return {
         "reviews": reviews,
@@ -115,8 +118,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             *[("even", "P1", 2.5), ("even", "P2", -2.5), ("P3", "P4", -0.125)],
         ],
         "catalog_searches": [
-            (n, text, draw.choice([None, [], [None], ["Garden", "Garden", None], ["garden", "Café"]]))
-            for n, text in enumerate([None, "", "l", "LAMP", " lamp", "grüne", "🌿", ".*", "%", "o\nl", "needle"] * 3)
+            (n, *search) for n, search in enumerate(itertools.product(fragments, shelves))
         ],
         **_awkward_deliveries(reviews, listed),
     }
@@ -138,7 +140,8 @@ def _awkward_reviews(draw: random.Random, users: list[str], products: list[str])
         *[(f"twin-{n}", product, 4) for n in range(6) for product in ("left", "right")],
         *[("islander", "isle", 2), ("islet", "isle", 2), ("islet", "unrated", None)],
         *[("even", "pivot", 2), ("even", "plus", 3), ("even", "minus", -3)],
-        *[("walker-0", "P5", 5), ("loner", "alone", 5), ("loner", "alone", 1), ("P1", "U0002", 4), ("P1", "P1", 4)],
+        *[("walker-0", "P5", 5), ("loner", "alone", 5), ("loner", "alone", 1)],
+        *[("P1", "U0002", 4), ("P1", "P1", 4)],
     ]
     rows += [(*row, 0, "False") for row in fixed]
     draw.shuffle(rows)
@@ -169,6 +172,8 @@ def _awkward_feed(
 
 def _awkward_deliveries(reviews: list[tuple], listed: list[str]) -> dict[str, list[tuple]]:
     sound = [f"L{n},{r[1]},{r[2]},{n % 5 + 1},{n},True" for n, r in enumerate(reviews[:120])]
+    numbers = ["4.5", " 4", "4 ", "3000000000", "٤", '"3"', "-0"]
+    prices = ["$1", "1e2", ".5", "7.", "2f", "0x1p3", '"1,5"', "-0"]
     damaged = ["", "   ", "\t", ",,,,,", "a;b;c", "#only", '"",""', "x," * 30_000]
     return {
         "review_lines": delivered(
@@ -177,7 +182,7 @@ def _awkward_deliveries(reviews: list[tuple], listed: list[str]) -> dict[str, li
                 "_b/c=d.csv": ["", *sound[60:], "R1,U0001,P1,5,0,True", "X,U0001,P1,9", "X,U0001,P1,+4"],
                 "e.csv": [
                     "L0,U0001,P1,5,0,True",
-                    *[f"M,U0003,P3,{n},{n},yes,more" for n in ("4.5", " 4", "4 ", "3000000000", "٤", '"3"', "-0")],
+                    *[f"M,U0003,P3,{n},{n},yes,more" for n in numbers],
                 ],
                 "header only.csv": ["review_id"],
             }
@@ -187,7 +192,7 @@ def _awkward_deliveries(reviews: list[tuple], listed: list[str]) -> dict[str, li
                 "a.csv": ["price,name", *[f"{p},Lamp,Garden,19.99" for p in listed], *damaged],
                 "b.csv": [
                     "product_id",
-                    *[f'P{n},"a ""b"", c\\",,{price}' for n, price in enumerate(["$1", "1e2", ".5", "7.", "2f", "0x1p3", '"1,5"', "-0"])],
+                    *[f'P{n},"a ""b"", c\\",,{price}' for n, price in enumerate(prices)],
                     "brand new,Kite,Toys,3",
                 ],
             }

@@ -49,7 +49,8 @@ def test_a_running_query_publishes_totals_after_each_batch(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     job = LiveTotals(spark, str(tmp_path / "job"))
-    query = job.start(spark.readStream.schema(schemas.REVIEWS).parquet(str(inbox)), processingTime="100 milliseconds")
+    reviews = spark.readStream.schema(schemas.REVIEWS).parquet(str(inbox))
+    query = job.start(reviews, processingTime="100 milliseconds")
     published = []
     try:
         for review in plain_reviews(("U", "B", 1), ("U", None, 1), ("U", "A", 1)):
