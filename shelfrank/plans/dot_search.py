@@ -135,14 +135,16 @@ class _Pass:
         if sizes is None:
             sizes = self.search.postings.groupBy(*self.search.key).agg(F.count("*").alias("size"))
         size, readers = F.col("size"), F.col("count").cast("double")
+        head = F.least(size, F.lit(self.depth))
         unread = F.when(size > self.depth, size - self.depth - self.shortlist).otherwise(0)
         return materialize(
             self.probes.frame.groupBy(*self.list_id).count().join(sizes, sizes.columns[:-1]),
             entries=F.sum(size),
+            head_entries=F.sum(head),
             largest=F.max(size),
             most_readers=F.max(readers),
             full_work=F.sum(readers * size),
-            head_work=F.sum(readers * F.least(size, F.lit(self.depth))),
+            head_work=F.sum(readers * head),
             saving=F.sum(readers * unread - size),
         ).select(*self.list_id, "size")
 
@@ -221,7 +223,7 @@ class _Pass:
             return choose(self._added(met.where(F.col("item").isNotNull()), **terms))
 
         rows = union_all([slots if self._packed.is_small else filled(slots), barred])
-        most = min(self.counts["entries"], self.work)
+        most = self.counts["head_entries" if self.prunes else "entries"]
         queries = Groups.of(sized, *self.query, weight=self.read, largest=most)
         return queries.apply(rows, add_up, task_count(self.spark, self.work))
 
