@@ -191,9 +191,9 @@ class Recommender:
         Each of a user's first k free places lies at most k behind the start or behind a place
         that is barred, so only those places are tried.
         """
-        barred = self.seen if listed is None else materialize(
-            union_all([self.seen.frame, listed.select(*PAIR)])
-        )
+        barred = self.seen
+        if listed is not None:
+            barred = materialize(union_all([barred.frame, listed.select(*PAIR)]))
         most_barred = barred.frame.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
         leaders = materialize(
             ranking(self.model, most_barred + self.longest).select(

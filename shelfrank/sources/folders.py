@@ -15,7 +15,7 @@ class Location:
     path: str
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Location(self.spark, f"{str(self.path).rstrip('/')}/{name}")
 
     def exists(self) -> bool:
         file_system, path = self._resolved()
@@ -46,5 +46,5 @@ class Location:
             stream.close()
 
     def _resolved(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(str(self.path))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

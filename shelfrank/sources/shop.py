@@ -63,7 +63,7 @@ class Shop:
         return self._parquet("catalog_searches", schemas.SEARCHES)
 
     def _location(self, name: str) -> Location:
-        return Location(self.spark, str(self.folder)) / f"{name}.parquet"
+        return Location(self.spark, self.folder) / f"{name}.parquet"
 
     def _parquet(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._location(name).path)

@@ -99,12 +99,11 @@ class LiveTotals(StreamJob):
         return self._summed(self._totals.read())
 
     def _updated_users(self, rows: Measured, batch: int) -> DataFrame:
-        arrived = rows.frame.groupBy("user_id").agg(
-            F.min("product_id").alias("low"), F.max("product_id").alias("high")
-        )
-        known = self._users.read(before_batch=batch, keys=rows).select("*", F.lit(True))
+        extremes = [F.min("product_id").alias("low"), F.max("product_id").alias("high")]
+        arrived = materialize(rows.frame.groupBy("user_id").agg(*extremes))
+        known = self._users.read(before_batch=batch, keys=arrived).select("*", F.lit(True))
         known = known.toDF("user_id", "old_low", "old_high", "known")
-        return join_null_safe(arrived, known, ["user_id"], "left").select(
+        return join_null_safe(arrived.frame, known, ["user_id"], "left").select(
             "user_id",
             F.least("low", "old_low").alias("low"),
             F.greatest("high", "old_high").alias("high"),
