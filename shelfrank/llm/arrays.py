@@ -105,3 +105,8 @@ def unnested(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
 
 def contiguous(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+
+
+def sieve_slots(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """The slot of each hash in a table of ``2 ** bits`` slots: its highest bits."""
+    return (hashes >> np.uint64(64 - bits)).view(np.int64)

@@ -129,5 +129,5 @@ def _kept_lines(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
         lines = text.split("\n")
         return "\n".join(compress(lines, decode_bitmap(bitmap, len(lines))))
 
-    rows = zip(texts, bitmaps)
-    return pa.array((kept(text.as_py(), keep.as_py()) if text.is_valid else None for text, keep in rows), pa.string())
+    rows = ((text.as_py(), bitmap.as_py()) for text, bitmap in zip(texts, bitmaps))
+    return pa.array((text and kept(text, bitmap) for text, bitmap in rows), pa.string())

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfrank.llm.arrays import as_blobs, bounds_of, chain, from_blobs, mix, owners, pieces, ranges
+from shelfrank.llm.arrays import as_blobs, bounds_of, chain, from_blobs, mix, owners, pieces, ranges, sliding
 
 # Texts are handled in pieces of about this size, which bounds a task's memory and suits its cache.
 PIECE_BYTES = 1 << 19
@@ -103,6 +103,14 @@ class Words:
         hashes[long] += np.add.reduceat(rest, bounds_of(further)[:-1])
         return hashes + lengths.view(np.uint64)
 
+    def shingles(self, width: int) -> Iterator[np.ndarray]:
+        """Per text, the hash of every ``width`` consecutive words; a shorter text is one shingle."""
+        hashes, bounds = self.hashes(), self.bounds.tolist()
+        shingles = sliding(hashes, width)
+        for start, stop in zip(bounds, bounds[1:]):
+            is_short = stop - start < width
+            yield sliding(hashes[start:stop], stop - start) if is_short else shingles[start : stop - width + 1]
+
     def strings(self) -> pa.StringArray:
         return as_blobs(self.data[self.data != _SPACE], bounds_of(self.ends - self.starts)).view(pa.string())
 
