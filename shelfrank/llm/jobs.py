@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import decontamination, line_dedup, mixing, repeated_spans, url_rules
+from shelfrank.llm import (
+    decontamination,
+    inner_products,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    page_differencing,
+    repeated_spans,
+    sanitisation,
+    toxicity,
+    url_rules,
+)
 from shelfrank.llm.corpus import read_table, readable
+from shelfrank.llm.identifiers import KINDS
 from shelfrank.llm.phrase_index import PhraseIndex
 from shelfrank.plans.lineage import checkpointed
 from shelfrank.plans.skew import lookup
@@ -22,6 +34,70 @@ URL_RULES = (
     (url_rules.BLOCK, "net", "/fr/"),
 )
 
+_FOLDS = 5
+_QUERY_EVERY = 50
+_QUANTISATION_STEPS = 256
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's direct identifiers by kind, and the spans of these and of revealing terms."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
+
+    return sanitisation.sensitive_spans(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of_kind(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one to keep."""
+    classes = near_duplicates.duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.withColumn("keep", F.col("doc_id") == F.col("class_id"))
+
+
+def is_held_out() -> Column:
+    """True for the fifth of all doc_ids whose labels are never learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0
+
+
+def fit_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Learn toxicity from the folder's labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return toxicity.fit_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, with its toxic passages."""
+    scored = toxicity.score_documents(read_table(spark, data_dir, "documents"), fit_toxicity(spark, data_dir))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "passages")
+
+
+def top_inner_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For every fiftieth embedding, the others with the highest inner product once all are integers."""
+
+    def quantised(value: Column) -> Column:
+        scaled = value.cast("double") * _QUANTISATION_STEPS
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", F.transform("embedding", quantised))
+    return inner_products.top_inner_products(vectors.where(F.col("vec_id") % _QUERY_EVERY == 0), vectors, k)
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text, and how many lines were deleted around it."""
+    return page_differencing.main_texts(read_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_shared", "n_marked"
+    )
+
 
 def mix_sources(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """How many words the mix takes from each document, beside the size and target of its source."""
