@@ -14,8 +14,8 @@ def benchmark_windows(benchmark: DataFrame, window: int = 10) -> DataFrame:
         raise ValueError(f"A window must hold at least one word: {window}")
     items = benchmark.select(F.col("item_id").alias("label"), terms_of("text").alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    windows = F.transform(starts, lambda start: F.slice("words", start, window))
-    return items.select("label", F.explode(windows).alias("terms"))
+    terms = F.slice("words", F.col("start"), window)
+    return items.withColumn("start", F.explode(starts)).select("label", terms.alias("terms"))
 
 
 def contamination(index: PhraseIndex, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
