@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.jobs.common import baskets_of
-from shelfrank.operators import graph, interactions
+from shelfrank.operators import degrees, graph, interactions
 from shelfrank.sources.shop import Shop
 
 
@@ -48,4 +48,4 @@ def graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph summed by category, showing where the shoppers of each category also go."""
-    return graph.category_graph(baskets_of(spark, data_dir), Shop(spark, data_dir).products)
+    return degrees.category_graph(baskets_of(spark, data_dir), Shop(spark, data_dir).products)

@@ -3,30 +3,29 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shelfrank.functions.numbers import zero_if_null
 from shelfrank.operators.interactions import seen_products
 from shelfrank.plans.lineage import materialize
-from shelfrank.plans.ordering import with_index
+from shelfrank.plans.ordering import top_per_group, with_index
 from shelfrank.plans.skew import lookup
 
-# Bounds a profile, and with it the cluster centres; further categories share the axes.
-_MOST_AXES = 4096
-
 
 def category_profiles(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """(user_id, product_count, profile): each category's share of the user's distinct products."""
+    """(user_id, product_count, profile): each category's share of the user's distinct products.
+
+    A profile is sparse, with one axis per category: its ``size``, and ``indices`` with ``values``.
+    """
     shelved = products.select("product_id", "category").where(F.col("category").isNotNull())
     axes = materialize(with_index(shelved.select("category").distinct(), ["category"], "axis"))
-    placed = materialize(
-        lookup(shelved, axes, "category").select("product_id", (F.col("axis") % _MOST_AXES).alias("axis"))
-    )
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(max(min(axes.rows, _MOST_AXES), 1) - 1)),
-        lambda axis: zero_if_null(F.try_element_at("counts", axis)) / F.col("product_count"),
+    placed = materialize(lookup(shelved, axes, "category").select("product_id", F.col("axis").cast("int")))
+    profile = F.struct(
+        F.lit(axes.rows).alias("size"),
+        F.col("counts.axis").alias("indices"),
+        F.transform("counts.count", lambda count: count / F.col("product_count")).alias("values"),
     )
     return (
         lookup(seen_products(reviews), placed, "product_id")
@@ -35,28 +34,35 @@ def category_profiles(reviews: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(
             F.sum("count").alias("product_count"),
-            F.map_from_entries(F.collect_list(F.struct("axis", "count"))).alias("counts"),
+            F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("counts"),
         )
-        .select("user_id", "product_count", shares.alias("profile"))
+        .select("user_id", "product_count", profile.alias("profile"))
     )
 
 
-def segment_users(
-    reviews: DataFrame, products: DataFrame, segments: int = 8, seed: int = 7
-) -> DataFrame:
+def segment_users(reviews: DataFrame, products: DataFrame, segments: int = 8, seed: int = 7) -> DataFrame:
     """(user_id, product_count, segment) by k-means.
 
     Many users share a profile, so the model is fitted on the distinct profiles, each weighted by
-    its number of users.
+    its number of users. If there are no more of them than ``segments``, each is a segment.
     """
+    if segments < 1:
+        raise ValueError(f"There must be at least one segment: {segments}")
     profiles = materialize(category_profiles(reviews, products))
-    if not profiles.rows:
-        return profiles.frame.select("user_id", "product_count", F.lit(0).alias("segment"))
-    features = array_to_vector(F.col("profile"))
     distinct = materialize(profiles.frame.groupBy("profile").count().sortWithinPartitions("profile"))
-    clusters = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=50, seed=seed)
-    return (
-        clusters.fit(distinct.frame.withColumn("features", features))
-        .transform(profiles.frame.withColumn("features", features))
-        .select("user_id", "product_count", "segment")
-    )
+    if segments == 1:
+        assigned = profiles.frame.withColumn("segment", F.lit(0))
+    elif distinct.rows <= segments:
+        numbered = top_per_group(distinct.frame, [], ["profile"], segments)
+        assigned = lookup(profiles, numbered.withColumn("segment", F.col("position") - 1), "profile")
+    else:
+        clusters = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=50, seed=seed)
+        fitted = clusters.fit(distinct.frame.withColumn("features", _sparse_vector("profile")))
+        assigned = fitted.transform(profiles.frame.withColumn("features", _sparse_vector("profile")))
+    return assigned.select("user_id", "product_count", "segment")
+
+
+def _sparse_vector(profile: str) -> Column:
+    """No built-in function makes a sparse vector, but Spark reads one from JSON, in which 0 is its type."""
+    written = F.to_json(F.struct(F.col(profile).withField("type", F.lit(0)).alias("vector")))
+    return F.from_json(written, T.StructType([T.StructField("vector", VectorUDT())]))["vector"]

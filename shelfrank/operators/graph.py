@@ -7,16 +7,17 @@ strengths and neighbour counts come from the baskets.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.numbers import zero_if_null
+from shelfrank.functions.numbers import best_first, zero_if_null
 from shelfrank.functions.weights import zero_if_cancelled
 from shelfrank.operators.interactions import PAIR, Baskets
-from shelfrank.plans.lineage import materialize
+from shelfrank.plans.lineage import Measured, materialize
 from shelfrank.plans.ordering import top_per_group
-from shelfrank.plans.parallel import union_all
-from shelfrank.plans.skew import Groups, lookup
+from shelfrank.plans.skew import lookup
 from shelfrank.plans.tiles import tiled_join
 
 
@@ -72,13 +73,59 @@ def co_review_graph(baskets: Baskets) -> DataFrame:
     return mirrored(undirected_links(baskets).select("src", "dst", "edge_weight"))
 
 
-def edges_from(baskets: Baskets, source_cells: DataFrame) -> DataFrame:
-    """The edges (src, dst, edge_weight) that ``source_cells`` form with the rest of their baskets."""
-    return (
-        basket_pairs(source_cells, baskets.linked.frame, baskets.largest, baskets.light_pair_count)
-        .groupBy("src", "dst")
+def edges_from(cells: Measured, sources: Measured) -> DataFrame:
+    """The edges (src, dst, edge_weight) that leave the distinct products in ``sources``.
+
+    Of the linked ``cells``, only the baskets that hold a source are shuffled, into a stage sized by
+    the pairs that they form. A link between two sources is summed once and then mirrored.
+    """
+    marked = lookup(cells, sources.select("product_id", F.lit(True).alias("is_source")), "product_id", "left")
+    touched = materialize(
+        marked.where("is_source").groupBy("user_id", "basket_size").count(),
+        largest=zero_if_null(F.max("basket_size")),
+        pairs=zero_if_null(F.sum(F.col("count") * F.col("basket_size").cast("double"))),
+    )
+    around = lookup(marked, touched.select("user_id"), "user_id", "left_semi")
+    is_mutual = F.col("right.is_source").isNotNull()
+    links = (
+        basket_pairs(marked.where("is_source"), around, touched.metrics["largest"], int(touched.metrics["pairs"]))
+        .where(~is_mutual | (F.col("src") < F.col("dst")))
+        .groupBy("src", "dst", F.lit(True).alias("src_is_source"), is_mutual.alias("dst_is_source"))
         .agg(F.sum(pair_weight()).alias("edge_weight"))
     )
+    return mirrored(links).where("src_is_source").select("src", "dst", "edge_weight")
+
+
+def strongest_edges(baskets: Baskets, sources: Measured, ranks: Measured, count: int) -> DataFrame:
+    """For each product in ``sources``, about its ``count`` edges of highest weight times rank.
+
+    Each basket leads only to its own ``count`` best products, so the work is linear in the reviews.
+    The weights are exact but for what larger baskets would add to their lesser products.
+    """
+    ranked = lookup(baskets.linked, ranks, "product_id")
+    heads = top_per_group(ranked, ["user_id"], best_first(F.abs("weight") * F.col("rank"), "product_id"), count)
+    targets = materialize(heads.select(*PAIR, "weight", "rank").toDF("user_id", "dst", "pull", "rank"))
+    edges = (
+        lookup(lookup(baskets.linked, sources.select("product_id"), "product_id"), targets, "user_id")
+        .where(F.col("product_id") != F.col("dst"))
+        .groupBy(F.col("product_id").alias("src"), "dst", "rank")
+        .agg(F.sum(F.col("weight") * F.col("pull")).alias("edge_weight"))
+    )
+    strongest = top_per_group(edges, ["src"], best_first(F.abs("edge_weight") * F.col("rank"), "dst"), count)
+    return strongest.select("src", "dst", "edge_weight")
+
+
+def sampled_links(baskets: Baskets, colours: int) -> DataFrame:
+    """One in ``colours`` of the ``undirected_links``, with exact weights, without forming the others.
+
+    Products get a colour by hash, and a link is drawn if both its ends have the same one (Pagh and
+    Tsourakakis, 2012). The draws of any two links are independent.
+    """
+    colour = F.pmod(F.xxhash64("product_id"), F.lit(colours))
+    cells = baskets.linked.frame.withColumns(
+        {"user_id": F.struct("user_id", colour), "basket_size": F.ceil(F.col("basket_size") / colours)}
+    )
+    return _links(cells, math.ceil(baskets.largest / colours), baskets.pair_count // colours)
 
 
 def capped_graph(baskets: Baskets, products_per_user: int = 50) -> DataFrame:
@@ -117,88 +164,3 @@ def transitions(baskets: Baskets) -> DataFrame:
     return lookup(edges, strengths, "src").select(
         "src", "dst", F.try_divide("edge_weight", "total_out_weight").alias("norm_weight")
     )
-
-
-def neighbour_totals(baskets: Baskets, labels: DataFrame | None = None) -> DataFrame:
-    """Count and weigh the edges of each product: (src, edge_count, total_weight).
-
-    With ``labels`` (product_id, label), only labelled products take part, and the totals are
-    split by the neighbour's label, in further columns ``src_label`` and ``dst_label``.
-
-    A product in a busy basket is linked to everything else in it, so its busiest basket, its
-    *anchor*, is counted wholesale. Only its other baskets are paired up, and their neighbours
-    count unless the anchor holds them too.
-    """
-    if labels is None:
-        cells = baskets.linked.frame.withColumn("label", F.lit(0))
-    else:
-        cells = materialize(lookup(baskets.linked, labels, "product_id")).frame
-
-    if baskets.any_busy:
-        parts = _anchored_neighbours(baskets, cells)
-    else:
-        links = _labelled_edges(cells, cells, baskets).where(F.col("src") < F.col("dst"))
-        parts = mirrored(links).withColumn("edge_count", F.lit(1))
-    totals = parts.groupBy("src", "src_label", "dst_label").agg(
-        F.sum("edge_count").alias("edge_count"),
-        zero_if_null(F.sum("edge_weight")).alias("total_weight"),
-    )
-    totals = totals.where(F.col("edge_count") > 0)
-    return totals.drop("src_label", "dst_label") if labels is None else totals
-
-
-def _labelled_edges(left: DataFrame, right: DataFrame, baskets: Baskets, *kept: str) -> DataFrame:
-    labels = [F.col("left.label").alias("src_label"), F.col("right.label").alias("dst_label")]
-    return (
-        basket_pairs(left, right, baskets.largest, baskets.light_pair_count)
-        .groupBy("src", "dst", *labels, *kept)
-        .agg(F.sum(pair_weight()).alias("edge_weight"))
-    )
-
-
-def _anchored_neighbours(baskets: Baskets, cells: DataFrame) -> DataFrame:
-    busy = materialize(cells.where(baskets.is_busy))
-    anchor_cells = materialize(
-        top_per_group(busy.frame, ["product_id"], [F.desc("basket_size"), "user_id"], 1)
-    )
-    anchors = anchor_cells.select("product_id", F.col("user_id").alias("anchor"))
-
-    contents = busy.frame.groupBy("user_id", F.col("label").alias("dst_label")).agg(
-        F.count("*").alias("held"), F.sum("weight").alias("held_weight")
-    )
-    itself = F.col("label").eqNullSafe(F.col("dst_label")).cast("int")
-    wholesale = lookup(anchor_cells, materialize(contents), "user_id").select(
-        F.col("product_id").alias("src"),
-        F.col("label").alias("src_label"),
-        "dst_label",
-        (F.col("held") - itself).alias("edge_count"),
-        (F.col("weight") * (F.col("held_weight") - itself * F.col("weight"))).alias("edge_weight"),
-    )
-
-    elsewhere = lookup(cells, anchors, "product_id", "left").where(
-        ~F.col("user_id").eqNullSafe(F.col("anchor"))
-    )
-    in_anchor = busy.select(
-        F.col("user_id").alias("anchor"),
-        F.col("product_id").alias("dst"),
-        F.lit(0).alias("edge_count"),
-    )
-    edges = _labelled_edges(elsewhere, cells, baskets, "anchor")
-    paired = lookup(edges, in_anchor, ["anchor", "dst"], "left").fillna(1, "edge_count")
-    return union_all([wholesale, paired])
-
-
-def category_graph(baskets: Baskets, products: DataFrame) -> DataFrame:
-    """The edges between catalogued products, rolled up to pairs of categories."""
-    labels = products.select("product_id", F.col("category").alias("label"))
-    flows = materialize(
-        neighbour_totals(baskets, labels)
-        .groupBy(F.col("src_label").alias("src_category"), F.col("dst_label").alias("dst_category"))
-        .agg(*[F.sum(c).alias(c) for c in ("edge_count", "total_weight")])
-    )
-    return (
-        Groups.of(flows, "src_category")
-        .with_totals(flows.frame, leaving=F.sum("total_weight"))
-        .withColumn("share", F.try_divide("total_weight", zero_if_cancelled(F.col("leaving"))))
-        .drop("leaving")
-    )

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.graph import edges_from
+from shelfrank.operators.graph import edges_from, strongest_edges
 from shelfrank.operators.interactions import Baskets
 from shelfrank.plans.lineage import Measured, materialize
 from shelfrank.plans.parallel import union_all
@@ -33,25 +33,30 @@ class Neighbourhood:
     @classmethod
     def of(cls, baskets: Baskets, seen: Measured) -> Neighbourhood:
         demand = materialize(seen.frame.groupBy("product_id").agg(F.count("*").alias("demand")))
-        sources = lookup(baskets.linked, demand, "product_id")
-        hubs = None
+        paired, hubs = baskets.linked, None
         if baskets.any_busy:
             saving = F.sum(F.col("basket_size") - _READS_PER_LIST * F.col("demand"))
             owners = materialize(
-                sources.where(baskets.is_busy)
+                lookup(baskets.linked.where(baskets.is_busy), demand, "product_id")
                 .groupBy("user_id")
                 .agg(saving.alias("saving"))
                 .where(F.col("saving") > 0)
                 .select("user_id")
             )
             if owners.rows:
-                sources = lookup(sources, owners, "user_id", "left_anti")
+                paired = replace(paired, frame=lookup(paired, owners, "user_id", "left_anti"))
                 hubs = materialize(
                     lookup(baskets.linked, owners, "user_id").select(
                         F.col("user_id").alias("hub"), "product_id", "weight"
                     )
                 )
-        return cls(seen, materialize(edges_from(baskets, sources)), hubs)
+        return cls(seen, materialize(edges_from(paired, demand)), hubs)
+
+    @classmethod
+    def strongest(cls, baskets: Baskets, seen: Measured, ranks: Measured, count: int) -> Neighbourhood:
+        """Only about the ``count`` edges of each seen product that add most to a score."""
+        sources = materialize(seen.frame.select("product_id").distinct())
+        return cls(seen, materialize(strongest_edges(baskets, sources, ranks, count)), None)
 
     @property
     def list_key(self) -> list[str]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import best_first, never_rising, zero_if_null
@@ -22,7 +22,7 @@ from shelfrank.plans.dot_search import DotSearch
 from shelfrank.plans.lineage import Measured, materialize
 from shelfrank.plans.ordering import repeat_rows, top_per_group
 from shelfrank.plans.parallel import concurrently, union_all
-from shelfrank.plans.skew import lookup
+from shelfrank.plans.skew import lookup, point_lookup
 
 LIST_LENGTH = 10
 # Decimals with which scores and ranks are shown.
@@ -30,8 +30,6 @@ SCORE_DECIMALS, RANK_DECIMALS = 4, 6
 SCORES = ["co_score", "pagerank", "final_score"]
 DETAILS = ["product_id", "product_name", "category", "price"]
 
-# An estimated list is kept unless unread edges could add over twice its last score to a product.
-_ESTIMATE_DOUBT = 0.5
 # Longer lists than this are rare; they wait for a later pass instead of slowing the first.
 _LONGEST_FIRST_LIST = 60
 
@@ -116,29 +114,36 @@ class Recommender:
         users: DataFrame,
         length: int = LIST_LENGTH,
         reviews: DataFrame | None = None,
+        edges_per_product: int | None = None,
     ) -> Recommender:
-        """Serve each user named in ``users``. Newer ``reviews`` may replace the model's histories."""
+        """Serve each user named in ``users``. Newer ``reviews`` may replace the model's histories.
+
+        With ``edges_per_product``, scores are estimates from so many of each product's strongest edges.
+        """
         if length < 0:
             raise ValueError(f"A list cannot have a negative length: {length}")
         targets = distinct_users(users).withColumn("length", F.lit(length))
-        return cls.for_targets(model, targets, reviews)
+        return cls.for_targets(model, targets, reviews, edges_per_product)
 
     @classmethod
     def for_targets(
-        cls, model: Model, targets: DataFrame, reviews: DataFrame | None = None
+        cls, model: Model, targets: DataFrame, reviews: DataFrame | None = None, edges_per_product: int | None = None
     ) -> Recommender:
         """Serve one row per user, each with a list ``length`` of its own."""
         reviewed = (model.edges if reviews is None else reviews).select(*PAIR)
 
-        def gather() -> Recommender:
+        def gather() -> tuple[Measured, Measured, Measured, Neighbourhood | None]:
             stored = materialize(targets, longest=zero_if_null(F.max("length")))
             own = lookup(reviewed, stored.select("user_id"), "user_id", "left_semi")
             histories = materialize(own.distinct())
             seen = histories.where(F.col("product_id").isNotNull())
-            return cls(model, stored, histories, Neighbourhood.of(model.baskets, seen))
+            return stored, histories, seen, None if edges_per_product else Neighbourhood.of(model.baskets, seen)
 
         # The products are ranked meanwhile; neither step needs the other.
-        return concurrently(model.spark, gather, lambda: model.recommendable)[0]
+        (stored, histories, seen, whole), ranks = concurrently(model.spark, gather, lambda: model.recommendable)
+        return cls(
+            model, stored, histories, whole or Neighbourhood.strongest(model.baskets, seen, ranks, edges_per_product)
+        )
 
     @property
     def longest(self) -> int:
@@ -157,31 +162,35 @@ class Recommender:
         """Each target's warm or cold list: user_id, position, product_id and rounded scores."""
         return union_all([shown_warm(self.warm()), self.cold()])
 
-    def warm(self, use_rank: bool = True) -> DataFrame:
-        """The exact warm lists, unrounded. Without ``use_rank``, co_score alone decides."""
-        search = self._search(F.col("rank") if use_rank else F.lit(1.0), self.seen)
-        # Edge weights alone fall off more slowly than weights times ranks.
-        return self._as_lists(search.top(self._probes(), self._depth(4 if use_rank else 16)))
+    def warm(self, boosts: Measured | None = None) -> DataFrame:
+        """The warm lists, unrounded. Positive ``boosts`` (product_id, category, boost) may replace the ranks."""
+        # Other boosts may fall off more slowly than ranks do.
+        return self._as_lists(self._search(boosts, self.seen).top(self._probes(), self._depth(16 if boosts else 4)))
 
-    def estimated_warm(self) -> DataFrame:
-        """Warm lists scored from the strongest edges only, where the rest can matter little."""
-        search = self._search(F.col("rank"), self.seen)
-        found = search.estimate(self._probes(), self._depth(2), _ESTIMATE_DOUBT)
-        return self._as_lists(found.withColumn("score", never_rising("score", "user_id")))
+    def co_scores(self, pairs: DataFrame) -> DataFrame:
+        """Add ``co_score`` to those distinct pairs of target and product in which the product is a candidate."""
+        unseen = pairs.join(self.seen.for_join(), PAIR, "left_anti")
+        asked = materialize(lookup(self.neighbourhood.probes(), materialize(unseen), "user_id"))
+        postings = self.neighbourhood.postings().withColumnRenamed("item", "product_id")
+        return (
+            point_lookup(asked, postings, [*self.neighbourhood.list_key, "product_id"])
+            .groupBy(*pairs.columns)
+            .agg(F.sum(F.col("coefficient") * F.col("value")).alias("co_score"))
+        )
 
     def cold(self) -> DataFrame:
         """The global ranking for each target without reviews, with rounded scores."""
         newcomers = self.targets.frame.join(self.warm_users.for_join(), "user_id", "left_anti")
         return _cold_lists(self.model, newcomers, self.longest)
 
-    def shelves(self) -> DataFrame:
+    def shelves(self, boosts: Measured | None = None) -> DataFrame:
         """One warm list per category that the user has reviewed in, with a ``category`` column."""
         categories = self.model.catalogue.where(F.col("category").isNotNull())
         owned = materialize(
             lookup(self.seen, categories.select("product_id", "category"), "product_id")
         )
         shelves = materialize(owned.frame.select("user_id", "category").distinct())
-        search = self._search(F.col("rank"), owned, "category")
+        search = self._search(boosts, owned, "category")
         probes = lookup(self._probes(), shelves, "user_id")
         return self._as_lists(search.top(probes, self._depth(6)))
 
@@ -217,17 +226,17 @@ class Recommender:
 
     def backfilled(self) -> DataFrame:
         """Warm lists filled up from the global ranking; ``source`` tells the two apart."""
-        warm = self.warm().select("user_id", "position", "product_id")
+        return self.filled(self.warm().select("user_id", "position", "product_id"))
+
+    def filled(self, lists: DataFrame) -> DataFrame:
+        """Personal ``lists`` filled up from the global ranking, with a ``source`` of warm or global."""
         both = union_all(
             part.withColumn("source", F.lit(source)).withColumnRenamed("position", "place")
-            for source, part in (("warm", warm), ("global", self.best_unseen(warm)))
+            for source, part in (("warm", lists), ("global", self.best_unseen(lists)))
         )
         filled = top_per_group(both, ["user_id"], [F.col("source") != "warm", "place"], self.longest)
-        return (
-            filled.join(self.targets.for_join(), "user_id")
-            .where("position <= length")
-            .select("user_id", "position", "product_id", "source")
-        )
+        wanted = filled.join(self.targets.for_join(), "user_id").where("position <= length")
+        return wanted.select(*lists.columns, "source")
 
     def explained(self) -> DataFrame:
         """Each warm recommendation with the seen product that pulls it most, and that one's share."""
@@ -256,11 +265,10 @@ class Recommender:
     def _probes(self) -> DataFrame:
         return lookup(self.neighbourhood.probes(), self.targets, "user_id")
 
-    def _search(self, boost: Column, seen: Measured, *split_by: str) -> DotSearch:
+    def _search(self, boosts: Measured | None, seen: Measured, *split_by: str) -> DotSearch:
         postings = self.neighbourhood.postings()
-        items = self.model.recommendable.select(
-            F.col("product_id").alias("item"), boost.alias("boost"), *split_by
-        )
+        boosts = boosts or self.model.recommendable.select("product_id", "category", F.col("rank").alias("boost"))
+        items = boosts.select(F.col("product_id").alias("item"), "boost", *split_by)
         return DotSearch(
             lookup(postings, items, "item"),
             query=["user_id", *split_by],
@@ -272,3 +280,18 @@ class Recommender:
     def _as_lists(found: DataFrame) -> DataFrame:
         names = zip(("item", "dot", "boost", "score"), ("product_id", *SCORES))
         return found.withColumnsRenamed(dict(names))
+
+
+def estimated_lists(model: Model, users: DataFrame, length: int = LIST_LENGTH, edges_per_place: int = 3) -> DataFrame:
+    """Warm lists from each product's ``edges_per_place * length`` strongest edges, at any size of input.
+
+    A user whose list comes out short that way gets the exact one.
+    """
+    recommender = Recommender.for_users(model, users, length, edges_per_product=max(edges_per_place * length, 1))
+    estimated = recommender.warm()
+    complete = estimated.where(F.col("position") == length)
+    short = materialize(recommender.warm_users.frame.join(complete, "user_id", "left_anti"))
+    lists = [lookup(estimated, short, "user_id", "left_anti")]
+    if short.rows:
+        lists.append(Recommender.for_users(model, short.frame, length).warm())
+    return union_all(lists).withColumn("final_score", never_rising("final_score", "user_id"))

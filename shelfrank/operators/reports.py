@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import best_first, significant, zero_if_null
 from shelfrank.model import Model
-from shelfrank.operators.graph import neighbour_totals
+from shelfrank.operators.degrees import neighbour_counts
 from shelfrank.operators.interactions import PAIR, Baskets, identified
 from shelfrank.operators.recommend import DETAILS, RANK_DECIMALS, ranking
 from shelfrank.plans.lineage import materialize, measure
@@ -68,7 +68,7 @@ def graph_totals(edges: DataFrame, baskets: Baskets) -> DataFrame:
         F.lit(1).alias("total_users"), F.count("*").alias("total_reviews")
     )
     products = edges.select("product_id").distinct().withColumn("total_products", F.lit(1))
-    graph = neighbour_totals(baskets).select(
+    graph = neighbour_counts(baskets).select(
         F.col("edge_count").alias("graph_edges"), F.lit(1).alias("pagerank_nodes")
     )
     return union_all([users, products, graph]).agg(
@@ -82,7 +82,7 @@ def degree_distribution(baskets: Baskets) -> DataFrame:
     degrees = {
         "products_per_user": cells.groupBy("user_id").count(),
         "users_per_product": cells.groupBy("product_id").count(),
-        "neighbours_per_product": neighbour_totals(baskets).withColumnRenamed("edge_count", "count"),
+        "neighbours_per_product": neighbour_counts(baskets).withColumnRenamed("edge_count", "count"),
     }
     stacked = union_all(
         counted.select(F.lit(kind).alias("kind"), F.col("count").alias("degree"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import zero_if_null
-from shelfrank.operators.graph import undirected_links
+from shelfrank.operators.graph import sampled_links
 from shelfrank.operators.interactions import PAIR, Baskets, identified
 from shelfrank.operators.reports import TOTALS
 from shelfrank.plans.lineage import materialize
@@ -18,7 +19,8 @@ from shelfrank.plans.skew import lookup
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 # HyperLogLog sketches of 2**13 registers err by about 1%.
 _REGISTER_BITS = 13
-_QUANTILE_ACCURACY = 2000
+# The share of a quantile's error that is left to the summary, and the chance of exceeding the rest.
+_SUMMARY_SHARE, _RISK = 0.1, 0.01
 
 
 def _sketch(column: str) -> Column:
@@ -71,13 +73,24 @@ def estimated_graph_totals(reviews: DataFrame) -> DataFrame:
 
 
 def estimated_weight_quantiles(
-    baskets: Baskets, quantiles: Sequence[float] = QUANTILES
+    baskets: Baskets, quantiles: Sequence[float] = QUANTILES, error: float = 0.005
 ) -> DataFrame:
-    """(quantile, edge_weight), from a mergeable summary of one direction of every link."""
-    summary = undirected_links(baskets).agg(
-        F.percentile_approx("edge_weight", list(quantiles), _QUANTILE_ACCURACY).alias("weights")
-    )
-    return summary.select(F.posexplode("weights").alias("index", "weight")).select(
+    """(quantile, edge_weight), off by at most the share ``error`` of all links, from a sample of them.
+
+    Among n pairwise independent draws, a share has a variance of at most 1 / 4n, so Chebyshev's
+    inequality gives the n that is needed: 1.2 million by default, however large the graph is.
+    The number of links is not known beforehand, so a sample that proves too small is drawn again.
+    """
+    needed = 1 / (4 * _RISK * (error * (1 - _SUMMARY_SHARE)) ** 2)
+    weights = F.percentile_approx("edge_weight", list(quantiles), math.ceil(1 / (error * _SUMMARY_SHARE)))
+    colours = max(1, int(baskets.pair_count / (4 * needed)))
+    while True:
+        drawn = sampled_links(baskets, colours).agg(weights.alias("weights"), F.count("edge_weight").alias("links"))
+        summary = materialize(drawn, links=F.max("links"))
+        if colours == 1 or summary.metrics["links"] >= needed:
+            break
+        colours = max(1, int(colours * (summary.metrics["links"] + 1) / (2 * needed)))
+    return summary.frame.select(F.posexplode("weights").alias("index", "weight")).select(
         F.lit(list(quantiles))[F.col("index")].alias("quantile"),
         F.round("weight", 4).alias("edge_weight"),
     )

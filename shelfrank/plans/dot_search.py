@@ -67,14 +67,6 @@ class DotSearch:
         """
         return _Pass(self, probes, depth, slack).exact()
 
-    def estimate(self, probes: DataFrame, depth: int, doubt: float) -> DataFrame:
-        """Like ``top``, but score items from the heads alone.
-
-        An estimated list stands if its last score beats ``doubt`` times its tail. Every other
-        query is answered exactly.
-        """
-        return _Pass(self, probes, depth, slack=1).estimated(doubt)
-
 
 class _Pass:
     """One attempt at the open queries, at one depth."""
@@ -119,17 +111,9 @@ class _Pass:
             )
             found = self._ranked(_scored(permitted))
         else:
-            found = self._from_heads()
+            found = self._summed(lambda summed: self._ranked(_scored(summed)), dot=_term())
         return checkpointed(found.select(*self.result))
 
-    def estimated(self, doubt: float) -> DataFrame:
-        if not self.prunes:
-            return self.exact()
-        rivals = self._tails().select(
-            *self.query, "length", (F.col("tail") * doubt).alias("score"), F.lit(True).alias("rival")
-        )
-        return self._completed(self._ranked(union_all([self._from_heads(), rivals])))
-
     def _wanted_lists(self, sizes: DataFrame | None) -> Measured:
         """The lists that the probes read, with the work of reading them in full and in part."""
         if sizes is None:
@@ -236,10 +220,6 @@ class _Pass:
         )
         return summed.where(F.col("length") > 0)
 
-    def _from_heads(self) -> DataFrame:
-        """The best items by what is read of the lists; exact if that is everything."""
-        return self._summed(lambda summed: self._ranked(_scored(summed)), dot=_term())
-
     def _verified(self) -> DataFrame:
         """The best of the shortlisted items, scored exactly, and of the rivals."""
         places = F.least(F.lit(self.shortlist), F.col("length").cast("long") * self.slack)

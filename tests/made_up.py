@@ -37,6 +37,7 @@ _ARROW_TYPES = {
     "double": pa.float64(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<string>": pa.list_(pa.string()),
+    "array<double>": pa.list_(pa.float64()),
 }
 _ODD_TEXTS = [
     None,

@@ -10,15 +10,23 @@ import pytest
 
 from shelfrank.jobs import learning
 from shelfrank.jobs.common import fitted_model
-from shelfrank.jobs.common_sql import ADDED_REVIEWS, REQUESTERS, warm_lists
+from shelfrank.jobs.common_sql import ADDED_REVIEWS, REQUESTERS, candidates, graph, ordered, warm_lists
 from shelfrank.jobs.evaluation_sql import HIDDEN_PRODUCTS
 from shelfrank.jobs.similarity_sql import SHARED_USERS
+from shelfrank.learning import reranker
 from shelfrank.learning.factors import FactorModel
-from shelfrank.learning.reranker import Blend, candidate_features
+from shelfrank.learning.least_squares import LeastSquares
+from shelfrank.learning.reranker import Blend
+from shelfrank.learning.segments import category_profiles, segment_users
 from shelfrank.operators.interactions import Baskets
+from shelfrank.operators.recommend import Recommender
+from shelfrank.plans.lineage import materialize
+from shelfrank.sources import schemas
 from shelfrank.sources.shop import Shop
+from shelfrank.sources.stored_table import StoredTable
 from tests.brute_force import PlainShop
 from tests.compare import assert_same_rows, ordered_lists
+from tests.made_up import frame, plain_reviews
 
 
 @pytest.fixture(scope="module")
@@ -105,9 +113,10 @@ def test_categories_beat_the_commonest(spark, medium_shop, plain):
 def test_learned_blend_beats_the_fixed_one_on_other_users(spark, medium_shop, plain):
     later = Shop(spark, medium_shop).review_feed.where("op = 'add'")
     is_tested = "right(user_id, 1) < '5'"
-    candidates = candidate_features(fitted_model(spark, medium_shop), later)
-    blend = Blend.fit(candidates, later.where(f"NOT {is_tested}"))
-    lists = ordered_lists(blend.rerank(candidates.where(is_tested)).collect())
+    model = fitted_model(spark, medium_shop)
+    blend = Blend.fit(model, later.where(f"NOT {is_tested}"))
+    personal = blend.lists(Recommender.for_users(model, later.where(is_tested))).where("score > 0")
+    lists = ordered_lists(personal.collect())
     reviewed = set(plain.rows(f"SELECT user_id, product_id FROM ({ADDED_REVIEWS}) WHERE {is_tested}"))
     fixed_hits = sum((row[0], row[2]) in reviewed for row in plain.rows(warm_lists(ADDED_REVIEWS)))
     hits = sum(product in lists.get(user, ()) for user, product in reviewed)
@@ -115,6 +124,73 @@ def test_learned_blend_beats_the_fixed_one_on_other_users(spark, medium_shop, pl
     assert hits > fixed_hits > 0
 
 
+def test_a_blend_lists_the_best_of_all_candidates(spark, medium_shop, plain):
+    blend = Blend(dict(zip(reranker.FEATURES, (0.3, 0.1, 1.0, 2.0, 0.5))), intercept=-9.0)
+    recommender = Recommender.for_users(fitted_model(spark, medium_shop), Shop(spark, medium_shop).requests)
+    rows = plain.rows(f"SELECT user_id, product_id, co_score, position FROM ({ordered(candidates(REQUESTERS))})")
+    everything = frame(spark, rows, "user_id string, product_id string, co_score double, fixed_place int")
+    scored = reranker._with_features(recommender, everything).toPandas()
+    scored["logit"] = (scored[reranker.FEATURES] @ list(blend.weights.values())).round(9)
+    best = scored.sort_values(["logit", "product_id"], ascending=[False, True]).groupby("user_id").head(10)
+    listed = blend.lists(recommender).where("score > 0").select("user_id", "product_id").collect()
+    assert set(listed) == set(zip(best.user_id, best.product_id))
+    assert best.fixed_place.max() > 100
+
+
+def test_methods_are_compared_on_users_outside_all_training(spark, medium_shop, plain, tmp_path):
+    rows = learning.evaluate_learned_models(spark, medium_shop, str(tmp_path)).collect()
+    hidden = dict(plain.rows(HIDDEN_PRODUCTS))
+    assert {row.user_id: row.hidden_product for row in rows} == hidden
+    training = f"FROM reviews ANTI JOIN ({HIDDEN_PRODUCTS}) USING (user_id)"
+    histories = f"FROM reviews ANTI JOIN ({HIDDEN_PRODUCTS}) USING (user_id, product_id)"
+    ranked = ordered(candidates(HIDDEN_PRODUCTS, histories, graph(training)))
+    exact = plain.rows(f"SELECT user_id, list(product_id ORDER BY position)[:10] FROM ({ranked}) GROUP BY user_id")
+    assert {row.user_id: row.graph_list for row in rows if row.graph_list} == dict(exact)
+
+    eligible = {user: plain.catalogue - (plain.baskets[user] - {hidden[user]}) for user in hidden}
+    popular = [p for p, _ in Counter(p for u, p in plain.pairs if u not in hidden).most_common()]
+    popular_hits = sum(hidden[user] in [p for p in popular if p in eligible[user]][:10] for user in hidden)
+    summary = StoredTable(spark, str(tmp_path / "model_comparison"), "method string, hits bigint").read()
+    for method, hits in summary.collect():
+        lists = {row.user_id: row[f"{method}_list"] for row in rows}
+        assert all(len(set(lists[row.user_id]) & eligible[row.user_id]) >= len(row.graph_list) for row in rows)
+        assert hits == sum(hidden[user] in lists[user] for user in hidden) >= popular_hits / 3
+        assert rows[0][f"{method}_hit_rate"] == pytest.approx(hits / len(hidden))
+
+
+def test_a_half_step_solves_the_dense_least_squares_problem(cluster):
+    generator = np.random.default_rng(1)
+    tastes, confidence = generator.normal(size=(80, 3)), generator.integers(0, 4, 80).astype(float)
+    cells = [(f"U{n}", "best seller", value) for n, value in enumerate(confidence) if value]
+    vectors = [(f"U{n}", taste.tolist()) for n, taste in enumerate(tastes)]
+    found = LeastSquares(size=3, alpha=2.0, ridge=0.1).best_fit(
+        materialize(frame(cluster, cells, "user_id string, product_id string, confidence double")),
+        "product_id",
+        materialize(frame(cluster, vectors, "user_id string, vector array<double>")),
+    )
+    trusted = tastes.T * (1 + 2.0 * confidence)
+    expected = np.linalg.solve(trusted @ tastes + 0.1 * len(cells) * np.eye(3), trusted @ (confidence > 0))
+    assert found.frame.first().vector == pytest.approx(expected)
+
+
+def shop_of_specialists(spark, categories):
+    """Two made-up users for each category, who have reviewed nothing else."""
+    ratings = [(f"U{n}-{twin}", f"P{n}", 3) for n in range(categories) for twin in range(2)]
+    products = [(f"P{n}", None, f"C{n}", None) for n in range(categories)]
+    return frame(spark, plain_reviews(*ratings), schemas.REVIEWS), frame(spark, products, schemas.PRODUCTS)
+
+
+def test_every_category_has_an_axis_of_its_own(spark):
+    assert category_profiles(*shop_of_specialists(spark, 5000)).select("profile").distinct().count() == 5000
+
+
+@pytest.mark.parametrize("profiles", [1, 3, 7, 9])
+def test_few_profiles_get_segments_of_their_own(spark, profiles):
+    rows = segment_users(*shop_of_specialists(spark, profiles)).collect()
+    assert len({(row.user_id[:-2], row.segment) for row in rows}) == profiles == len(rows) / 2
+    assert {row.segment for row in rows} == set(range(min(profiles, 8)))
+
+
 def test_ratings_of_odd_rows_stay_in_range(cluster, awkward_shop):
     predictions = [row.prediction for row in learning.predict_ratings(cluster, awkward_shop).collect()]
     assert 1 <= min(predictions) < max(predictions) <= 5
@@ -146,9 +222,11 @@ def test_every_odd_target_gets_a_training_category(cluster, awkward_shop, awkwar
     assert {row.predicted_category for row in rows} <= {c for _, c in set(products) - set(targets)}
 
 
-def test_reranked_odd_lists_hold_only_candidates(cluster, awkward_shop, awkward):
+def test_every_requester_gets_a_full_list_of_unreviewed_products(cluster, awkward_shop, awkward):
     lists = ordered_lists(learning.learned_reranker(cluster, awkward_shop).collect())
-    assert lists.keys() == {row[0] for row in awkward.rows(warm_lists(REQUESTERS))}
+    assert lists.keys() == {user for (user,) in awkward.rows(REQUESTERS)}
+    in_feed = awkward.rows("SELECT user_id, product_id FROM review_feed")
+    assert not any(product in lists.get(user, ()) for user, product in in_feed)
     for user, listed in lists.items():
-        assert listed.keys() <= awkward.catalogue - awkward.baskets[user]
+        assert len(listed) == 10 and listed.keys() <= awkward.catalogue - awkward.baskets[user]
         assert all(0 <= score <= 1 for score in listed.values())
