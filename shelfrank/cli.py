@@ -1,4 +1,4 @@
-"""Run any job from the command line: ``python -m shelfrank JOB DATA_DIR [options]``."""
+"""Run any job from the command line: ``python -m shelfrank JOB FOLDER [options]``."""
 
 from __future__ import annotations
 
@@ -6,19 +6,22 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from shelfrank.jobs.registry import all_jobs
+from shelfrank.jobs.registry import all_commands
 from shelfrank.session import create_session
 
+_FOLDERS = {"data_dir": "folder of the input tables", "model_dir": "folder of a saved model"}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's keyword parameters."""
     parser = argparse.ArgumentParser(prog="shelfrank", description="Product recommendations from reviews.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_commands().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("data_dir", help="folder of the input tables")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        _, folder, *parameters = inspect.signature(job).parameters.values()
+        command.add_argument(folder.name, help=_FOLDERS[folder.name])
+        for parameter in parameters:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter.default))
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder")
         command.add_argument("--format", choices=("parquet", "json"), default="parquet", help="of --save")
@@ -40,7 +43,7 @@ def _option(default: object) -> dict[str, object]:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, path, file_format, rows = (options.pop(name) for name in ("job", "save", "format", "show"))
-    result = all_jobs()[job](create_session(), **options)
+    result = all_commands()[job](create_session(), **options)
     if path is None:
         result.show(rows, truncate=40)
     else:

@@ -27,7 +27,12 @@ def fitted_model(spark: SparkSession, data_dir: str) -> Model:
     return Model.fit(shop.reviews, shop.products)
 
 
+def ready_model_folder(spark: SparkSession, data_dir: str, folder: str) -> str:
+    """The path of the model under ``folder``, which is built first if it is not ready."""
+    path = f"{folder}/model"
+    ModelStore(spark, path).build(Shop(spark, data_dir).dataset)
+    return path
+
+
 def saved_model(spark: SparkSession, data_dir: str, folder: str) -> Model:
-    """The model under ``folder``, built first if it is not ready."""
-    shop = Shop(spark, data_dir)
-    return ModelStore(spark, f"{folder}/model").build(shop.reviews, shop.products).load()
+    return ModelStore(spark, ready_model_folder(spark, data_dir, folder)).load()

@@ -30,11 +30,13 @@ SELECT line_id, fields[1] AS product_id, fields[2] AS product_name, fields[3] AS
     {_number(4, _DECIMAL, "FLOAT")} AS price
 FROM ({_records("product_lines")})"""
 
+USER_RECORDS = f"SELECT line_id, fields[1] AS user_id, fields[2] AS username FROM ({_records('user_lines')})"
+
 SCAN_REVIEWS = f"SELECT * EXCLUDE (line_id) FROM ({REVIEW_RECORDS})"
 
 SCAN_PRODUCTS = f"SELECT * EXCLUDE (line_id) FROM ({PRODUCT_RECORDS})"
 
-SCAN_USERS = f"SELECT fields[1] AS user_id, fields[2] AS username FROM ({_records('user_lines')})"
+SCAN_USERS = f"SELECT * EXCLUDE (line_id) FROM ({USER_RECORDS})"
 
 LEADERBOARD_FROM_RAW_FILES = f"""
 SELECT {position(significant("rank") + " DESC, product_id, product_name, category, price")},

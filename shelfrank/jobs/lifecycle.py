@@ -1,4 +1,4 @@
-"""Jobs that take a model from input files to a saved, ready state."""
+"""Jobs that take a model from input files to a saved, ready state, and put it to use."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.jobs.common import DEFAULT_USER, output_folder
+from shelfrank.jobs import served
+from shelfrank.jobs.common import DEFAULT_USER, output_folder, ready_model_folder
 from shelfrank.model import Model
 from shelfrank.operators.recommend import LIST_LENGTH, recommend_one
-from shelfrank.sources.dataset import Dataset, current_folder, read_dataset, write_dataset
-from shelfrank.sources.model_store import RANKING, ModelStore, Status
+from shelfrank.plans.parallel import union_all
+from shelfrank.sources.dataset import Dataset, holds_dataset, read_dataset, write_dataset
+from shelfrank.sources.model_store import ModelStore, Status, Step
 from shelfrank.sources.shop import Shop
 
 
@@ -22,7 +24,7 @@ class DrillStop(RuntimeError):
 def build_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and save the model from CSV input, or reuse it if it is ready; returns its ranks."""
     folder = output_folder(spark, output)
-    model = ModelStore(spark, f"{folder}/model").build(*_csv_input(spark, data_dir, folder)).load()
+    model = ModelStore(spark, f"{folder}/model").build(_csv_input(spark, data_dir, folder)).model()
     return model.ranks.join(model.products, F.col("node") == F.col("product_id"), "left").select(
         "node", "rank", F.col("product_id").isNotNull().alias("catalogued")
     )
@@ -32,14 +34,19 @@ def resume_model_build(spark: SparkSession, data_dir: str, output: str | None =
     """A recovery drill: stop a build once its edges are saved, then let a fresh start finish it."""
     path = f"{output_folder(spark, output)}/model"
     dataset = Shop(spark, data_dir).dataset
+    _build_until_ranking(ModelStore(spark, path), dataset)
+    return ModelStore(spark, path).build(dataset).model().ranks
 
-    def stop_before_ranking(status: Status) -> None:
-        if status.message == RANKING:
-            raise DrillStop("Stopped by the recovery drill")
 
-    with suppress(DrillStop):
-        ModelStore(spark, path).build(*dataset, listener=stop_before_ranking)
-    return ModelStore(spark, path).build(*dataset).load().ranks
+def model_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A monitoring drill: what a reader of the folder sees during a new build, and after a failed one."""
+    dataset = Shop(spark, data_dir).dataset
+    finished, failed = output_folder(spark, None), output_folder(spark, None)
+    seen = [served.show_status(spark, finished)]
+    ModelStore(spark, finished).build(dataset, lambda _: seen.append(served.show_status(spark, finished)))
+    _build_until_ranking(ModelStore(spark, failed), dataset)
+    seen += [served.show_status(spark, folder) for folder in (finished, failed)]
+    return union_all(status.select(F.lit(place).alias("position"), "*") for place, status in enumerate(seen, 1))
 
 
 def recommend_from_files(
@@ -50,9 +57,45 @@ def recommend_from_files(
     return recommend_one(Model.fit(reviews, products), user_id, length)
 
 
+def recommend_from_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    user_id: str = DEFAULT_USER,
+    top_n: int = 25,
+    visitor_id: str = "guest",
+) -> DataFrame:
+    """Save the model once, then ask it for a user's long list and for a visitor's ordinary one."""
+    model_dir = ready_model_folder(spark, data_dir, output_folder(spark, output))
+    answers = {
+        visitor_id: served.show_recommendations(spark, model_dir, visitor_id),
+        user_id: served.show_recommendations(spark, model_dir, user_id, top_n),
+    }
+    return union_all(listed.select(F.lit(asker).alias("user_id"), "*") for asker, listed in answers.items())
+
+
+def reports_from_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the model once, then draw the leaderboard, the category ranks and the totals from it."""
+    model_dir = ready_model_folder(spark, data_dir, output_folder(spark, output))
+    stacked = union_all(
+        served.show_report(spark, model_dir, report).select(F.lit(report).alias("report"), "*")
+        for report in served.REPORTS
+    )
+    return stacked.fillna(1, "position")
+
+
+def _build_until_ranking(store: ModelStore, dataset: Dataset) -> None:
+    def stop(status: Status) -> None:
+        if status.progress == Step.RANKING:
+            raise DrillStop("stopped")
+
+    with suppress(DrillStop):
+        store.build(dataset, stop)
+
+
 def _csv_input(spark: SparkSession, data_dir: str, folder: str) -> Dataset:
     """Read ``data_dir`` if it is a CSV input folder; otherwise export one from its tables first."""
-    if current_folder(spark, data_dir) is not None:
+    if holds_dataset(spark, data_dir):
         return read_dataset(spark, data_dir)
     write_dataset(Shop(spark, data_dir).dataset, f"{folder}/input")
     return read_dataset(spark, f"{folder}/input")

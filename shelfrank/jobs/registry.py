@@ -27,8 +27,17 @@ GROUPS = (
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function that a job module defines, in the order of ``GROUPS``."""
-    modules = [import_module(f"{__package__}.{group}") for group in GROUPS]
+    """The jobs that read a data folder, in the order of ``GROUPS``."""
+    return _public_functions(*GROUPS)
+
+
+def all_commands() -> dict[str, Callable[..., DataFrame]]:
+    """The commands that read a model folder, and then the jobs."""
+    return _public_functions("served", *GROUPS)
+
+
+def _public_functions(*groups: str) -> dict[str, Callable[..., DataFrame]]:
+    modules = [import_module(f"{__package__}.{group}") for group in groups]
     return {
         name: job
         for module in modules

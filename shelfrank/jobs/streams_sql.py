@@ -36,6 +36,13 @@ SELECT {_UTC_DAY} AS review_day, category, count(*) AS review_count,
     count(DISTINCT user_id) AS reviewer_count, avg({WEIGHT}) AS mean_weight
 FROM ({ADDED_REVIEWS}) JOIN products USING (product_id) GROUP BY ALL"""
 
+STREAM_WITH_LATENESS_BOUND = f"""
+SELECT {_UTC_DAY} AS review_day, category, count(*) FILTER (NOT late) AS review_count,
+    count(DISTINCT user_id) FILTER (NOT late) AS reviewer_count,
+    avg({WEIGHT}) FILTER (NOT late) AS mean_weight, count(*) FILTER (late) AS late_count
+FROM (SELECT *, epoch_us(arrived_at) - epoch_us(event_time) > 86400000000 AS late FROM ({ADDED_REVIEWS}))
+JOIN products USING (product_id) GROUP BY ALL"""
+
 STREAM_TRENDING_PRODUCTS = f"""
 SELECT window_start, {position("total_weight DESC, product_id", "window_start")},
     * EXCLUDE (window_start)

@@ -1,7 +1,7 @@
 """The update jobs in DuckDB SQL, each as a full recomputation."""
 
 from shelfrank.jobs.common_sql import REQUESTERS, graph, lists, ranks
-from shelfrank.jobs.ingest_sql import PRODUCT_RECORDS
+from shelfrank.jobs.ingest_sql import LOAD_REVIEW_FILES, PRODUCT_RECORDS, REVIEW_RECORDS, USER_RECORDS
 
 MERGE_CATALOG_FILES = f"""
 WITH latest AS (
@@ -40,3 +40,25 @@ FROM ({ranks(_OLD_GRAPH)}) a FULL JOIN ({ranks(_NEW_GRAPH)}) b USING (node)"""
 
 REFRESH_RECOMMENDATIONS = f"""
 SELECT * EXCLUDE (product_name, category, price) FROM ({lists(REQUESTERS, MERGE_REVIEW_FEED)})"""
+
+_MERGED_USERS = f"""
+SELECT user_id, arg_max_null(username, line_id) AS username
+FROM (
+    SELECT -9223372036854775807 AS line_id, * FROM users
+    UNION ALL FROM ({USER_RECORDS}) WHERE username IS NOT NULL AND user_id <> 'user_id')
+GROUP BY user_id"""
+
+_LOADED_REVIEWS = f"""
+FROM reviews UNION ALL
+SELECT * EXCLUDE (line_id) FROM ({REVIEW_RECORDS})
+SEMI JOIN (FROM ({LOAD_REVIEW_FILES}) WHERE verdict = 'accepted') USING (line_id)"""
+
+# Each step takes the place of its table for the steps inside it.
+REBUILD_FROM_DELIVERIES = f"""
+WITH products AS MATERIALIZED (SELECT * EXCLUDE (action) FROM ({MERGE_CATALOG_FILES})),
+    users AS MATERIALIZED ({_MERGED_USERS}),
+    reviews AS MATERIALIZED ({_LOADED_REVIEWS})
+FROM (
+    WITH reviews AS MATERIALIZED ({MERGE_REVIEW_FEED})
+    SELECT user_id, position, username, listed.* EXCLUDE (user_id, position)
+    FROM ({lists("FROM users")}) listed JOIN users USING (user_id))"""

@@ -83,6 +83,13 @@ def measure(frame: DataFrame, **metrics: Column) -> Measured:
     return _measured(frame, frame.agg(*_aggregates(frame, metrics)).first().asDict())
 
 
+def fingerprint(frame: DataFrame) -> str:
+    """A short text that is the same for tables with the same rows, in whatever order."""
+    # A hash skips nulls, so their places are hashed too.
+    row = F.xxhash64(*frame.columns, *map(F.isnull, frame.columns)).cast("decimal(38, 0)")
+    return "{}_{}".format(*frame.agg(F.count("*"), F.sum(row)).first())
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a table once into a reliable checkpoint, which outlives the loss of any executor."""
     shared_folder(frame.sparkSession)
@@ -96,13 +103,23 @@ def materialize(frame: DataFrame, **metrics: Column) -> Measured:
     return _measured(stored, observation.get)
 
 
-def materialize_as_table(frame: DataFrame, spark: SparkSession | None = None) -> Measured:
-    """Like ``materialize``, but through Parquet files that are read back by ``spark``.
+def materialize_for(spark: SparkSession, frame: DataFrame) -> Measured:
+    """Like ``materialize``, for a table of another session that is to be read with the settings of ``spark``."""
+    stored, view = materialize(frame), f"handover_{uuid.uuid4().hex}"
+    stored.frame.createGlobalTempView(view)
+    try:
+        return replace(stored, frame=spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"))
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def materialize_as_table(frame: DataFrame) -> Measured:
+    """Like ``materialize``, but through Parquet files.
 
     A checkpoint inherits the size estimate of its plan, and in a loop that joins a table with
     itself that number grows until planning stalls. A written table starts from its true size.
     """
-    spark = spark or frame.sparkSession
+    spark = frame.sparkSession
     path = scratch_folder(spark, "table")
     observation = Observation()
     frame.observe(observation, *_aggregates(frame, {})).write.parquet(path)

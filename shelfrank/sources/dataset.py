@@ -12,9 +12,9 @@ from shelfrank.plans.parallel import concurrently, union_all
 from shelfrank.sources import schemas
 from shelfrank.sources.csv_files import read_csv, write_csv
 from shelfrank.sources.folders import Location
-from shelfrank.sources.versions import Versions
 
 _SCHEMAS = {"reviews": schemas.REVIEWS, "products": schemas.PRODUCTS, "users": schemas.USERS}
+_EXPORT_MARKER = "_exported"
 
 
 class Dataset(NamedTuple):
@@ -31,12 +31,9 @@ class Dataset(NamedTuple):
         )
 
 
-def current_folder(spark: SparkSession, folder: str) -> str | None:
-    """Where the three CSV outputs are: in the latest export, or delivered straight into ``folder``."""
-    exported = Versions(spark, folder).latest()
-    if exported is not None:
-        return exported.path
-    return folder if (Location(spark, folder) / "reviews.csv").exists() else None
+def holds_dataset(spark: SparkSession, folder: str) -> bool:
+    """Reviews are written last, so a folder that has them is complete."""
+    return (Location(spark, folder) / "reviews.csv").exists()
 
 
 def read_dataset(spark: SparkSession, folder: str, line_breaks: bool | None = None) -> Dataset:
@@ -45,34 +42,36 @@ def read_dataset(spark: SparkSession, folder: str, line_breaks: bool | None = No
     Allowing ``line_breaks`` inside quotes keeps Spark from splitting a file among tasks. By default
     they are allowed in exports, which come in many files, and not in delivered files.
     """
-    current = current_folder(spark, folder)
-    if current is None:
+    if not holds_dataset(spark, folder):
         raise FileNotFoundError(f"No reviews.csv in {folder}")
-    multi_line = current != folder if line_breaks is None else line_breaks
+    if line_breaks is None:
+        line_breaks = _EXPORT_MARKER in (Location(spark, folder) / "reviews.csv").names()
     return Dataset(
-        *(
-            read_csv(spark, f"{current}/{name}.csv", schema, multiLine=multi_line)
-            for name, schema in _SCHEMAS.items()
-        )
+        *(read_csv(spark, f"{folder}/{name}.csv", schema, multiLine=line_breaks) for name, schema in _SCHEMAS.items())
     )
 
 
 def write_dataset(dataset: Dataset, folder: str, overwrite: bool = False) -> bool:
-    """Export the tables, unless the folder holds reviews already. Returns whether it wrote.
+    """Export the tables as plain CSV outputs, unless the folder holds reviews. Returns whether it wrote.
 
-    With ``overwrite`` the new export takes the place of the old data set in one step, once all
-    three tables are complete; no reader of the folder sees an old row after that.
+    All three are written in full before any takes its place, so they may be read from the very
+    folder that they ``overwrite``. The outputs that they replace are kept under ``_replaced``.
     """
     spark = dataset.reviews.sparkSession
-    if not overwrite and current_folder(spark, folder) is not None:
+    if not overwrite and holds_dataset(spark, folder):
         return False
-    with Versions(spark, folder).new() as path:
-        in_schema_order = {
-            name: getattr(dataset, name).select(*schemas.parsed(schema).names)
-            for name, schema in _SCHEMAS.items()
-        }
-        concurrently(
-            spark,
-            *(partial(write_csv, rows, f"{path}/{name}.csv") for name, rows in in_schema_order.items()),
-        )
+    home = Location(spark, folder)
+    drafts = {name: home.unused(f"_{name}") for name in _SCHEMAS}
+
+    def write(name: str) -> None:
+        write_csv(getattr(dataset, name).select(*schemas.parsed(_SCHEMAS[name]).names), drafts[name].path)
+        (drafts[name] / _EXPORT_MARKER).create()
+
+    concurrently(spark, *(partial(write, name) for name in _SCHEMAS))
+    replaced = (home / "_replaced").unused("export")
+    for output in (f"{name}.csv" for name in _SCHEMAS):
+        if (home / output).exists():
+            (home / output).move_to(replaced / output)
+    for name in reversed(_SCHEMAS):
+        drafts[name].move_to(home / f"{name}.csv")
     return True

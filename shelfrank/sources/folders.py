@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -45,6 +48,28 @@ class Location:
         finally:
             stream.close()
 
+    def make_folder(self) -> None:
+        file_system, path = self._resolved()
+        file_system.mkdirs(path)
+
+    def move_to(self, target: Location) -> None:
+        """Rename to a path that does not exist yet."""
+        (file_system, path), (_, new_path) = self._resolved(), target._resolved()
+        file_system.mkdirs(new_path.getParent())
+        if file_system.exists(new_path) or not file_system.rename(path, new_path):
+            raise OSError(f"Cannot move {self.path} to {target.path}")
+
+    def unused(self, label: str) -> Location:
+        """A new path inside this folder."""
+        return self / f"{label}-{uuid.uuid4().hex}"
+
+    @contextmanager
+    def staged_in(self, workplace: Location) -> Iterator[str]:
+        """Yield a new path in ``workplace``, and move it here once the block has filled it."""
+        draft = workplace.unused("draft")
+        yield draft.path
+        draft.move_to(self)
+
     def _resolved(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(str(self.path))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

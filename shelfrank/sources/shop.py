@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.sources import schemas
-from shelfrank.sources.dataset import Dataset, current_folder, read_dataset
+from shelfrank.sources.dataset import Dataset, holds_dataset, read_dataset
 from shelfrank.sources.folders import Location
 
 
@@ -69,6 +69,6 @@ class Shop:
         return self.spark.read.schema(schema).parquet(self._location(name).path)
 
     def _parquet_or_csv(self, name: str, schema: str) -> DataFrame:
-        if self._location(name).exists() or current_folder(self.spark, self.folder) is None:
+        if self._location(name).exists() or not holds_dataset(self.spark, self.folder):
             return self._parquet(name, schema)
         return getattr(read_dataset(self.spark, self.folder), name)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfrank.plans.lineage import Measured
+from shelfrank.plans.lineage import Measured, materialize
 from shelfrank.plans.ordering import top_per_group
 from shelfrank.plans.parallel import union_all
 from shelfrank.plans.skew import join_null_safe
@@ -45,7 +45,9 @@ class StoredTable:
         return self._versions.latest() is not None
 
     def holds_batch(self, batch: int | None) -> bool:
-        return batch is not None and any(v.batch == batch for v in self._versions.committed())
+        """Batches are numbered upwards, so the last one written tells."""
+        written = (version.batch for version in self._versions.newest_first() if version.batch is not None)
+        return batch is not None and next(written, -1) >= batch
 
     def create(self, rows: DataFrame) -> StoredTable:
         """Start the table with ``rows``, unless it exists already."""
@@ -70,6 +72,12 @@ class StoredTable:
             self._commit(self.read(), SNAPSHOT, self._versions.latest().batch)
         return self
 
+    def merge_changes(self, rows: DataFrame) -> StoredTable:
+        """Merge those of ``rows`` that the table does not hold as they are; without any, write nothing."""
+        offered = materialize(rows.select(*self._schema.names))
+        changes = materialize(offered.frame.subtract(self.read(keys=offered)))
+        return self.merge(changes.frame) if changes.rows else self
+
     def read(self, before_batch: int | None = None, keys: Measured | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch began to write.
 
@@ -100,10 +108,11 @@ class StoredTable:
     def _current(self, before_batch: int | None = None) -> list[Version]:
         """The versions from the last snapshot on."""
         current: list[Version] = []
-        for version in self._versions.committed():
-            if before_batch is not None and version.batch == before_batch:
-                break
-            current = [version] if version.kind == SNAPSHOT else [*current, version]
+        for version in self._versions.newest_first():
+            if None in (before_batch, version.batch) or version.batch < before_batch:
+                current.append(version)
+                if version.kind == SNAPSHOT:
+                    break
         return current
 
     def _scan(self, paths: list[str], schema: T.StructType) -> DataFrame:

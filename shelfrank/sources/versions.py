@@ -3,7 +3,7 @@
 A version is written into a folder of its own and counts only once an empty marker file of the
 same name stands in ``_committed``. Readers therefore never see half-written output, a job may
 read the very output that it is replacing, and no rename or delete is needed, which object stores
-cannot do atomically.
+cannot do atomically. Markers are filed in pages, so the newest are found without listing all.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from shelfrank.sources.folders import Location
 
 SNAPSHOT = "snapshot"
 _NO_BATCH = "none"
+_MARKERS_PER_PAGE = 100
 
 
 @dataclass(frozen=True)
@@ -38,12 +39,12 @@ class Versions:
         self._folder = Location(spark, path)
         self._markers = self._folder / "_committed"
 
-    def committed(self) -> list[Version]:
-        """Oldest first."""
-        return [self._parsed(name) for name in self._markers.names()]
+    def newest_first(self) -> Iterator[Version]:
+        for page in reversed(self._markers.names()):
+            yield from map(self._parsed, reversed((self._markers / page).names()))
 
     def latest(self) -> Version | None:
-        return next(reversed(self.committed()), None)
+        return next(self.newest_first(), None)
 
     @contextmanager
     def new(self, kind: str = SNAPSHOT, batch: int | None = None) -> Iterator[str]:
@@ -53,7 +54,7 @@ class Versions:
         label = _NO_BATCH if batch is None else batch
         name = f"{number:010d}-{kind}-{label}-{uuid.uuid4().hex[:12]}"
         yield (self._folder / name).path
-        (self._markers / name).create()
+        (self._markers / f"{number // _MARKERS_PER_PAGE:08d}" / name).create()
 
     def _parsed(self, name: str) -> Version:
         number, kind, label, _ = name.split("-")

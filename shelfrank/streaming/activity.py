@@ -1,48 +1,46 @@
-"""Live counts of new reviews by event time. Late events correct the day or week they belong to."""
+"""Live counts of new reviews by event time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import zero_if_null
 from shelfrank.functions.weights import review_weight
 from shelfrank.operators.reports import LEADERBOARD_LENGTH, WEIGHT_DECIMALS
-from shelfrank.plans.lineage import Measured, measure
+from shelfrank.plans.lineage import Measured, materialize, measure
 from shelfrank.plans.ordering import top_per_group
+from shelfrank.plans.parallel import union_all
 from shelfrank.plans.skew import lookup, stream_lookup
 from shelfrank.streaming.base import StreamJob, new_reviews
 
-_MICROSECONDS_PER_DAY = 24 * 60 * 60 * 1_000_000
+_MICROSECONDS_PER_HOUR = 60 * 60 * 1_000_000
+_MICROSECONDS_PER_DAY = 24 * _MICROSECONDS_PER_HOUR
+_DAILY = ["review_day", "category"]
+_FIGURES = "review_day date, category string, review_count bigint, reviewer_count bigint, mean_weight double"
 
 
 class CategoryActivity(StreamJob):
-    """Reviews, distinct users and mean review weight per category and UTC day."""
+    """Reviews, distinct users and mean review weight per category and UTC day, however late they come."""
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame):
         super().__init__(spark, folder)
         self._categories = measure(products.select("product_id", "category"))
-        self._activity = self.table(
-            "activity",
-            "review_day date, category string, review_count bigint, reviewer_count bigint, "
-            "mean_weight double",
-            key=["review_day", "category"],
-        )
+        self._activity = self.table("activity", _FIGURES, key=_DAILY)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         """A stream cannot count distinct values, but it can drop repeats and count what is left.
 
         So each event gives two facts, "this event" and "this user", and each fact passes once.
         """
-        day = F.floor(F.unix_micros("event_time") / _MICROSECONDS_PER_DAY).cast("int")
         is_event = F.col("is_event")
         return (
             stream_lookup(feed.where(F.col("op") == "add"), self._categories, "product_id", "event_id")
             .withColumn("is_event", F.explode(F.lit([True, False])))
             .select(
-                F.date_from_unix_date(day).alias("review_day"),
+                _utc_day(F.unix_micros("event_time")).alias("review_day"),
                 "category",
                 F.when(is_event, F.col("event_id")).alias("event_id"),
                 F.when(~is_event, F.col("user_id")).alias("user_id"),
@@ -64,6 +62,58 @@ class CategoryActivity(StreamJob):
         return self._activity.read()
 
 
+class ClosingActivity(StreamJob):
+    """The figures of ``CategoryActivity`` for a feed in order of arrival, with a bound on lateness.
+
+    An event that arrives more than ``hours`` after it happened is set aside. So once arrivals have
+    passed a day's end by that much, its figures are final: they are written, and its events leave
+    the running state. Lateness is read from the event itself and not from a watermark, which would
+    make it depend on where the batches are cut.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, products: DataFrame, hours: int = 24):
+        super().__init__(spark, folder)
+        self._categories = measure(products.select("product_id", "category"))
+        self._bound = hours * _MICROSECONDS_PER_HOUR
+        events = "event_id bigint, review_day date, category string, user_id string, weight double"
+        self.open_events = self.table("open_events", events, key=["event_id"])
+        self.late_events = self.table("late_events", f"{events}, review_id string", key=["event_id"])
+        self.closed_days = self.table("closed_days", _FIGURES)
+        self._clock = self.table("clock", "arrived_at timestamp")
+
+    def write_batch(self, rows: Measured, batch: int) -> None:
+        earlier = self._clock.read(before_batch=batch)
+        clock = union_all([earlier, rows.frame]).agg(F.max("arrived_at").alias("arrived_at"))
+        was_closed, is_closed = self._closed_by(earlier), self._closed_by(clock)
+        events = materialize(
+            lookup(rows.where("op = 'add'"), self._categories, "product_id")
+            .withColumns({"review_day": _utc_day(F.unix_micros("event_time")), "weight": review_weight()})
+            .distinct()
+        ).frame
+        is_late = F.unix_micros("arrived_at") - F.unix_micros("event_time") > self._bound
+
+        # An event that is on time for a closed day can only be a repeated delivery.
+        held = self.open_events.read(before_batch=batch)
+        arrived = events.where(~is_late & ~was_closed).select(*held.columns)
+        closing = materialize(held.union(arrived).where(is_closed).distinct())
+        if closing.rows:
+            self.closed_days.append(_daily_figures(closing.frame), batch)
+        self.late_events.merge(events.where(is_late), batch)
+        self.open_events.merge(arrived.where(~is_closed).union(closing.frame).withColumn("deleted", is_closed), batch)
+        self._clock.replace(clock, batch)
+
+    def result(self) -> DataFrame:
+        """The figures of closed and open days, with the number of late events beside them."""
+        late = self.late_events.read().groupBy(*_DAILY).agg(F.count("*").alias("late_count"))
+        figures = union_all([self.closed_days.read(), _daily_figures(self.open_events.read()), late])
+        combined = figures.groupBy(*_DAILY).agg(*(F.max(name).alias(name) for name in figures.drop(*_DAILY).columns))
+        return combined.fillna(0, ["review_count", "reviewer_count", "late_count"])
+
+    def _closed_by(self, clock: DataFrame) -> Column:
+        now = clock.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
+        return F.lit(False) if now is None else F.col("review_day") < _utc_day(F.lit(now - self._bound))
+
+
 class TrendingProducts(StreamJob):
     """The catalogued products that gained most weight in the week from each UTC midnight."""
 
@@ -99,3 +149,15 @@ class TrendingProducts(StreamJob):
         return top_per_group(self._weeks.read(), ["window_start"], heaviest, self._length).select(
             "window_start", "position", "product_id", "review_count", "total_weight"
         )
+
+
+def _utc_day(microseconds: Column) -> Column:
+    return F.date_from_unix_date(F.floor(microseconds / _MICROSECONDS_PER_DAY).cast("int"))
+
+
+def _daily_figures(events: DataFrame) -> DataFrame:
+    return events.groupBy(*_DAILY).agg(
+        F.count("*").alias("review_count"),
+        F.count_distinct("user_id").alias("reviewer_count"),
+        F.avg("weight").alias("mean_weight"),
+    )

@@ -14,6 +14,7 @@ from shelfrank.operators.interactions import PAIR, weigh_reviews
 from shelfrank.plans.lineage import Measured, materialize
 from shelfrank.plans.parallel import concurrently, union_all
 from shelfrank.plans.skew import join_null_safe, lookup
+from shelfrank.sources.clustered_table import ClusteredTable
 from shelfrank.streaming.base import StreamJob, new_reviews
 
 _TOTALS = ["total_users", "total_products", "total_reviews", "pagerank_nodes"]
@@ -27,7 +28,7 @@ class GraphGrowth(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, reviews: DataFrame):
         super().__init__(spark, folder)
-        self._old_edges = weigh_reviews(reviews)
+        self._old_edges = ClusteredTable(weigh_reviews(reviews), f"{folder}/old_edges", "user_id")
         self._new_edges = self.table("new_edges", "user_id string, product_id string, weight double")
         self._links = self.table("links", "src string, dst string, added_weight double", key=LINK)
 
@@ -35,7 +36,7 @@ class GraphGrowth(StreamJob):
         return weigh_reviews(new_reviews(feed))
 
     def write_batch(self, rows: Measured, batch: int) -> None:
-        known = union_all([self._old_edges, self._new_edges.read(before_batch=batch)])
+        known = union_all([self._old_edges.around(rows.frame), self._new_edges.read(before_batch=batch)])
         gained = materialize(added_link_weights(known, rows.frame))
         so_far = self._links.read(keys=gained).withColumnRenamed("added_weight", "so_far")
         grown = gained.frame.join(so_far, LINK, "left").withColumn(

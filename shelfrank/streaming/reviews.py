@@ -9,6 +9,7 @@ from shelfrank.functions.weights import review_weight
 from shelfrank.operators.interactions import PAIR, identified, seen_products
 from shelfrank.plans.lineage import Measured
 from shelfrank.plans.skew import lookup
+from shelfrank.sources.clustered_table import ClusteredTable
 from shelfrank.sources.review_table import ReviewTable
 from shelfrank.streaming.base import StreamJob
 
@@ -57,7 +58,7 @@ class FirstReviews(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, reviews: DataFrame):
         super().__init__(spark, folder)
-        self._reviews = reviews
+        self._reviewed = ClusteredTable(seen_products(reviews), f"{folder}/reviewed", "user_id")
         self._first = self.table(
             "first_reviews",
             "user_id string, product_id string, event_id bigint, review_id string, rating int, "
@@ -71,7 +72,7 @@ class FirstReviews(StreamJob):
         return added.groupBy(*PAIR).agg(earliest.alias("first")).select(*PAIR, "first.*")
 
     def write_batch(self, rows: Measured, batch: int) -> None:
-        taken = seen_products(lookup(self._reviews, rows.select(*PAIR), PAIR, "left_semi"))
+        taken = lookup(self._reviewed.around(rows.frame), rows.select(*PAIR), PAIR, "left_semi")
         self._first.merge(rows.frame.join(taken, PAIR, "left_anti"), batch)
 
     def result(self) -> DataFrame:

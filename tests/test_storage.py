@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.jobs.lifecycle import recommend_from_files
-from shelfrank.sources import schemas, stored_table
+from shelfrank.sources import schemas, stored_table, versions
 from shelfrank.sources.csv_files import read_csv, write_csv
-from shelfrank.sources.dataset import current_folder, read_dataset, write_dataset
+from shelfrank.sources.dataset import Dataset, read_dataset, write_dataset
 from shelfrank.sources.deliveries import parse_lines, unpack
-from shelfrank.sources.model_store import RANKING, SAVING, WEIGHING, ModelNotReady, ModelStore, State
+from shelfrank.sources.folders import Location
+from shelfrank.sources.model_store import ModelNotReady, ModelStore, State, Step
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.stored_table import StoredTable, publish
 from tests.compare import assert_same_rows
@@ -28,6 +29,11 @@ def reviews_of(spark, *products):
     return frame(spark, plain_reviews(*(("U", product, 4) for product in products)), schemas.REVIEWS)
 
 
+def dataset_of(spark, *products):
+    no_others = (schemas.no_rows(spark, schema) for schema in (schemas.PRODUCTS, schemas.USERS))
+    return Dataset(reviews_of(spark, *products), *no_others)
+
+
 def test_merges_upsert_and_delete_in_order_and_survive_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_table, "_MOST_PENDING_MERGES", 3)
     table = StoredTable(spark, str(tmp_path), ROW, ["key"])
@@ -51,6 +57,18 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert table.read().collect() == [("a", 2)]
 
 
+def test_a_write_does_not_list_all_earlier_commits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "_MARKERS_PER_PAGE", 10)
+    for batch in range(95):
+        with versions.Versions(spark, str(tmp_path)).new("append", batch):
+            pass
+    listed, names = set(), Location.names
+    monkeypatch.setattr(Location, "names", lambda folder: listed.update(names(folder)) or names(folder))
+    table = StoredTable(spark, str(tmp_path), ROW).append(frame(spark, [("a", 1)], ROW), batch=95)
+    assert table.holds_batch(3) and table.holds_batch(95) and not table.holds_batch(96)
+    assert len(listed) < 20
+
+
 def test_json_records_keep_null_and_empty_apart(spark, tmp_path):
     publish(frame(spark, [("", None)], ROW), str(tmp_path), "json")
     lines = [line for file in tmp_path.rglob("*.json") for line in file.read_text().splitlines()]
@@ -64,15 +82,16 @@ def test_export_is_skipped_unless_told_to_overwrite(spark, awkward_shop, tmp_pat
     assert write_dataset(full, folder)
     assert not write_dataset(small, folder)
     assert read_dataset(spark, folder).reviews.count() == full.reviews.count()
-    assert write_dataset(small, folder, overwrite=True)
-    assert read_dataset(spark, folder).reviews.collect() == small.reviews.collect()
+    assert write_dataset(read_dataset(spark, folder)._replace(reviews=small.reviews), folder, overwrite=True)
+    assert read_dataset(spark, folder).users.count() == full.users.count()
+    assert spark.read.csv(f"{folder}/reviews.csv", schemas.REVIEWS, header=True).collect() == small.reviews.collect()
 
 
 def test_exported_files_are_ordinary_csv(spark, awkward_shop, tmp_path):
     dataset = Shop(spark, awkward_shop).dataset
     write_dataset(dataset._replace(users=dataset.users.repartition(3)), str(tmp_path))
     records = []
-    for part in Path(current_folder(spark, str(tmp_path)), "users.csv").glob("*.csv"):
+    for part in (tmp_path / "users.csv").glob("*.csv"):
         with part.open(newline="", encoding="utf-8") as file:
             header, *rows = csv.reader(file)
         assert header == ["user_id", "username"]
@@ -112,7 +131,11 @@ def test_a_long_file_unpacked_in_parts_loses_no_line(spark, awkward_shop, tmp_pa
 
 @pytest.mark.parametrize(
     ("failing_step", "repeated_steps"),
-    [(WEIGHING, [WEIGHING, RANKING, SAVING]), (RANKING, [RANKING, SAVING]), (SAVING, [RANKING, SAVING])],
+    [
+        (Step.WEIGHING, [Step.READING, Step.WEIGHING, Step.LINKING, Step.RANKING]),
+        (Step.LINKING, [Step.LINKING, Step.RANKING]),
+        (Step.RANKING, [Step.RANKING]),
+    ],
 )
 def test_a_failed_build_is_refused_and_then_resumed(spark, tmp_path, failing_step, repeated_steps):
     def start():
@@ -120,14 +143,14 @@ def test_a_failed_build_is_refused_and_then_resumed(spark, tmp_path, failing_ste
 
     def fail(status):
         assert start().status() == status and status.state == State.LOADING
-        if status.message == failing_step:
+        if status.progress == failing_step:
             raise OSError("disk full")
 
-    reviews, heard = reviews_of(spark, "A", "B"), []
+    dataset, heard = dataset_of(spark, "A", "B"), []
     assert start().status().state == State.IDLE
     with pytest.raises(OSError):
-        start().build(reviews, listener=fail)
-    assert (start().status().state, start().status().message) == (State.ERROR, "disk full")
+        start().build(dataset, listener=fail)
+    assert (start().status().state, start().status().message) == (State.ERROR, "Error: disk full")
     with pytest.raises(ModelNotReady, match="disk full"):
         start().load()
 
@@ -136,13 +159,13 @@ def test_a_failed_build_is_refused_and_then_resumed(spark, tmp_path, failing_ste
     debris.mkdir(parents=True)
     (debris / "part-0.parquet").write_text("half a file")
 
-    model = start().build(reviews, listener=heard.append).load()
-    assert [status.message for status in heard] == repeated_steps
+    model = start().build(dataset, listener=heard.append).model()
+    assert [status.progress for status in heard] == [Step.STARTING, *repeated_steps]
     assert model.edges.count() == 2
     assert_same_rows(model.ranks.collect(), [("A", 0.5), ("B", 0.5)])
 
     files = sorted(tmp_path.rglob("*"))
-    assert start().build(reviews_of(spark, "C", "D")).status().state == State.READY
+    assert start().build(dataset_of(spark, "C", "D")).status().state == State.READY
     assert sorted(tmp_path.rglob("*")) == files
 
 
@@ -151,7 +174,7 @@ def test_the_old_model_is_served_until_the_refit_is_ready(spark, tmp_path):
         return {row.node for row in ModelStore(spark, str(tmp_path)).load().ranks.collect()}
 
     store, meanwhile = ModelStore(spark, str(tmp_path), iterations=1), []
-    store.build(reviews_of(spark, "A", "B"))
-    store.refit(reviews_of(spark, "C", "D"), listener=lambda _: meanwhile.append(served()))
-    assert meanwhile == [{"A", "B"}] * 3
+    store.build(dataset_of(spark, "A", "B"))
+    store.refit(dataset_of(spark, "C", "D"), listener=lambda _: meanwhile.append(served()))
+    assert meanwhile == [{"A", "B"}] * 5
     assert served() == {"C", "D"}

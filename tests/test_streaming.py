@@ -6,11 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfrank.jobs import streams, streams_sql
+from shelfrank.plans.lineage import materialize, shared_folder
 from shelfrank.sources import schemas
+from shelfrank.sources.folders import Location
 from shelfrank.sources.stored_table import StoredTable
+from shelfrank.streaming.activity import ClosingActivity
 from shelfrank.streaming.graph import LiveTotals
 from tests.compare import assert_same_table, database
-from tests.made_up import event, frame, plain_reviews, write_shop
+from tests.made_up import awkward_tables, event, frame, plain_reviews, write_shop
 
 
 @pytest.mark.parametrize("name", [name for name in vars(streams) if name.startswith("stream_")])
@@ -34,6 +37,49 @@ def test_a_crash_after_a_write_doubles_and_loses_nothing(spark, awkward_shop, tm
     assert len(list(tmp_path.glob("**/checkpoint/commits/[0-9]*"))) == 3
 
 
+@pytest.mark.parametrize("name", ["stream_first_reviews", "stream_review_files", "stream_graph_stats"])
+def test_stops_around_a_delivery_and_a_grown_input_end_as_a_fresh_run(spark, awkward_shop, tmp_path, monkeypatch, name):
+    job, output, move_to = getattr(streams, name), str(tmp_path / "output"), Location.move_to
+    tables = awkward_tables()
+    growing = ["reviews"] if name == "stream_graph_stats" else ["review_feed", "review_lines"]
+    earlier = write_shop(tmp_path / "earlier", **tables | {table: tables[table][::3] for table in growing})
+
+    def die_before(draft, delivery):
+        raise OSError("machine lost")
+
+    def die_after(draft, delivery):
+        move_to(draft, delivery)
+        raise OSError("machine lost")
+
+    for stop in (die_before, die_after):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="machine lost"):
+            patch.setattr(Location, "move_to", stop)
+            job(spark, earlier, output)
+    scratch = Location(spark, shared_folder(spark)).names()
+    for shop in (earlier, awkward_shop, awkward_shop):
+        expected = database(shop).sql(getattr(streams_sql, name.upper())).to_arrow_table()
+        assert_same_table(job(spark, shop, output).toArrow(), expected)
+    assert Location(spark, shared_folder(spark)).names() == scratch
+
+
+def test_a_day_closes_and_leaves_the_state_once_arrivals_pass_its_bound(spark, tmp_path):
+    def added(event_id, hour, arrival):
+        return event(event_id, "add", (f"R{event_id}", "U", "A", event_id, 0, "False"), hour, arrival)
+
+    job = ClosingActivity(spark, str(tmp_path), frame(spark, [("A", "Lamp", None, 1.0)], schemas.PRODUCTS))
+    batches = [
+        [added(1, hour=2, arrival=26), added(2, hour=2, arrival=26.5), added(3, hour=23.9, arrival=47.9)],
+        [added(4, hour=60, arrival=48)],
+        [added(1, hour=2, arrival=26), added(2, hour=2, arrival=26.5), added(4, hour=60, arrival=48)],
+    ]
+    states = []
+    for batch, events in enumerate(batches):
+        job.write_batch(materialize(frame(spark, events, schemas.REVIEW_FEED)), batch)
+        states.append(({row.event_id for row in job.open_events.read().collect()}, job.closed_days.read().count()))
+    assert states == [({1, 3}, 0), ({4}, 1), ({4}, 1)]
+    assert [row[2:] for row in sorted(job.result().collect())] == [(2, 1, 2.0, 1), (1, 1, 4.0, 0)]
+
+
 def test_late_older_events_replace_a_first_review_but_undo_no_delete(spark, tmp_path):
     feed = [
         event(1, "delete", ("R1", None, None, None, None, None), hour=5, arrival=0),
