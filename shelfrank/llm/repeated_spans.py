@@ -103,10 +103,9 @@ def _repeated_edges(steps: DataFrame) -> DataFrame:
         steps.groupBy("edge")
         .agg(
             F.count("*").alias("walks"),
-            F.min(F.struct("doc_id", "position")).alias("source"),
+            F.min(F.struct("doc_id", "position", "shards")).alias("source"),
             F.max("doc_id").alias("last_id"),
             F.when(F.min("successor") == F.max("successor"), F.min("successor")).alias("successor"),
-            F.max("shards").alias("shards"),
         )
         .where("source.doc_id < last_id")
     )
@@ -116,22 +115,22 @@ def _nonbranching_paths(edges: DataFrame, window: int) -> DataFrame:
     """One row per maximal path: its first edge, its source coordinates and its length in words.
 
     Two edges are glued if every walk goes from the one to the other and the other has no further
-    walks. What the outer join leaves unmatched are the first and the last edges of the paths.
-    In its source document a path is contiguous, so each first edge belongs to the next last one.
+    walks. A path begins at an edge that nothing is glued to, and ends at one that branches or finds
+    no partner. In its source document it is contiguous, so a first edge belongs to the next last one.
     """
-    # A branching edge gets a key of its own that matches nothing, since nulls would share a task.
-    onward = F.coalesce("successor", F.bitwise_not("edge")).alias("edge")
-    arriving = edges.select(onward, "walks", F.col("source").alias("last"))
-    leaving = edges.select("edge", "walks", F.col("source").alias("first"), "shards")
-    ends = (
-        arriving.join(leaving, ["edge", "walks"], "full")
-        .where("first IS NULL OR last IS NULL")
-        .select("edge", "shards", F.coalesce("first", "last").alias("at"), F.isnull("first").alias("is_last"))
-        .select("edge", "shards", "at.*", "is_last")
-    )
+    # Both sides read the same aggregates of the edges, so Spark computes and shuffles them once.
+    arriving = edges.select(F.col("successor").alias("edge"), "walks", F.col("source").alias("previous"))
+    glued = arriving.where("edge IS NOT NULL").join(edges, ["edge", "walks"], "full")
+    first = F.when(F.isnull("previous"), F.col("source"))
+    last = F.when(F.isnull("successor"), F.coalesce("source", "previous"))
+    ends = glued.select("edge", F.posexplode(F.array(first, last)).alias("is_last", "at")).where("at IS NOT NULL")
     last_position = F.lead("position").over(Window.partitionBy("doc_id").orderBy("position", "is_last"))
-    sized = ends.withColumn("n_words", last_position - F.col("position") + window)
-    return sized.where("NOT is_last AND n_words IS NOT NULL").drop("is_last")
+    return (
+        ends.select("edge", "is_last", "at.*")
+        .withColumn("n_words", last_position - F.col("position") + window)
+        .where("is_last = 0 AND n_words IS NOT NULL")
+        .drop("is_last")
+    )
 
 
 def _later_occurrences(steps: DataFrame, paths: DataFrame) -> DataFrame:
