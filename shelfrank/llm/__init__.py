@@ -8,4 +8,5 @@ import sys
 from pyspark import cloudpickle
 
 # Task code travels with the job, so executors need NumPy, PyArrow and xxhash but not this library.
+# It must therefore not refer to the library's other subpackages.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

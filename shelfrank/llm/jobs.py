@@ -145,3 +145,20 @@ def dedupe_passages(spark: SparkSession, data_dir: str, window: int = 50) -> Dat
     return repeated_spans.remove_repeated_spans(read_table(spark, data_dir, "documents"), window).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        find_personal_data,
+        find_near_duplicates,
+        score_toxicity,
+        top_inner_products,
+        extract_main_text,
+        mix_sources,
+        dedupe_lines,
+        filter_urls,
+        find_benchmark_leaks,
+        dedupe_passages,
+    )
+}

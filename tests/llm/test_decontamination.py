@@ -57,3 +57,9 @@ def test_the_report_merges_overlapping_hits(spark):
         (5, 5, [(0, 2)], 2, []),
     ]
     assert [row.n_hit for row in contamination(index, benchmark.limit(0)).collect()] == [0] * 5
+
+
+def test_a_shard_without_any_word(spark):
+    index = PhraseIndex.build(documents(spark, {1: None, 2: "?!"}))
+    benchmark = table(spark, [(1, "word")], "item_id long, text string")
+    assert sorted(contamination(index, benchmark).collect()) == [(1, 0, [], 0, []), (2, 0, [], 0, [])]

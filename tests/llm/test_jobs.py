@@ -19,16 +19,8 @@ from tests.compare import assert_same_table, database
 from tests.llm.made_up import INSULTS, edited, prose, table
 from tests.llm.test_sanitisation import plain_identifiers
 
-ON_DOCUMENTS = [
-    "find_personal_data",
-    "find_near_duplicates",
-    "score_toxicity",
-    "mix_sources",
-    "dedupe_lines",
-    "find_benchmark_leaks",
-    "dedupe_passages",
-]
-JOBS = [*ON_DOCUMENTS, "top_inner_products", "extract_main_text", "filter_urls"]
+JOBS = list(jobs.JOBS)
+ON_DOCUMENTS = [name for name in JOBS if name not in ("top_inner_products", "extract_main_text", "filter_urls")]
 STAGES = dict(corpus_pipeline.STAGES)
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
