@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from shelfrank.jobs.registry import all_commands
 from shelfrank.session import create_session
@@ -12,11 +12,11 @@ from shelfrank.session import create_session
 _FOLDERS = {"data_dir": "folder of the input tables", "model_dir": "folder of a saved model"}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's keyword parameters."""
     parser = argparse.ArgumentParser(prog="shelfrank", description="Product recommendations from reviews.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_commands().items():
+    for name, job in (jobs or all_commands()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _, folder, *parameters = inspect.signature(job).parameters.values()
@@ -40,10 +40,11 @@ def _option(default: object) -> dict[str, object]:
     return {"type": type(default), **described}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    jobs = jobs or all_commands()
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, path, file_format, rows = (options.pop(name) for name in ("job", "save", "format", "show"))
-    result = all_commands()[job](create_session(), **options)
+    result = jobs[job](create_session(), **options)
     if path is None:
         result.show(rows, truncate=40)
     else:
