@@ -28,8 +28,8 @@ from shelfrank.llm.corpus import distinct_documents, readable, texts_of
 from shelfrank.llm.identifiers import KINDS, PROTECTED, TELLTALE, mentions
 from shelfrank.llm.layout import join_counted
 from shelfrank.llm.words import Words, text_frequencies, text_pieces
-from shelfrank.plans.lineage import checkpointed
-from shelfrank.plans.skew import lookup
+from shelfrank.plans.lineage import checkpointed, materialize
+from shelfrank.plans.skew import Groups, salted_join
 
 TERM = "term"
 
@@ -38,7 +38,7 @@ _MENTIONS = (
     "context array<struct<term: long, word: string>>"
 )
 _SIEVE_BITS = 25
-_COUNTING_BYTES = 2 << 20
+_COUNTING_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -118,7 +118,7 @@ def _disclosures(texts: DataFrame, found: DataFrame, policy: Policy) -> DataFram
     """term, word, occurrences (documents) and the highest disclosure of each term above the threshold."""
     documents = F.count_distinct("doc_id")
     entities = found.groupBy("entity").agg(documents.alias("occurrences"))
-    together = checkpointed(
+    together = materialize(
         join_counted(found, entities.where(F.col("occurrences") >= policy.min_support), "entity")
         .select("entity", "doc_id", "occurrences", F.xxhash64("context").alias("wording"), F.inline("context"))
         .groupBy("entity", F.col("occurrences").alias("with_entity"), "term", "word")
@@ -126,14 +126,14 @@ def _disclosures(texts: DataFrame, found: DataFrame, policy: Policy) -> DataFram
         .where(F.least("with_both", "wordings") >= policy.min_support)
     )
     frequencies = (
-        texts.mapInArrow(partial(_count_terms, sieve=_Sieve.of(together)), "term long, texts long")
+        texts.mapInArrow(_count_terms, "term long, texts long")
         .groupBy("term")
         .agg(F.sum("texts").alias("occurrences"))
     )
     information = F.log(F.lit(texts.count()) / F.col("with_entity"))
     disclosure = 1 + F.try_divide(F.log(F.col("with_both") / F.col("occurrences")), information)
     return (
-        lookup(together, checkpointed(frequencies), "term")
+        salted_join(together.frame, frequencies, Groups.of(together, "term"))
         .groupBy("term", "occurrences")
         .agg(F.min("word").alias("word"), F.max(disclosure).alias("disclosure"))
         .where(F.col("disclosure") >= min(policy.generalise_from, policy.remove_from))
@@ -214,12 +214,10 @@ def _contexts(texts: pa.Array, rows: np.ndarray, starts: np.ndarray, ends: np.nd
     return as_lists(context, bounds_of(counts.sum(axis=1)))
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch], sieve: _Sieve) -> Iterator[pa.RecordBatch]:
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_pieces(batches, _COUNTING_BYTES):
         words = Words.folded(batch["text"])
-        hashes = words.hashes()
-        passed = sieve.passing(hashes)
-        terms, counts = text_frequencies(hashes[passed], np.diff(np.searchsorted(passed, words.bounds)))
+        terms, counts = text_frequencies(words.hashes(), words.counts)
         yield pa.record_batch({"term": terms.view(np.int64), "texts": counts})
 
 
