@@ -162,9 +162,10 @@ def _examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     A much-copied toxic text would make all its words look toxic. So texts whose least shingle hash
     is the same, which copies and most near copies are, give one example per class.
     """
+    usable = labels.select(F.col("doc_id").cast("long"), F.col("toxic").try_cast("int").alias("toxic"))
+    usable = usable.where(F.col("toxic").isin(_CLEAN, _TOXIC))
     sample = (
-        labels.select(F.col("doc_id").cast("long"), F.col("toxic").try_cast("int").alias("toxic"))
-        .where(F.col("toxic").isin(_CLEAN, _TOXIC))
+        usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(usable.count(), 1))) < most)
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"))
