@@ -28,6 +28,7 @@ ITERATIONS = 10
 DAMPING = 0.85
 # A personal score at or below this means that the walk never arrived.
 LOWEST_PERSONAL_SCORE = 1e-12
+_ITERATIONS_PER_CHECKPOINT = 3
 
 
 def product_ranks(
@@ -162,19 +163,22 @@ def _iterate(
         F.max("strength").alias("strength"),
         F.max("restart").alias("restart"),
         *[rank.alias(column) for column, rank in updated.items()],
-        sum(F.abs(rank - F.max(column)) for column, rank in updated.items()).alias("moved"),
     ]
+    moved = sum(F.abs(rank - F.max(column)) for column, rank in updated.items()).alias("moved")
+    # A plan that reads its previous state only once grows slowly enough to hold several iterations.
+    stride = _ITERATIONS_PER_CHECKPOINT if walk.reads_vector_once else 1
 
     state = start.withColumns({column: F.col("restart") for column in columns})
     done = 0
     while done < iterations and walk.nodes.rows:
         done += 1
         flows = walk.flows(state.select("node", *shares), inflows)
-        stepped = union_all([state, flows]).groupBy("node").agg(*aggregates)
         if tolerance is None:
-            state = checkpointed(stepped)
+            state = union_all([start, flows]).groupBy("node").agg(*aggregates)
+            if done % stride == 0 or done == iterations:
+                state = checkpointed(state)
             continue
-        measured = materialize(stepped, moved=F.sum("moved"))
+        measured = materialize(union_all([state, flows]).groupBy("node").agg(*aggregates, moved), moved=F.sum("moved"))
         state = measured.frame
         if measured.metrics["moved"] < tolerance:
             break

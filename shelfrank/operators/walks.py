@@ -26,6 +26,8 @@ class Walk(ABC):
     ``nodes`` holds each ``node`` with its ``strength``, the total weight of its outgoing edges.
     """
 
+    reads_vector_once = True
+
     def __init__(self, nodes: Measured, rows: Measured, next_groups: Groups, width: int):
         self.nodes = nodes
         vector_size = nodes.size + nodes.rows * width * _DOUBLE_BYTES
@@ -60,6 +62,7 @@ class CoReviewWalk(Walk):
             "user_id", F.col("product_id").alias("node"), "weight"
         )
         self._by_user = baskets.by_user
+        self.reads_vector_once = self._by_user.hot is None
         super().__init__(materialize(nodes), cells, self._by_user, width)
 
     def flows(self, vector: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -16,6 +16,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # Checkpoints are written and read row by row with this serializer.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Observed table sizes arrive as listener events, which a busy cluster must not drop.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "500000",
     # Spark drops each of its own checkpoints once no DataFrame needs it.
