@@ -14,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -24,10 +24,11 @@ from shelfrank.llm.layout import shuffle_partitions
 from shelfrank.llm.words import Words, text_pieces
 
 _BLOCK_BYTES = 6 * 1024 * 1024
+_MOST_TASKS = 100_000
 _SHINGLES_AT_ONCE = 128
 # The two highest bytes of sorted hashes repeat, so they compress in a column of their own.
-_QUESTIONS = "bucket long, block long, low_bytes binary, high_bytes binary, counts binary"
-_ANSWERS = "block long, bucket long, totals binary"
+_QUESTIONS = "bucket int, block int, low_bytes binary, high_bytes binary, counts binary"
+_ANSWERS = "block int, bucket int, totals binary"
 _SKETCHES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -78,10 +79,14 @@ def sketches(corpus: ExactCopies, similarity: Similarity) -> DataFrame:
     """
     spark, n_texts = corpus.originals.sparkSession, corpus.original_count
     n_blocks = max(shuffle_partitions(spark), math.ceil(corpus.original_bytes / _BLOCK_BYTES))
-    blocks = corpus.originals.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))).groupBy("block")
+
+    def dealt_evenly(rows: DataFrame, key: str) -> GroupedData:
+        return rows.repartitionById(min(n_blocks, _MOST_TASKS), key).groupBy(key)
+
+    blocks = dealt_evenly(corpus.originals.withColumn("block", F.pmod(F.hash("doc_id"), F.lit(n_blocks))), "block")
     questions = blocks.applyInArrow(lambda block: _ask(block, similarity, n_buckets=n_blocks), _QUESTIONS)
-    answers = questions.groupBy("bucket").applyInArrow(_answer, _ANSWERS)
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
+    answers = dealt_evenly(questions, "bucket").applyInArrow(_answer, _ANSWERS)
+    return blocks.cogroup(dealt_evenly(answers, "block")).applyInArrow(
         lambda block, totals: _sketch_block(block, totals, similarity, n_texts), from_arrow_schema(_SKETCHES)
     )
 
@@ -128,7 +133,7 @@ def _ask(block: pa.Table, similarity: Similarity, n_buckets: int) -> pa.Table:
     bounds, quarters = np.append(starts, len(buckets)), vocabulary.view("<u2").reshape(-1, 4)
     return pa.table(
         {
-            "bucket": buckets[starts],
+            "bucket": buckets[starts].astype(np.int32),
             "block": pa.repeat(block["block"][0], len(starts)),
             "low_bytes": as_blobs(quarters[:, :3], bounds),
             "high_bytes": as_blobs(quarters[:, 3], bounds),

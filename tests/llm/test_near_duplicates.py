@@ -13,7 +13,8 @@ import pytest
 from shelfrank.llm import near_duplicates
 from shelfrank.llm.arrays import mix
 from shelfrank.llm.components import connected_components
-from shelfrank.llm.weighted_minhash import consistent_samples
+from shelfrank.llm.corpus import ExactCopies, read_table, texts_of
+from shelfrank.llm.weighted_minhash import Similarity, consistent_samples, sketches
 from tests.llm.made_up import documents, edited, prose, table
 
 
@@ -94,3 +95,11 @@ def test_components_of_a_long_chain_and_a_star(spark):
     expected = plain_components({node for link in links for node in link}, links)
     found = connected_components(table(spark, links, "doc_id long, class_id long")).collect()
     assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
+
+
+def test_texts_are_shuffled_once_for_both_counting_and_sketching(spark, small_shop, capsys):
+    sketched = sketches(ExactCopies.of(texts_of(read_table(spark, small_shop, "documents"))), Similarity())
+    sketched.collect()
+    sketched.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert plan.count("ReusedExchange") == plan.count("FileScan") == 1 and plan.count("- Exchange") == 3
