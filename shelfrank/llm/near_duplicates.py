@@ -23,7 +23,7 @@ from shelfrank.plans.skew import lookup
 
 # One side of a tile holds about this many bytes of vectors, and at most about this many texts.
 _TILE_BYTES = 4 * 1024 * 1024
-_TILE_TEXTS = 128
+_TILE_TEXTS = 64
 _COLUMNS_AT_ONCE = 8192
 _LINKS = "doc_id long, class_id long"
 
