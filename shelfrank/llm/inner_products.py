@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from shelfrank.llm.arrays import contiguous, owners, ranges, run_starts, unnested
 from shelfrank.llm.corpus import one_row_per_id
-from shelfrank.llm.layout import against_query_blocks
+from shelfrank.llm.layout import against_query_blocks, with_place
 from shelfrank.plans.lineage import materialize
 from shelfrank.plans.ordering import top_per_group
 
@@ -53,16 +53,13 @@ def top_inner_products(
     elements = [rows.select("embedding").schema[0].dataType.elementType for rows in (queries, candidates)]
     kind = "long" if all(isinstance(element, T.IntegralType) for element in elements) else "double"
     dtype = np.int64 if kind == "long" else np.float64
-    longest_first = [F.desc("square"), "vec_id"]
 
-    candidates = _usable(candidates, kind)
-    buckets = (
-        candidates.repartitionByRange(*longest_first)
-        .sortWithinPartitions(*longest_first)
-        .mapInArrow(partial(_pack_buckets, size=bucket_size), "shard long, vec_ids binary, vectors binary")
+    longest_first = with_place(_usable(candidates, kind), F.desc("square"), "vec_id")
+    buckets = longest_first.mapInArrow(
+        partial(_pack_buckets, size=bucket_size), "shard long, vec_ids binary, vectors binary"
     )
     # The longest vectors, one bucket of them, give each query a first score to beat.
-    longest = _Vectors.of_rows(candidates.orderBy(*longest_first).limit(bucket_size).toArrow())
+    longest = _Vectors.of_rows(longest_first.where(F.col("place") < bucket_size).toArrow())
     asked = materialize(_usable(queries, kind))
     blocks = asked.frame.repartition(max(1, math.ceil(asked.rows / bucket_size))).mapInArrow(
         partial(_pack_queries, longest=longest, k=k), "block long, query_ids binary, queries binary, floors binary"
