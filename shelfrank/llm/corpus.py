@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.layout import join_counted
-from shelfrank.plans.lineage import Measured, materialize
+from shelfrank.plans.lineage import Measured, materialize, measure
 from shelfrank.plans.ordering import top_per_group
 
 
@@ -86,7 +86,7 @@ class ExactCopies:
         later = join_counted(digests.frame, repeated, "digest").where("doc_id != original_id")
         copies = materialize(later.select("doc_id", "original_id", "size"), total=total)
         return cls(
-            texts.join(copies.select("doc_id").for_join(), "doc_id", "left_anti"),
+            texts.join(measure(copies.frame.select("doc_id")).for_join(), "doc_id", "left_anti"),
             copies.select("doc_id", "original_id"),
             digests.rows - copies.rows,
             digests.metrics["total"] - copies.metrics["total"],
