@@ -81,10 +81,9 @@ def result(spark, folders):
         return (corpus_pipeline.run if name == "run" else getattr(jobs, name))(spark, folder).toArrow()
 
     cases = {"odd": ["run", *STAGES, *ON_DOCUMENTS], "empty": ["run", *JOBS], "sample": JOBS}
-    pool = ThreadPoolExecutor(5)
-    running = {(name, kind): pool.submit(compute, name, folders[kind]) for kind in cases for name in cases[kind]}
-    yield lambda name, kind: running[name, kind].result()
-    pool.shutdown(cancel_futures=True)
+    with ThreadPoolExecutor(5) as pool:
+        done = {(name, kind): pool.submit(compute, name, folders[kind]) for kind in cases for name in cases[kind]}
+    return lambda name, kind: done[name, kind].result()
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if hasattr(jobs_sql, name.upper())])
