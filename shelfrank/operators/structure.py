@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.numbers import zero_if_null
 from shelfrank.operators.graph import mirrored, nodes
 from shelfrank.operators.interactions import PAIR, Baskets
 from shelfrank.operators.overlaps import close_pairs
-from shelfrank.plans.lineage import Measured, materialize, materialize_as_table
+from shelfrank.plans.lineage import Measured, checkpointed, materialize, materialize_as_table
 from shelfrank.plans.ordering import top_per_group
 from shelfrank.plans.parallel import union_all
 from shelfrank.plans.skew import Groups, lookup
 
 # Search levels are folded into one table before their union makes the plan unwieldy.
 _MOST_STACKED = 32
+# So many removals may wait as filters before the remaining cells are written anew.
+_MOST_FILTERS = 4
 
 
 def components(baskets: Baskets) -> DataFrame:
@@ -83,43 +89,66 @@ def communities(baskets: Baskets, iterations: int = 10) -> DataFrame:
 def distances(baskets: Baskets, products: DataFrame, leaders: DataFrame) -> DataFrame:
     """(product_id, hops, nearest_leader) for each catalogued product; null if no leader reaches it.
 
-    A breadth-first search through the baskets. Cells of products already reached drop out, so the
-    steps along thin chains are cheap.
+    A breadth-first search through the baskets. A step aggregates only the cells of its frontier
+    and of the users that it meets, so the steps along thin chains are cheap.
     """
     catalogue = products.select("product_id")
-    start = materialize(leaders.select("product_id", F.col("product_id").alias("nearest_leader")))
-    listed = lookup(baskets.linked.select(*PAIR), catalogue, "product_id", "left_semi")
-    cells = materialize(lookup(listed, start, "product_id", "left"))
-    in_frontier = F.col("nearest_leader").isNotNull()
+    unreached = _Remaining(materialize(lookup(baskets.linked.select(*PAIR), catalogue, "product_id", "left_semi")))
 
-    reached = [start.frame.withColumn("hops", F.lit(0))]
-    hops = 0
-    while True:
-        offers = baskets.by_user.with_totals(cells.frame, offer=F.min("nearest_leader"))
-        taken = baskets.by_product.with_totals(
-            offers.where(~in_frontier).select(*PAIR, "offer"), nearest_leader=F.min("offer")
-        )
-        cells = materialize(taken.drop("offer"), frontier=F.count("nearest_leader"))
-        if not cells.metrics["frontier"]:
-            break
-        hops += 1
-        frontier = cells.frame.where(in_frontier).drop("user_id")
-        reached.append(frontier.withColumn("hops", F.lit(hops)))
+    def across(ids: Measured, side: str, other_side: str) -> Measured:
+        met = lookup(unreached.cells, ids, side).groupBy(other_side)
+        nearest = met.agg(F.min("nearest_leader").alias("nearest_leader"), F.count("*").alias("count"))
+        return materialize(nearest, cells=zero_if_null(F.sum("count"))).select(other_side, "nearest_leader")
+
+    frontier = materialize(leaders.select("product_id", F.col("product_id").alias("nearest_leader")))
+    reached = []
+    for hops in count():
+        reached.append(frontier.frame.withColumn("hops", F.lit(hops)))
         if len(reached) > _MOST_STACKED:
-            reached = [materialize(union_all(reached).distinct()).frame]
+            reached = [checkpointed(union_all(reached))]
+        users = across(frontier, "product_id", "user_id")
+        unreached.strike(frontier, "product_id", users.metrics["cells"])
+        frontier = across(users, "user_id", "product_id")
+        if not frontier.rows:
+            break
     return catalogue.join(union_all(reached).distinct(), "product_id", "left").select(
         "product_id", "hops", "nearest_leader"
     )
 
 
 def dense_core(baskets: Baskets, least_degree: int = 5) -> DataFrame:
-    """The largest set of (user_id, product_id) in which each has ``least_degree`` of the other."""
-    core = materialize(baskets.cells.frame.where(F.col("basket_size") >= least_degree).select(*PAIR))
+    """The largest set of (user_id, product_id) in which each has ``least_degree`` of the other.
+
+    Thin products and thin users are peeled off in turn. After the first step, only those that have
+    just lost a cell are counted again.
+    """
+    core = _Remaining(baskets.cells.where(F.col("basket_size") >= least_degree).select(*PAIR))
+    doubtful, side, other_side = core.cells.frame, "product_id", "user_id"
     while True:
-        kept = core.frame
-        for groups in (baskets.by_product, baskets.by_user):
-            counted = groups.with_totals(kept, degree=F.count("*"))
-            kept = counted.where(F.col("degree") >= least_degree).select(*PAIR)
-        previous, core = core, materialize(kept)
-        if core.rows == previous.rows:
-            return core.frame
+        degrees = doubtful.groupBy(side).count()
+        thin = materialize(degrees.where(F.col("count") < least_degree), cells=F.sum("count"))
+        if not thin.rows:
+            return core.cells.frame.select(*PAIR)
+        losers = materialize(lookup(core.cells, thin, side, "left_semi").select(other_side).distinct())
+        core.strike(thin, side, thin.metrics["cells"])
+        doubtful, side, other_side = lookup(core.cells, losers, other_side, "left_semi"), other_side, side
+
+
+class _Remaining:
+    """Cells from which users or products are struck out step by step.
+
+    A few small removals are only filters on the stored cells. These are written anew once half of
+    them are gone, the filters have piled up, or a removal is too large to broadcast.
+    """
+
+    def __init__(self, cells: Measured):
+        self.cells = cells
+        self._struck: list[int] = []
+
+    def strike(self, ids: Measured, key: str, cell_count: int) -> None:
+        rest = lookup(self.cells, ids.select(key), key, "left_anti")
+        self._struck.append(cell_count)
+        if ids.is_small and len(self._struck) <= _MOST_FILTERS and 2 * sum(self._struck) < self.cells.rows:
+            self.cells = replace(self.cells, frame=rest)
+        else:
+            self.cells, self._struck = materialize(rest), []

@@ -7,7 +7,8 @@ import pytest
 from shelfrank.jobs import ranking, structure
 from shelfrank.jobs.reports_sql import TOP_PRODUCTS
 from shelfrank.operators.interactions import Baskets
-from shelfrank.operators.structure import components, distances
+from shelfrank.operators.structure import components, dense_core, distances
+from shelfrank.plans.lineage import materialize
 from shelfrank.sources import schemas
 from tests.brute_force import PlainShop
 from tests.compare import assert_same_rows
@@ -54,6 +55,21 @@ def test_dense_core(setting, plain):
     assert_same_rows(structure.dense_core(*setting).collect(), plain.core(5))
 
 
+def test_peeling_a_tail_does_not_rewrite_the_core_in_every_step(spark, monkeypatch):
+    written = []
+
+    def recorded(rows, **metrics):
+        written.append(materialize(rows, **metrics))
+        return written[-1]
+
+    monkeypatch.setattr("shelfrank.operators.structure.materialize", recorded)
+    core = [(f"U{user}", f"P{product}") for user in range(30) for product in range(30)]
+    tail = [(f"T{n}", f"P{29 + n + step}") for n in range(4) for step in (0, 1)]
+    reviews = frame(spark, plain_reviews(*((*cell, 3) for cell in core + tail)), schemas.REVIEWS)
+    assert_same_rows(dense_core(Baskets.from_reviews(reviews), 2).collect(), core)
+    assert sum(table.rows for table in written) < 2 * len(core)
+
+
 def test_converged_ranks(spark, small_shop):
     ranks = ranking.pagerank_converged(spark, small_shop)
     assert_same_rows(ranks.collect(), PlainShop(small_shop).converged_ranks())
