@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.layout import join_counted
+from shelfrank.llm.sparse_joins import excluding
 from shelfrank.plans.lineage import Measured, materialize, measure
 from shelfrank.plans.ordering import top_per_group
 
@@ -55,9 +56,7 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not in ``rejected``."""
-    ids = materialize(rejected.select("doc_id")).for_join().alias("rejected")
-    is_rejected = F.col("doc.doc_id") == F.col("rejected.doc_id")
-    return distinct_documents(docs).alias("doc").join(ids, is_rejected, "left_anti")
+    return excluding(distinct_documents(docs), materialize(rejected.select("doc_id")))
 
 
 @dataclass(frozen=True)
@@ -86,7 +85,7 @@ class ExactCopies:
         later = join_counted(digests.frame, repeated, "digest").where("doc_id != original_id")
         copies = materialize(later.select("doc_id", "original_id", "size"), total=total)
         return cls(
-            texts.join(measure(copies.frame.select("doc_id")).for_join(), "doc_id", "left_anti"),
+            excluding(texts, measure(copies.frame.select("doc_id"))),
             copies.select("doc_id", "original_id"),
             digests.rows - copies.rows,
             digests.metrics["total"] - copies.metrics["total"],
