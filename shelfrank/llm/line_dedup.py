@@ -14,11 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import as_lists, as_structs, bounds_of, ranges, run_starts
 from shelfrank.llm.corpus import distinct_documents, readable, texts_of
+from shelfrank.llm.sparse_joins import annotated
 from shelfrank.llm.words import text_pieces
 from shelfrank.plans.lineage import checkpointed
 
@@ -76,17 +77,23 @@ def decode_bitmap(keep: bytes, n_lines: int) -> np.ndarray:
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """n_lines, n_dropped and ``doc``, a document's whole row with only its kept lines in ``text``.
 
-    A document that loses nothing is unchanged, a null text included. One that loses every line
-    stays with an empty text.
+    A document that loses nothing, or has no bitmap, is unchanged, a null text included, and as a
+    rule not shuffled. One that loses every line stays with an empty text.
     """
     rows = distinct_documents(docs).select("doc_id", F.struct("*").alias("doc"))
     changed = F.when(F.col("n_dropped") > 0, readable("doc.text"))
     kept = F.coalesce(F.arrow_udf(_kept_lines, "string")(changed, "keep"), "doc.text")
-    return rows.join(bitmaps, "doc_id").select(
-        "n_lines", "n_dropped", F.col("doc").withField("text", kept).alias("doc")
+    return annotated(rows, bitmaps.where("n_dropped > 0"), "doc_id").select(
+        F.coalesce("n_lines", _line_count(readable("doc.text"))).alias("n_lines"),
+        F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"),
+        F.col("doc").withField("text", kept).alias("doc"),
     )
 
 
+def _line_count(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"))) + 1
+
+
 def _hash_lines(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
     for batch in text_pieces(batches):
         lines = pc.split_pattern(batch["text"], "\n")
