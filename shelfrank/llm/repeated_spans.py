@@ -35,8 +35,10 @@ from shelfrank.llm.arrays import (
 )
 from shelfrank.llm.corpus import ExactCopies, texts_of
 from shelfrank.llm.layout import join_counted
+from shelfrank.llm.sparse_joins import sieved
 from shelfrank.llm.words import Words, text_pieces
-from shelfrank.plans.lineage import checkpointed
+from shelfrank.plans.lineage import checkpointed, measure
+from shelfrank.plans.parallel import union_all
 from shelfrank.plans.settings import HOT_KEY_ROWS
 
 _STRETCHES = "doc_id long, stretches array<struct<minimizer: long, position: int, n_edges: int>>"
@@ -62,21 +64,20 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
         raise ValueError(f"A window must hold at least one word: {window}")
     texts = texts_of(docs)
     exact = ExactCopies.of(texts)
+    stretches = _shared_stretches(exact.originals, window)
+    copies = exact.copies.frame.select("doc_id", F.lit(True).alias("is_copy"))
+    untouched, suspects = sieved(texts, measure(union_all([stretches, copies]).select("doc_id")))
 
     # What follows is one plan, so that its joins with the texts share a single shuffle of them.
     def with_texts(table: DataFrame, how: str = "inner") -> DataFrame:
-        return texts.join(table.hint("merge"), "doc_id", how)
+        return suspects.join(table.hint("merge"), "doc_id", how)
 
-    stretches = _shared_stretches(exact.originals, window)
     steps = with_texts(stretches).mapInArrow(partial(_walk, window=window), _STEPS)
     paths = _per_document(_nonbranching_paths(_repeated_edges(steps), window), "paths")
     paths = with_texts(paths).mapInArrow(_read_sources, _READ_PATHS)
-    copies = exact.copies.frame.select("doc_id", F.lit(True).alias("is_copy"))
-    return (
-        with_texts(_per_document(_later_occurrences(steps, paths), "spans"), "left")
-        .join(copies.hint("merge"), "doc_id", "left")
-        .mapInArrow(partial(_cut, window=window), _RESULT)
-    )
+    spanned = with_texts(_per_document(_later_occurrences(steps, paths), "spans"), "left")
+    marked = spanned.join(copies.hint("merge"), "doc_id", "left")
+    return union_all([marked, untouched]).mapInArrow(partial(_cut, window=window), _RESULT)
 
 
 def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
