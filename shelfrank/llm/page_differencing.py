@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shelfrank.llm.corpus import one_row_per_id, readable
 from shelfrank.llm.layout import with_place
 from shelfrank.llm.page_lines import Role, page_lines
+from shelfrank.llm.sparse_joins import annotated
 from shelfrank.llm.url_rules import host_of, path_of
 from shelfrank.llm.words import text_pieces
 
@@ -64,7 +65,7 @@ def main_texts(pages: DataFrame, partners: int = 2, trust_markup: bool = True) -
         .groupBy("run")
         .applyInArrow(lambda run: _difference(run, partners, reach), from_arrow_schema(_SHARED))
     )
-    return rows.join(shared.hint("merge"), "page_id", "left").mapInArrow(
+    return annotated(rows, shared, "page_id").mapInArrow(
         lambda batches: _extract(batches, trust_markup), from_arrow_schema(_EXTRACTED)
     )
 
