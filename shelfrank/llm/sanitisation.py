@@ -27,6 +27,7 @@ from shelfrank.llm.arrays import as_lists, as_structs, bounds_of, ranges, sieve_
 from shelfrank.llm.corpus import distinct_documents, readable, texts_of
 from shelfrank.llm.identifiers import KINDS, PROTECTED, TELLTALE, mentions
 from shelfrank.llm.layout import join_counted
+from shelfrank.llm.sparse_joins import annotated
 from shelfrank.llm.words import Words, text_frequencies, text_pieces
 from shelfrank.plans.lineage import checkpointed, materialize
 from shelfrank.plans.skew import Groups, salted_join
@@ -111,7 +112,7 @@ def sanitise(docs: DataFrame, spans: DataFrame) -> DataFrame:
     affected = F.when(F.size("spans") > 0, readable("doc.text"))
     text = F.coalesce(F.arrow_udf(_replace_spans, "string")(affected, "spans"), "doc.text")
     rewritten = F.col("doc").withField("text", text).alias("doc")
-    return rows.join(spans, "doc_id", "left").select(rewritten).select("doc.*")
+    return annotated(rows, spans.where(F.size("spans") > 0), "doc_id").select(rewritten).select("doc.*")
 
 
 def _disclosures(texts: DataFrame, found: DataFrame, policy: Policy) -> DataFrame:
