@@ -10,6 +10,7 @@ from shelfrank.functions.weights import zero_if_cancelled
 from shelfrank.model import Model
 from shelfrank.operators.interactions import PAIR, Baskets, distinct_users
 from shelfrank.operators.recommend import LIST_LENGTH
+from shelfrank.plans.box_search import BoxSearch
 from shelfrank.plans.dot_search import DotSearch
 from shelfrank.plans.lineage import Measured, materialize
 from shelfrank.plans.skew import lookup, point_lookup
@@ -17,6 +18,8 @@ from shelfrank.plans.skew import lookup, point_lookup
 # How far the first pass reads into one basket, and into one product's audience.
 _BASKET_DEPTH = 128
 _AUDIENCE_DEPTH = 960
+# Boxes in more dimensions than this exclude too little to pay.
+_MOST_BOXED_BASKETS = 8
 # Review weights are whole hundredths, which makes overlaps exact and their ties true ties.
 _UNITS_PER_POINT = 100
 # A cosine below this is the floating point trace of terms that cancel.
@@ -65,7 +68,20 @@ def _nearest_products(
     probes = cells.select(
         product.alias("src"), "user_id", coefficient.alias("coefficient"), F.lit(length).alias("length")
     )
-    return search.top(probes, _BASKET_DEPTH, slack=4).withColumnRenamed("item", "dst")
+    return _searched(search, probes, baskets, length).withColumnRenamed("item", "dst")
+
+
+def _searched(search: DotSearch, probes: DataFrame, baskets: Baskets, length: int) -> DataFrame:
+    """Products in several busy baskets are searched by boxes, the others by the heads of their baskets."""
+    if baskets.any_busy:
+        busy = baskets.linked.frame.where(baskets.is_busy)
+        memberships = busy.groupBy(F.col("product_id").alias("src")).count()
+        boxed = materialize(memberships.where(F.col("count").between(2, _MOST_BOXED_BASKETS)).select("src"))
+        if boxed.rows:
+            boxes = BoxSearch(search, distinct_users(busy))
+            others = search.top(lookup(probes, boxed, "src", "left_anti"), _BASKET_DEPTH, slack=4)
+            return others.unionByName(boxes.top(lookup(probes, boxed, "src", "left_semi"), length))
+    return search.top(probes, _BASKET_DEPTH, slack=4)
 
 
 def similar_users(baskets: Baskets, users: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
