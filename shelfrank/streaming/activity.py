@@ -33,12 +33,14 @@ class CategoryActivity(StreamJob):
     def transform(self, feed: DataFrame) -> DataFrame:
         """A stream cannot count distinct values, but it can drop repeats and count what is left.
 
-        So each event gives two facts, "this event" and "this user", and each fact passes once.
+        So each event gives two facts, "this event" and "this user", and each fact passes once. An
+        anonymous event gives only the first, or all of a day and category would meet in one task.
         """
         is_event = F.col("is_event")
         return (
             stream_lookup(feed.where(F.col("op") == "add"), self._categories, "product_id", "event_id")
             .withColumn("is_event", F.explode(F.lit([True, False])))
+            .where(is_event | F.col("user_id").isNotNull())
             .select(
                 _utc_day(F.unix_micros("event_time")).alias("review_day"),
                 "category",
