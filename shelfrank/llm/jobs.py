@@ -104,7 +104,8 @@ def mix_sources(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     sizes = checkpointed(mixing.document_sizes(docs))
     rates = mixing.repetition_rates(mixing.weighted_sources(sizes, SOURCE_WEIGHTS))
-    taken = mixing.repeat_documents(sizes, rates, seed).groupBy("doc_id").agg(F.sum("size").alias("taken"))
+    mixed = mixing.repeat_documents(sizes, mixing.with_closest_seeds(rates, sizes, seed))
+    taken = mixed.groupBy("doc_id").agg(F.sum("size").alias("taken"))
     keyed_sizes, keyed_rates = (rows.withColumn("source", F.struct("source")) for rows in (sizes, rates))
     return (
         lookup(keyed_sizes, keyed_rates, "source")

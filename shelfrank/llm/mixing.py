@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.corpus import distinct_documents, one_row_per_id
@@ -67,25 +67,56 @@ def repetition_rates(sources: DataFrame, budget: float = 1.5, most_repeats: floa
     return measured.frame.select("source", "source_size", "weight", target.alias("target"), rate.alias("rate"))
 
 
+def with_closest_seeds(rates: DataFrame, sizes: DataFrame, seed: int = 0, tries: int = 32) -> DataFrame:
+    """Give each source the ``seed``, out of ``tries``, whose draws bring its words closest to the target.
+
+    With a single seed, a source of few, uneven documents can miss by far. Choosing among whole draws
+    (rejective sampling; Fuller, 2009) mends that, and hardly moves the chances of a document that is
+    small within its source. All seeds are tried in one partial aggregate. Ties go to the first, and
+    so does a source without documents. Another ``seed`` gives other tries.
+    """
+    if tries < 1:
+        raise ValueError(f"At least one seed must be tried: {tries}")
+    seeds = [F.lit(seed * tries + number) for number in range(tries)]
+    keyed = materialize(rates.drop("seed").select("*", _source_key()))
+    drawn = (F.sum(F.col("size") * _copies(candidate)) for candidate in seeds)
+    misses = F.transform(F.array(*drawn), lambda words: F.abs(words - F.col("target")))
+    closest = (
+        lookup(sizes.select("doc_id", "size", _source_key()), keyed, "source_key")
+        .groupBy("source_key", "target")
+        .agg(misses.alias("misses"))
+        .select("source_key", (F.array_position("misses", F.array_min("misses")) - 1).cast("int").alias("seed"))
+    )
+    chosen = seeds[0] + F.coalesce("seed", F.lit(0))
+    return keyed.frame.join(closest, "source_key", "left").withColumn("seed", chosen).drop("source_key")
+
+
 def repeat_documents(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """Emit each document floor(rate) times, and once more with the fraction as probability.
 
-    The draw is a hash of ``seed`` and doc_id, so reruns and repeated tasks agree. All columns are
-    kept, and ``copy`` numbers a document's rows from 1, in place of any column of that name.
-    Documents without an id, or of a source that has no rate, are not emitted; rows that share an
-    id count once. An empty table gives an empty one.
+    The draw is a hash of doc_id and of the source's ``seed`` in ``rates``, or else of the given one,
+    so reruns and repeated tasks agree. All columns are kept, and ``copy`` numbers a document's rows
+    from 1, in place of any column of that name. Documents without an id, or of a source that has no
+    rate, are not emitted; rows that share an id count once. An empty table gives an empty one.
     """
     content = [name for name in ("text",) if name in docs.columns]
-    # Within a struct, a null source equals a null source.
-    source = F.struct("source").alias("source_key")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")), 64 - _DRAW_BITS)
-    drawn = one_row_per_id(docs, "doc_id", *content).drop("copy")
-    drawn = drawn.select(source, draw.alias("draw"), F.struct("*").alias("row"))
-
-    lucky = F.col("draw") / float(1 << _DRAW_BITS) < F.col("rate") - F.floor("rate")
+    rows = one_row_per_id(docs, "doc_id", *content).drop("copy")
+    own_seed = F.col("seed") if "seed" in rates.columns else F.lit(seed)
+    keyed = materialize(rates.select(_source_key(), "rate", own_seed.alias("seed")))
     return (
-        lookup(drawn, rates.select(source, "rate"), "source_key")
-        .select("row", (F.floor("rate") + lucky.cast("int")).cast("int").alias("copies"))
+        lookup(rows.select(_source_key(), "doc_id", F.struct("*").alias("row")), keyed, "source_key")
+        .select("row", _copies(F.col("seed")).alias("copies"))
         .where("copies > 0")
         .select("row.*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     )
+
+
+def _copies(seed: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(seed, F.col("doc_id").cast("long")), 64 - _DRAW_BITS)
+    lucky = draw / float(1 << _DRAW_BITS) < F.col("rate") - F.floor("rate")
+    return (F.floor("rate") + lucky.cast("int")).cast("int")
+
+
+def _source_key() -> Column:
+    """Within a struct, a null source equals a null source."""
+    return F.struct("source").alias("source_key")

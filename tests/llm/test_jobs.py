@@ -119,6 +119,11 @@ def test_the_mix_comes_near_its_budget(result):
     assert sum(row["taken"] for row in rows) == pytest.approx(1.5 * sum(row["size"] for row in rows), rel=0.1)
 
 
+def test_each_source_comes_near_its_target(spark, medium_shop):
+    sources = jobs.mix_sources(spark, medium_shop).groupBy("source_size", "target").agg(F.sum("taken")).collect()
+    assert [taken for _, _, taken in sources] == pytest.approx([target for _, target, _ in sources], rel=0.05)
+
+
 def test_toxicity_is_found_in_held_out_documents(spark, medium_shop):
     scored = jobs.score_toxicity(spark, medium_shop).join(read_table(spark, medium_shop, "labels"), "doc_id")
     outcomes = Counter(map(tuple, scored.where("held_out").select("toxic", "predicted").collect()))
