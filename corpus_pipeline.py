@@ -15,7 +15,7 @@ from shelfrank.llm.corpus import read_table, without
 from shelfrank.llm.decontamination import contamination
 from shelfrank.llm.jobs import SOURCE_WEIGHTS, fit_toxicity
 from shelfrank.llm.phrase_index import PhraseIndex
-from shelfrank.plans.lineage import scratch_folder
+from shelfrank.plans.lineage import checkpointed, scratch_folder
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +46,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Emit each document as often as its source's weight asks; ``copy`` numbers its rows."""
-    sources = mixing.weighted_sources(mixing.document_sizes(docs), SOURCE_WEIGHTS)
-    return mixing.repeat_documents(docs, mixing.repetition_rates(sources))
+    sizes = checkpointed(mixing.document_sizes(docs))
+    rates = mixing.repetition_rates(mixing.weighted_sources(sizes, SOURCE_WEIGHTS))
+    return mixing.repeat_documents(docs, mixing.with_closest_seeds(rates, sizes))
 
 
 STAGES = [
