@@ -11,6 +11,7 @@ paragraph that two articles both quote. Where the markup names these parts, it h
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import islice
 from os.path import commonprefix
 
@@ -29,6 +30,7 @@ from shelfrank.llm.url_rules import host_of, path_of
 from shelfrank.llm.words import text_pieces
 
 _RUN_PAGES = 64
+_CACHED_MASKS = 256
 _OUTLINES = pa.schema({"page_id": pa.int64(), "hashes": pa.binary(), "roles": pa.binary()})
 _SHARED = pa.schema({"page_id": pa.int64(), "shared": pa.list_(pa.int32())})
 _EXTRACTED = pa.schema(
@@ -91,11 +93,22 @@ def _common_start(own: np.ndarray, other: np.ndarray) -> int:
 
 
 def _prefix_lengths(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence of ``own`` with each prefix of ``other``."""
-    lengths = np.zeros(len(other) + 1, np.int32)
-    for line in own:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (other == line)))
-    return lengths
+    """The length of the longest common subsequence of ``own`` with each prefix of ``other``.
+
+    A row of the usual table is held as one integer, with a bit set wherever the length does not grow,
+    and a few operations on it give the next row (Hyyrö, "Bit-parallel LCS-length computation", 2004).
+    """
+
+    @lru_cache(_CACHED_MASKS)
+    def places_of(line: int) -> int:
+        return int.from_bytes(np.packbits(other == line, bitorder="little").tobytes(), "little")
+
+    level = everywhere = (1 << len(other)) - 1
+    for line in own.tolist():
+        matched = level & places_of(line)
+        level = ((level + matched) | (level ^ matched)) & everywhere
+    steps = np.frombuffer((level ^ everywhere).to_bytes(len(other) // 8 + 1, "little"), np.uint8)
+    return np.append(0, np.cumsum(np.unpackbits(steps, count=len(other), bitorder="little"), dtype=np.int64))
 
 
 def _lines(page: str, trust_markup: bool) -> list[tuple[str, Role]]:

@@ -33,6 +33,13 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
     assert len(positions) == longest(0, 0) and all(own[position] in remaining for position in positions)
 
 
+def test_long_tables_of_repeated_cells_are_aligned_whole():
+    draw = np.random.default_rng(2)
+    own = draw.integers(10, size=30_000)
+    other = own[draw.random(len(own)) < 0.8]
+    assert own[sorted(aligned_positions(own, other))].tolist() == other.tolist()
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
