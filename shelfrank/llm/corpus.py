@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from functools import cached_property
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from shelfrank.llm.layout import join_counted
 from shelfrank.llm.sparse_joins import excluding
 from shelfrank.plans.lineage import Measured, materialize, measure
 from shelfrank.plans.ordering import top_per_group
+from shelfrank.plans.parallel import union_all
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,13 +67,13 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 class ExactCopies:
     """A corpus split into the first document with each text and the later copies of it.
 
-    ``originals`` has doc_id and text, ``copies`` has doc_id and original_id.
+    ``texts`` and ``originals`` have doc_id and text, ``copies`` has doc_id and original_id.
     """
 
-    originals: DataFrame
+    texts: DataFrame
     copies: Measured
     original_count: int
-    original_bytes: int
+    text_bytes: int
 
     @classmethod
     def of(cls, texts: DataFrame) -> ExactCopies:
@@ -85,8 +89,34 @@ class ExactCopies:
         later = join_counted(digests.frame, repeated, "digest").where("doc_id != original_id")
         copies = materialize(later.select("doc_id", "original_id", "size"), total=total)
         return cls(
-            excluding(texts, measure(copies.frame.select("doc_id"))),
+            texts,
             copies.select("doc_id", "original_id"),
             digests.rows - copies.rows,
-            digests.metrics["total"] - copies.metrics["total"],
+            digests.metrics["total"],
         )
+
+    @cached_property
+    def originals(self) -> DataFrame:
+        return excluding(self.texts, self._copy_ids)
+
+    def for_shuffle(self) -> tuple[DataFrame, int]:
+        """Texts and their bytes, for a caller that groups them by id and calls ``without_copies`` on each group.
+
+        Copies that are too many to broadcast stay in, each with a second row whose text is null.
+        That spares the texts another shuffle for an anti-join.
+        """
+        if self._copy_ids.is_small:
+            return self.originals, self.text_bytes - self.copies.metrics["total"]
+        return union_all([self.texts, self._copy_ids.frame]), self.text_bytes
+
+    @cached_property
+    def _copy_ids(self) -> Measured:
+        return measure(self.copies.frame.select("doc_id"))
+
+
+def without_copies(group: pa.Table) -> pa.Table:
+    """The originals among rows of ``ExactCopies.for_shuffle``, of which there may be none."""
+    if not group["text"].null_count:
+        return group
+    copy_ids = group["doc_id"].filter(group["text"].is_null()).combine_chunks()
+    return group.filter(pc.invert(pc.is_in(group["doc_id"], copy_ids)))

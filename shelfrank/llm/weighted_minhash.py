@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfrank.llm.arrays import as_blobs, bounds_of, chain, from_blobs, mix, run_starts
-from shelfrank.llm.corpus import ExactCopies
+from shelfrank.llm.corpus import ExactCopies, without_copies
 from shelfrank.llm.layout import shuffle_partitions
 from shelfrank.llm.words import Words, text_pieces
 
@@ -77,17 +77,18 @@ def sketches(corpus: ExactCopies, similarity: Similarity) -> DataFrame:
     That takes at least the threshold's share of its weight in shingles that other texts hold too,
     so leaving out all other texts loses no pair. Exact copies count as one text.
     """
-    spark, n_texts = corpus.originals.sparkSession, corpus.original_count
-    n_blocks = max(shuffle_partitions(spark), math.ceil(corpus.original_bytes / _BLOCK_BYTES))
+    (texts, n_bytes), n_texts = corpus.for_shuffle(), corpus.original_count
+    n_blocks = max(shuffle_partitions(texts.sparkSession), math.ceil(n_bytes / _BLOCK_BYTES))
 
     def dealt_evenly(rows: DataFrame, key: str) -> GroupedData:
         return rows.repartitionById(min(n_blocks, _MOST_TASKS), key).groupBy(key)
 
-    blocks = dealt_evenly(corpus.originals.withColumn("block", F.pmod(F.hash("doc_id"), F.lit(n_blocks))), "block")
-    questions = blocks.applyInArrow(lambda block: _ask(block, similarity, n_buckets=n_blocks), _QUESTIONS)
+    blocks = dealt_evenly(texts.withColumn("block", F.pmod(F.hash("doc_id"), F.lit(n_blocks))), "block")
+    questions = blocks.applyInArrow(lambda block: _ask(without_copies(block), similarity, n_blocks), _QUESTIONS)
     answers = dealt_evenly(questions, "bucket").applyInArrow(_answer, _ANSWERS)
     return blocks.cogroup(dealt_evenly(answers, "block")).applyInArrow(
-        lambda block, totals: _sketch_block(block, totals, similarity, n_texts), from_arrow_schema(_SKETCHES)
+        lambda block, totals: _sketch_block(without_copies(block), totals, similarity, n_texts),
+        from_arrow_schema(_SKETCHES),
     )
 
 
@@ -127,6 +128,8 @@ def _term_counts(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _ask(block: pa.Table, similarity: Similarity, n_buckets: int) -> pa.Table:
+    if not len(block):
+        return pa.table({})
     vocabulary, counts = np.unique(_term_counts(block, similarity.shingle_words)[0], return_counts=True)
     buckets = (vocabulary >> np.uint64(32)).view(np.int64) * n_buckets >> 32
     starts = np.flatnonzero(run_starts(buckets))
@@ -151,7 +154,8 @@ def _answer(bucket: pa.Table) -> pa.Table:
 
 
 def _sketch_block(block: pa.Table, answers: pa.Table, similarity: Similarity, n_texts: int) -> pa.Table:
-    return pa.Table.from_pylist(list(_sketch_rows(block, answers, similarity, n_texts)), _SKETCHES)
+    rows = _sketch_rows(block, answers, similarity, n_texts) if len(block) else ()
+    return pa.Table.from_pylist(list(rows), _SKETCHES)
 
 
 def _sketch_rows(block: pa.Table, answers: pa.Table, similarity: Similarity, n_texts: int) -> Iterator[dict]:

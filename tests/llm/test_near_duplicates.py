@@ -103,3 +103,16 @@ def test_texts_are_shuffled_once_for_both_counting_and_sketching(spark, small_sh
     sketched.explain()
     plan = capsys.readouterr().out.split("Initial Plan")[0]
     assert plan.count("ReusedExchange") == plan.count("FileScan") == 1 and plan.count("- Exchange") == 3
+
+
+def test_copies_too_many_to_broadcast_cost_no_further_shuffle(scattered, small_shop, capsys):
+    sketched = sketches(ExactCopies.of(texts_of(read_table(scattered, small_shop, "documents"))), Similarity())
+    sketched.collect()
+    sketched.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert plan.count("ReusedExchange") == plan.count("FileScan") == 1 and plan.count("- Exchange") == 3
+
+
+def test_blocks_of_nothing_but_copies(scattered):
+    texts = dict.fromkeys(range(40), "one text over and over again")
+    assert dict(near_duplicates.duplicate_classes(documents(scattered, texts)).collect()) == dict.fromkeys(texts, 0)
