@@ -54,3 +54,24 @@ def test_copies_follow_the_rates_whatever_the_plan(spark, scattered):
     assert emitted == mixed(scattered, seed=0) != mixed(spark, seed=1)
     assert {row[1:] for row in emitted} == {("hot", 1), ("hot", 2), (None, 1), ("whole", 1), ("whole", 2)}
     assert Counter(row.source for row in emitted) == pytest.approx({"hot": 2500, None: 500, "whole": 2000}, abs=60)
+
+
+def test_each_source_gets_the_first_of_its_closest_seeds(spark, scattered):
+    draw = random.Random(8)
+    rows = [(n, ["a", None, "whole"][n % 3], int(40 * draw.paretovariate(1.2))) for n in range(90)]
+    rates = {"a": 0.6, None: 1.3, "whole": 2.0, "absent": 0.5}
+    targets = {source: rate * sum(row[2] for row in rows if row[1] == source) for source, rate in rates.items()}
+
+    def tables(session):
+        rated = [(source, rates[source], targets[source]) for source in rates]
+        sizes = table(session, rows, "doc_id long, source string, size long")
+        return table(session, rated, "source string, rate double, target double"), sizes
+
+    def words_taken(seed):
+        rated, sizes = tables(spark)
+        return Counter(dict(mixing.repeat_documents(sizes, rated, seed).groupBy("source").sum("size").collect()))
+
+    taken = {seed: words_taken(seed) for seed in range(4, 8)}
+    expected = {source: min(taken, key=lambda seed: abs(taken[seed][source] - targets[source])) for source in rates}
+    chosen = mixing.with_closest_seeds(*tables(scattered), seed=1, tries=4)
+    assert dict(chosen.select("source", "seed").collect()) == expected
