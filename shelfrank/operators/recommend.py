@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.numbers import best_first, never_rising, zero_if_null
+from shelfrank.functions.numbers import best_first, zero_if_null
 from shelfrank.functions.weights import zero_if_cancelled
 from shelfrank.model import Model
 from shelfrank.operators.interactions import PAIR, Baskets, distinct_users
@@ -114,36 +114,28 @@ class Recommender:
         users: DataFrame,
         length: int = LIST_LENGTH,
         reviews: DataFrame | None = None,
-        edges_per_product: int | None = None,
     ) -> Recommender:
-        """Serve each user named in ``users``. Newer ``reviews`` may replace the model's histories.
-
-        With ``edges_per_product``, scores are estimates from so many of each product's strongest edges.
-        """
+        """Serve each user named in ``users``. Newer ``reviews`` may replace the model's histories."""
         if length < 0:
             raise ValueError(f"A list cannot have a negative length: {length}")
         targets = distinct_users(users).withColumn("length", F.lit(length))
-        return cls.for_targets(model, targets, reviews, edges_per_product)
+        return cls.for_targets(model, targets, reviews)
 
     @classmethod
-    def for_targets(
-        cls, model: Model, targets: DataFrame, reviews: DataFrame | None = None, edges_per_product: int | None = None
-    ) -> Recommender:
+    def for_targets(cls, model: Model, targets: DataFrame, reviews: DataFrame | None = None) -> Recommender:
         """Serve one row per user, each with a list ``length`` of its own."""
         reviewed = (model.edges if reviews is None else reviews).select(*PAIR)
 
-        def gather() -> tuple[Measured, Measured, Measured, Neighbourhood | None]:
+        def gather() -> tuple[Measured, Measured, Neighbourhood]:
             stored = materialize(targets, longest=zero_if_null(F.max("length")))
             own = lookup(reviewed, stored.select("user_id"), "user_id", "left_semi")
             histories = materialize(own.distinct())
             seen = histories.where(F.col("product_id").isNotNull())
-            return stored, histories, seen, None if edges_per_product else Neighbourhood.of(model.baskets, seen)
+            return stored, histories, Neighbourhood.of(model.baskets, seen)
 
         # The products are ranked meanwhile; neither step needs the other.
-        (stored, histories, seen, whole), ranks = concurrently(model.spark, gather, lambda: model.recommendable)
-        return cls(
-            model, stored, histories, whole or Neighbourhood.strongest(model.baskets, seen, ranks, edges_per_product)
-        )
+        gathered, _ = concurrently(model.spark, gather, lambda: model.recommendable)
+        return cls(model, *gathered)
 
     @property
     def longest(self) -> int:
@@ -280,18 +272,3 @@ class Recommender:
     def _as_lists(found: DataFrame) -> DataFrame:
         names = zip(("item", "dot", "boost", "score"), ("product_id", *SCORES))
         return found.withColumnsRenamed(dict(names))
-
-
-def estimated_lists(model: Model, users: DataFrame, length: int = LIST_LENGTH, edges_per_place: int = 3) -> DataFrame:
-    """Warm lists from each product's ``edges_per_place * length`` strongest edges, at any size of input.
-
-    A user whose list comes out short that way gets the exact one.
-    """
-    recommender = Recommender.for_users(model, users, length, edges_per_product=max(edges_per_place * length, 1))
-    estimated = recommender.warm()
-    complete = estimated.where(F.col("position") == length)
-    short = materialize(recommender.warm_users.frame.join(complete, "user_id", "left_anti"))
-    lists = [lookup(estimated, short, "user_id", "left_anti")]
-    if short.rows:
-        lists.append(Recommender.for_users(model, short.frame, length).warm())
-    return union_all(lists).withColumn("final_score", never_rising("final_score", "user_id"))
