@@ -3,6 +3,7 @@
 Pages of one host with similar paths come from one template. Each page is aligned with its nearest
 such neighbours by the longest common subsequence of their text lines, and the aligned lines go.
 Neighbours exchange only line hashes, and a host of any size is cut into short runs of pages.
+Copies of a page take one place among the neighbours, and all lose the same lines.
 
 Differencing cannot see adverts and comments that change from page to page, and it would take a
 paragraph that two articles both quote. Where the markup names these parts, it has the last word.
@@ -10,6 +11,7 @@ paragraph that two articles both quote. Where the markup names these parts, it h
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
@@ -18,21 +20,29 @@ from os.path import commonprefix
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfrank.llm.corpus import one_row_per_id, readable
-from shelfrank.llm.layout import with_place
+from shelfrank.llm.layout import join_counted, with_place
 from shelfrank.llm.page_lines import Role, page_lines
 from shelfrank.llm.sparse_joins import annotated
 from shelfrank.llm.url_rules import host_of, path_of
 from shelfrank.llm.words import text_pieces
+from shelfrank.plans.lineage import checkpointed, materialize
+from shelfrank.plans.parallel import union_all
+from shelfrank.plans.skew import point_lookup
 
 _RUN_PAGES = 64
 _CACHED_MASKS = 256
-_OUTLINES = pa.schema({"page_id": pa.int64(), "hashes": pa.binary(), "roles": pa.binary()})
-_SHARED = pa.schema({"page_id": pa.int64(), "shared": pa.list_(pa.int32())})
+_REACH_GROWTH = 16
+_OUTLINES = pa.schema({"page_id": pa.int64(), "family": pa.binary(), "hashes": pa.binary(), "roles": pa.binary()})
+# Partners sort nearest first. ``shared`` numbers the lines that are not furniture; ``furniture`` holds hashes.
+_PARTNER = pa.struct(
+    {"distance": pa.list_(pa.int64()), "shared": pa.list_(pa.int32()), "furniture": pa.list_(pa.int64())}
+)
+_FOUND = pa.schema({"page_id": pa.int64(), "partners": pa.list_(_PARTNER), "goes_on": pa.bool_()})
 _EXTRACTED = pa.schema(
     {"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "n_shared": pa.int64(), "n_marked": pa.int64()}
 )
@@ -41,10 +51,11 @@ _EXTRACTED = pa.schema(
 def main_texts(pages: DataFrame, partners: int = 2, trust_markup: bool = True) -> DataFrame:
     """page_id, url and main ``text`` of each row of page_id, url and html, its lines joined by a space.
 
-    A line is deleted if it is aligned in each of the page's nearest ``partners``. A neighbour that
-    would leave nothing of the page is a copy of it, and is passed over. With ``trust_markup``, prose
-    inside an article is never deleted, and what is marked as furniture goes even if it is not
-    shared. ``n_shared`` and ``n_marked`` count the lines that went for either reason.
+    A line is deleted if it is aligned in each of the page's nearest ``partners``. Pages of a host that
+    differ at most in their furniture are copies, and the first stands for all. A neighbour that would
+    leave nothing of the page is passed over, and the search goes on, if need be through the whole host.
+    With ``trust_markup``, prose inside an article is never deleted, and what is marked as furniture goes
+    even if it is not shared. ``n_shared`` and ``n_marked`` count the lines that went for either reason.
 
     A page without a host, or alone on it, has no partner. Null html is empty. Pages without an id
     are left out, pages that share one count once, other columns are ignored, and an empty table
@@ -56,22 +67,66 @@ def main_texts(pages: DataFrame, partners: int = 2, trust_markup: bool = True) -
     rows = rows.select("page_id", "url", readable("html").alias("text"))
     urls = rows.select("page_id", host_of("url").alias("host"), path_of("url").alias("path")).where("host != ''")
 
-    # A page near the end of its run also serves as a neighbour in the adjoining one.
-    reach = partners + 1
-    first_run, last_run = (F.floor((F.col("place") + step) / _RUN_PAGES) for step in (-reach, reach))
-    shared = (
-        rows.select("page_id", "text")
+    outlines = checkpointed(
+        rows.select("page_id", host_of("url").alias("host"), "text")
+        .where("host != ''")
         .mapInArrow(lambda batches: _outline(batches, trust_markup), from_arrow_schema(_OUTLINES))
-        .join(with_place(urls, "host", "path", "page_id").hint("merge"), "page_id")
-        .withColumn("run", F.explode(F.sequence(first_run, last_run)))
-        .groupBy("run")
-        .applyInArrow(lambda run: _difference(run, partners, reach), from_arrow_schema(_SHARED))
     )
+    members = outlines.select("page_id", "family")
+    families = checkpointed(
+        members.join(urls.hint("merge"), "page_id")
+        .groupBy("family")
+        .agg(F.min(F.struct("host", "path", "page_id")).alias("first"), F.count("*").alias("occurrences"))
+        .select("first.*", F.when(F.col("occurrences") > 1, F.col("family")).alias("family"), "occurrences")
+    )
+    places = with_place(families.select("page_id", "host", "path"), "host", "path", "page_id")
+    found = _shared_with_partners(outlines.drop("family"), places, partners)
+    copied = families.where("occurrences > 1").drop("host", "path").join(found.hint("merge"), "page_id")
+    copies = join_counted(members, copied.withColumnRenamed("page_id", "first_id"), "family")
+    shared = union_all([found, copies.where("page_id != first_id").select(found.columns)])
     return annotated(rows, shared, "page_id").mapInArrow(
         lambda batches: _extract(batches, trust_markup), from_arrow_schema(_EXTRACTED)
     )
 
 
+def _shared_with_partners(outlines: DataFrame, places: DataFrame, partners: int) -> DataFrame:
+    """page_id, ``shared`` and ``furniture`` of the placed pages that have lines in common with all their partners."""
+    reach, finished = partners + 1, []
+    pages = outlines.join(places.hint("merge"), "page_id").withColumn("asks", F.lit(True))
+    while True:
+        found = materialize(_partners_within(pages, partners, reach), searching=F.count_if("searching"))
+        finished.append(found.frame.where(~F.col("searching")))
+        if not found.metrics["searching"]:
+            return union_all(finished).where("size(shared) > 0 OR size(furniture) > 0").drop("searching")
+        reach *= _REACH_GROWTH
+        asking = materialize(found.frame.where("searching").select("page_id", F.lit(True).alias("asks")))
+        runs = places.join(asking.for_join(), "page_id").select(_runs_within(reach).alias("run")).distinct()
+        around = places.withColumn("run", F.floor(F.col("place") / _RUN_PAGES)).join(runs.hint("merge"), "run")
+        wanted = materialize(around.drop("run").join(asking.for_join(), "page_id", "left"))
+        pages = point_lookup(wanted, outlines, ["page_id"], largest=1)
+
+
+def _partners_within(pages: DataFrame, partners: int, reach: int) -> DataFrame:
+    """What each page that ``asks`` shares with its partners in reach, and whether it is still ``searching``."""
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("partners"))), 1, partners)
+    in_all = [
+        F.aggregate(nearest[name], F.get(nearest[name], 0), lambda a, b: F.array_intersect(a, b)).alias(name)
+        for name in ("shared", "furniture")
+    ]
+    return (
+        pages.withColumn("run", _runs_within(reach))
+        .groupBy("run")
+        .applyInArrow(lambda run: _difference(run, partners, reach), from_arrow_schema(_FOUND))
+        .groupBy("page_id")
+        .agg(*in_all, (F.bool_or("goes_on") & (F.size(nearest) < partners)).alias("searching"))
+    )
+
+
+def _runs_within(reach: int) -> Column:
+    first, last = (F.floor((F.col("place") + step) / _RUN_PAGES) for step in (-reach, reach))
+    return F.explode(F.sequence(F.greatest(first, F.lit(0)), last))
+
+
 def aligned_positions(own: np.ndarray, other: np.ndarray) -> list[int]:
     """The positions in ``own`` of a longest common subsequence, in linear space (Hirschberg, 1975)."""
     head = _common_start(own, other)
@@ -121,31 +176,58 @@ def _outline(batches: Iterator[pa.RecordBatch], trust_markup: bool) -> Iterator[
         pages = [_lines(page, trust_markup) for page in batch["text"].to_pylist()]
         hashes = [b"".join(xxhash.xxh3_64_digest(text.encode()) for text, _ in lines) for lines in pages]
         roles = [bytes(role for _, role in lines) for lines in pages]
-        yield pa.record_batch([batch["page_id"], hashes, roles], _OUTLINES)
+        families = list(map(_family, batch["host"].to_pylist(), hashes, roles))
+        yield pa.record_batch([batch["page_id"], families, hashes, roles], _OUTLINES)
+
+
+def _family(host: str, hashes: bytes, roles: bytes) -> bytes:
+    """A digest that the copies of a page on one host have in common."""
+    content = np.frombuffer(hashes, np.int64)[np.frombuffer(roles, np.uint8) != Role.FURNITURE]
+    return xxhash.xxh3_128_digest(xxhash.xxh3_128_digest(host.encode()) + content.tobytes())
 
 
 def _difference(run: pa.Table, partners: int, reach: int) -> pa.Table:
-    pages, found = run.sort_by("place").to_pylist(), []
-    hashes = [np.frombuffer(page["hashes"], np.int64).tolist() for page in pages]
-    for number, page in enumerate(pages):
-        if page["place"] // _RUN_PAGES != page["run"]:
+    """Each asking page's nearest partners in one run, and whether its host ``goes_on`` to the end of the reach."""
+    pages = [page | {"hashes": np.frombuffer(page["hashes"], np.int64).tolist()} for page in run.to_pylist()]
+    start, by_place, found = pages[0]["run"] * _RUN_PAGES, {page["place"]: page for page in pages}, []
+    for page in pages:
+        content = [position for position, role in enumerate(page["roles"]) if role != Role.FURNITURE]
+        if not (page["asks"] and content):
             continue
-        content = {position for position, role in enumerate(page["roles"]) if role != Role.FURNITURE}
-        alignments = (_shared_lines(hashes[number], hashes[other]) for other in _nearest(pages, number, reach))
-        telling = list(islice((shared for shared in alignments if not content <= shared), partners))
-        if telling and (shared := set.intersection(*telling)):
-            found.append({"page_id": page["page_id"], "shared": sorted(shared)})
-    return pa.Table.from_pylist(found, _SHARED)
-
-
-def _nearest(pages: list[dict], number: int, reach: int) -> list[int]:
-    """A page's neighbours on its host: by the length of the common start of the paths, then by order."""
-    page = pages[number]
-    around = range(max(0, number - reach), min(len(pages), number + reach + 1))
-    neighbours = [other for other in around if other != number and pages[other]["host"] == page["host"]]
-    return sorted(
-        neighbours, key=lambda other: (-len(commonprefix([page["path"], pages[other]["path"]])), abs(other - number))
-    )
+        place = page["place"]
+        around = map(by_place.get, range(max(start, place - reach), min(start + _RUN_PAGES, place + reach + 1)))
+        neighbours = [other for other in around if other and other is not page and other["host"] == page["host"]]
+        goes_on = any(abs(other["place"] - place) == reach for other in neighbours)
+        nearest = list(islice(_telling(page, content, neighbours), partners))
+        found.append({"page_id": page["page_id"], "partners": nearest, "goes_on": goes_on})
+    return pa.Table.from_pylist(found, _FOUND)
+
+
+def _telling(page: dict, content: list[int], neighbours: list[dict]) -> Iterator[dict]:
+    """The neighbours that leave some ``content``: by the length of the common start of the paths, then by order."""
+
+    def distance(other: dict) -> list[int]:
+        return [-len(commonprefix([page["path"], other["path"]])), abs(other["place"] - page["place"]), other["place"]]
+
+    furniture = [position for position, role in enumerate(page["roles"]) if role == Role.FURNITURE]
+    keys = _numbered([page["hashes"][position] for position in furniture])
+    for other in sorted(neighbours, key=distance):
+        aligned = _shared_lines(page["hashes"], other["hashes"])
+        if not aligned.issuperset(content):
+            yield {
+                "distance": distance(other),
+                "shared": [number for number, position in enumerate(content) if position in aligned],
+                "furniture": [key for key, position in zip(keys, furniture) if position in aligned],
+            }
+
+
+def _numbered(hashes: list[int]) -> list[int]:
+    """Hashes that tell the repeats of a line apart, whatever other lines stand between them."""
+    seen, keys = Counter(), []
+    for line in hashes:
+        keys.append(line ^ seen[line])
+        seen[line] += 1
+    return keys
 
 
 def _shared_lines(own: list[int], other: list[int]) -> set[int]:
@@ -161,11 +243,13 @@ def _shared_lines(own: list[int], other: list[int]) -> set[int]:
 def _extract(batches: Iterator[pa.RecordBatch], trust_markup: bool) -> Iterator[pa.RecordBatch]:
     for batch in text_pieces(batches):
         texts, n_shared, n_marked = [], [], []
-        for page, shared in zip(batch["text"].to_pylist(), batch["shared"].to_pylist()):
+        for page, shared, furniture in zip(*(batch[name].to_pylist() for name in ("text", "shared", "furniture"))):
             lines, shared = _lines(page, trust_markup), set(shared or ())
-            own = [line for position, line in enumerate(lines) if position not in shared or line[1] == Role.PROSE]
-            kept = [text for text, role in own if role != Role.FURNITURE]
+            content = enumerate(line for line in lines if line[1] != Role.FURNITURE)
+            kept = [text for number, (text, role) in content if number not in shared or role == Role.PROSE]
+            hashes = b"".join(xxhash.xxh3_64_digest(text.encode()) for text, role in lines if role == Role.FURNITURE)
+            marked = set(_numbered(np.frombuffer(hashes, np.int64).tolist())).difference(furniture or ())
             texts.append(" ".join(kept))
-            n_shared.append(len(lines) - len(own))
-            n_marked.append(len(own) - len(kept))
+            n_shared.append(len(lines) - len(kept) - len(marked))
+            n_marked.append(len(marked))
         yield pa.record_batch([batch["page_id"], batch["url"], texts, n_shared, n_marked], _EXTRACTED)

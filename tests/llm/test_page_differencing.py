@@ -88,3 +88,23 @@ def test_markup_protects_shared_prose_and_names_changing_furniture(spark):
     assert found == [("", 0, 0), *((f"Quote Own {number}", 2, 1) for number in range(3))]
     assert main_texts(pages, trust_markup=False).where("page_id = 1").first().text == "Advert 1 Own 1"
     assert main_texts(pages.limit(0)).isEmpty()
+
+
+def test_any_number_of_copies_lose_their_template(scattered):
+    rows = [(n, f"http://a.example/{n}", unmarked("Menu", f"Story {n}", "Imprint")) for n in range(3)]
+    expected = {n: (f"Story {n}", 2, 0) for n in range(3)}
+    for n in range(10, 160):
+        adverts = f"<aside>Advert {n}</aside>" * (n // 50)
+        rows.append((n, f"http://a.example/1?utm={n}", adverts + rows[1][2]))
+        expected[n] = ("Story 1", 2, n // 50)
+    found = {row[0]: row[2:] for row in main_texts(table(scattered, rows, PAGES)).collect()}
+    assert len(found.items() & expected.items()) == len(expected) == len(found)
+
+
+def test_the_search_goes_past_any_number_of_pages_that_hold_the_whole_page(spark):
+    rows = [(0, "http://a.example/post", unmarked("Menu", "Post", "Imprint"))]
+    rows += [(n, f"{rows[0][1]}?reply={n}", unmarked("Menu", "Post", f"Reply {n}", "Imprint")) for n in range(1, 150)]
+    rows += [(150, "http://a.example/story", unmarked("Menu", "Story", "Imprint"))]
+    rows += [(151, "http://a.example/void", unmarked("Menu", "Imprint"))]
+    found = {row.page_id: row.text for row in main_texts(table(spark, rows, PAGES)).collect()}
+    assert (found[0], found[150], found[151]) == ("Post", "Story", "Menu Imprint")
