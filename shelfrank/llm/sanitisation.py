@@ -20,24 +20,26 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.llm.arrays import as_lists, as_structs, bounds_of, ranges, sieve_slots
+from shelfrank.llm.arrays import chain, mix, sieve_slots
 from shelfrank.llm.corpus import distinct_documents, readable, texts_of
 from shelfrank.llm.identifiers import KINDS, PROTECTED, TELLTALE, mentions
 from shelfrank.llm.layout import join_counted
-from shelfrank.llm.sparse_joins import annotated
+from shelfrank.llm.sparse_joins import annotated, sieved
 from shelfrank.llm.words import Words, text_frequencies, text_pieces
 from shelfrank.plans.lineage import checkpointed, materialize
 from shelfrank.plans.skew import Groups, salted_join
 
 TERM = "term"
 
-_MENTIONS = (
-    "doc_id long, kind string, start long, end long, entity binary, "
-    "context array<struct<term: long, word: string>>"
-)
+_MENTIONS = "doc_id long, kind string, start long, end long, entity binary, context long, digest binary, sketch long"
+_SHINGLE_WORDS = 3
+_SKETCHED_AT_ONCE = 1024
+# Unrelated texts differ in about 32 bits of their sketches, and near copies in a few.
+_UNLIKE_BITS = 16
 _SIEVE_BITS = 25
 _COUNTING_BYTES = 4 << 20
 
@@ -47,8 +49,9 @@ class Policy:
     """What to protect, and how much may be disclosed about it.
 
     ``protected`` lists words or phrases to hide besides the direct identifiers. A term co-occurs
-    with an entity in a document if it stands within ``context_words`` of it. That must be seen in
-    ``min_support`` differently worded contexts, so that chance and copies prove nothing. A term is
+    with an entity if it stands anywhere in the same document. That must be seen in ``min_support``
+    differently worded documents, so that chance and copies prove nothing. Documents are worded alike
+    if they are near copies with the same ``context_words`` on each side of the entity. A term is
     generalised from a disclosure of ``generalise_from`` on, and removed from ``remove_from`` on.
     """
 
@@ -117,30 +120,48 @@ def sanitise(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 def _disclosures(texts: DataFrame, found: DataFrame, policy: Policy) -> DataFrame:
     """term, word, occurrences (documents) and the highest disclosure of each term above the threshold."""
-    documents = F.count_distinct("doc_id")
-    entities = found.groupBy("entity").agg(documents.alias("occurrences"))
-    together = materialize(
-        join_counted(found, entities.where(F.col("occurrences") >= policy.min_support), "entity")
-        .select("entity", "doc_id", "occurrences", F.xxhash64("context").alias("wording"), F.inline("context"))
-        .groupBy("entity", F.col("occurrences").alias("with_entity"), "term", "word")
-        .agg(documents.alias("with_both"), F.count_distinct("wording").alias("wordings"))
-        .where(F.least("with_both", "wordings") >= policy.min_support)
-    )
-    frequencies = (
+    threshold = min(policy.generalise_from, policy.remove_from)
+    information = F.log(F.lit(texts.count()) / F.col("with_entity"))
+    # A term in more documents than this stays below the threshold even if all the entity's documents hold it.
+    ceiling = F.ceil(F.col("with_entity") * F.exp((1 - threshold) * information))
+    holders = materialize(_holders(found, policy).withColumn("ceiling", ceiling), highest=F.max("ceiling"))
+    rare = checkpointed(
         texts.mapInArrow(_count_terms, "term long, texts long")
         .groupBy("term")
         .agg(F.sum("texts").alias("occurrences"))
+        .where(F.col("occurrences").between(policy.min_support, holders.metrics["highest"] or 0))
     )
-    information = F.log(F.lit(texts.count()) / F.col("with_entity"))
+    _, holding = sieved(texts, holders.select("doc_id"))
+    terms = holding.mapInArrow(
+        partial(_list_terms, sieve=_Sieve.of(rare), policy=policy), "doc_id long, term long, word string, within binary"
+    )
+    is_unlike = F.bit_count(F.bit_or("sketch").bitwiseXOR(F.bit_and("sketch"))) >= _UNLIKE_BITS
+    wordings = F.when(is_unlike, F.count("*")).otherwise(F.count_distinct("context"))
     disclosure = 1 + F.try_divide(F.log(F.col("with_both") / F.col("occurrences")), information)
     return (
-        salted_join(together.frame, frequencies, Groups.of(together, "term"))
+        salted_join(holders.frame, join_counted(terms, rare, "term"), Groups.of(holders, "doc_id"))
+        .where((F.col("occurrences") <= F.col("ceiling")) & ~F.col("within").eqNullSafe(F.col("entity")))
+        .groupBy("entity", "with_entity", "term", "occurrences")
+        .agg(F.min("word").alias("word"), F.sum("copies").alias("with_both"), wordings.alias("wordings"))
+        .where((F.col("wordings") >= policy.min_support) & (disclosure >= threshold))
         .groupBy("term", "occurrences")
         .agg(F.min("word").alias("word"), F.max(disclosure).alias("disclosure"))
-        .where(F.col("disclosure") >= min(policy.generalise_from, policy.remove_from))
     )
 
 
+def _holders(found: DataFrame, policy: Policy) -> DataFrame:
+    """A row for each recurring entity and each distinct text that holds it, which stands for all its ``copies``."""
+    held = checkpointed(
+        found.groupBy("entity", "doc_id", "digest", "sketch")
+        .agg(F.xxhash64(F.sort_array(F.collect_set("context"))).alias("context"))
+        .groupBy("entity", "digest", "sketch", "context")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    )
+    entities = held.groupBy("entity").agg(F.count("*").alias("occurrences"), F.sum("copies").alias("with_entity"))
+    recurring = entities.where(F.col("occurrences") >= policy.min_support)
+    return join_counted(held.drop("digest"), recurring, "entity").drop("occurrences")
+
+
 def _with_replacements(revealing: DataFrame, policy: Policy, taxonomy: DataFrame | None) -> DataFrame:
     general = F.when(F.col("word").rlike("^[0-9]+$"), "[NUMBER]").otherwise("[TERM]")
     if taxonomy is not None:
@@ -179,7 +200,7 @@ class _Sieve:
 
 
 def _find_mentions(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
-    """Each mention with the words around it. Its value leaves the task only as a digest."""
+    """Each mention with hashes of its context and of its whole text. Its value leaves the task only as a digest."""
     protected = policy.protected_pattern()
     if protected is None:
         batches = (batch.filter(pc.match_substring_regex(batch["text"], TELLTALE)) for batch in batches)
@@ -189,30 +210,79 @@ def _find_mentions(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterato
         if not found:
             continue
         rows, kinds, starts, ends, values = map(list, zip(*found))
+        holding, places = np.unique(rows, return_inverse=True)
+        holders = batch["text"].take(holding)
+        words = Words.folded(holders)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(rows),
                 "kind": kinds,
                 "start": starts,
                 "end": ends,
-                "entity": [hashlib.sha256(value.encode()).digest() for value in values],
-                "context": _contexts(batch["text"], *map(np.array, (rows, starts, ends)), policy.context_words),
+                "entity": list(map(_digest, values)),
+                "context": _contexts(words, places, np.array(starts), np.array(ends), policy.context_words),
+                "digest": pa.array(map(_digest, holders.to_pylist()), pa.binary()).take(places),
+                "sketch": pa.array(map(_sketch, words.shingles(_SHINGLE_WORDS)), pa.int64()).take(places),
             }
         )
 
 
-def _contexts(texts: pa.Array, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, reach: int) -> pa.Array:
-    words = Words.folded(texts)
+def _digest(text: str) -> bytes:
+    return hashlib.sha256(text.encode()).digest()
+
+
+def _sketch(shingles: np.ndarray) -> int:
+    """One bit of each of 64 min-hashes (Li and König, "b-bit minwise hashing", 2010)."""
+    least, seeds = np.full(64, np.iinfo(np.uint64).max, np.uint64), mix(np.arange(64, dtype=np.uint64))
+    for start in range(0, len(shingles), _SKETCHED_AT_ONCE):
+        least = np.minimum(least, mix(shingles[start : start + _SKETCHED_AT_ONCE, None] ^ seeds).min(axis=0))
+    return int(np.packbits(least % 2 == 1).view(np.int64)[0])
+
+
+def _words_of(words: Words, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of each mention's first word and of the first word after it."""
     numbers = np.arange(len(words.starts))
     # Shifted by the text's place in the batch, code points sort across all texts.
     word_starts, word_ends = (at + words.origins[words.texts_of(numbers)] for at in words.code_points(numbers))
-    before = np.searchsorted(word_ends, starts + words.origins[rows], "right")
-    after = np.searchsorted(word_starts, ends + words.origins[rows])
-    first = np.maximum(before - reach, words.bounds[rows])
-    counts = np.column_stack([before - first, np.minimum(reach, words.bounds[rows + 1] - after)])
-    around = ranges(np.column_stack([first, after]).ravel(), counts.ravel())
-    context = as_structs(term=words.hashes()[around].view(np.int64), word=words.strings().take(around))
-    return as_lists(context, bounds_of(counts.sum(axis=1)))
+    origins = words.origins[rows]
+    return np.searchsorted(word_ends, starts + origins, "right"), np.searchsorted(word_starts, ends + origins)
+
+
+def _contexts(words: Words, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, reach: int) -> np.ndarray:
+    (before, after), hashes = _words_of(words, rows, starts, ends), words.hashes()
+    first, last = np.maximum(before - reach, words.bounds[rows]), np.minimum(after + reach, words.bounds[rows + 1])
+    around = (hashes[a:b].tobytes() + hashes[c:d].tobytes() for a, b, c, d in zip(first, before, after, last))
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, around)), np.int64)
+
+
+def _list_terms(batches: Iterator[pa.RecordBatch], sieve: _Sieve, policy: Policy) -> Iterator[pa.RecordBatch]:
+    """The distinct terms of each text that pass the sieve. ``within`` names the entity that one is only a part of."""
+    protected = policy.protected_pattern()
+    for batch in text_pieces(batches):
+        words, texts = Words.folded(batch["text"]), batch["text"].to_pylist()
+        hashes = words.hashes()
+        passed = sieve.passing(hashes)
+        rows = words.texts_of(passed)
+        found = [(row, *mention) for row in np.unique(rows) for mention in mentions(texts[row], protected)]
+        if not found:
+            continue
+        owners, _, starts, ends, values = zip(*found)
+        entities = pa.array(map(_digest, values), pa.binary()).dictionary_encode()
+        inside, spans = np.full(len(hashes), -1), _words_of(words, *map(np.array, (owners, starts, ends)))
+        for entity, first, after in zip(entities.indices.to_pylist(), *spans):
+            inside[first:after] = entity
+        keys, inside = chain(hashes[passed], rows.view(np.uint64)), inside[passed]
+        _, firsts, groups = np.unique(keys, return_index=True, return_inverse=True)
+        within = inside[firsts]
+        within[groups[inside != within[groups]]] = -1
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(rows[firsts]),
+                "term": hashes[passed[firsts]].view(np.int64),
+                "word": words.strings().take(passed[firsts]),
+                "within": entities.dictionary.take(pa.array(within, mask=within < 0)),
+            }
+        )
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -83,3 +83,17 @@ def test_terms_are_generalised_or_removed_by_what_they_disclose(scattered, texts
 def test_a_term_below_the_threshold_stays(spark, texts):
     found = dict(sensitive_spans(documents(spark, texts), Policy(generalise_from=0.99)).collect())
     assert found[7] == [] and [span.kind for span in found[0]] == ["term", "email"]
+
+
+def test_a_term_is_found_however_far_it_stands_from_the_entity(scattered):
+    draw = random.Random(5)
+    texts = {doc_id: prose(draw, 30, vocabulary=40) for doc_id in range(100, 300)}
+    signature, notice = prose(draw, 25, 40), prose(draw, 200, 40)
+    # Made-up letters: one name is never near its address, one is near it in half of them, and one is only copied.
+    for n in range(6):
+        texts[n] = f"Quillfeather {prose(draw, 90, 40)} {signature} qf@example.org"
+        texts[10 + n] = f"{prose(draw, 9, 40)} Mossgate {prose(draw, 3 if n < 3 else 90, 40)} mg@example.org"
+        texts[20 + n] = f"{n} bystander {notice} once@example.org"
+    found = sensitive_spans(documents(scattered, texts)).collect()
+    terms = {(n, texts[n][s.start : s.end], s.replacement) for n, spans in found for s in spans if s.kind == "term"}
+    assert terms == {(n + first, name, "") for n in range(6) for first, name in [(0, "Quillfeather"), (10, "Mossgate")]}
