@@ -9,10 +9,13 @@ from shelfrank.functions.numbers import zero_if_null
 from shelfrank.functions.weights import zero_if_cancelled
 from shelfrank.model import Model
 from shelfrank.operators.interactions import PAIR, Baskets, distinct_users
+from shelfrank.operators.neighbourhood import Neighbourhood
 from shelfrank.operators.recommend import LIST_LENGTH
 from shelfrank.plans.box_search import BoxSearch
 from shelfrank.plans.dot_search import DotSearch
 from shelfrank.plans.lineage import Measured, materialize
+from shelfrank.plans.parallel import union_all
+from shelfrank.plans.settings import PRUNING_GAIN
 from shelfrank.plans.skew import lookup, point_lookup
 
 # How far the first pass reads into one basket, and into one product's audience.
@@ -56,6 +59,31 @@ def similar_products(baskets: Baskets, length: int = LIST_LENGTH) -> DataFrame:
 def _nearest_products(
     baskets: Baskets, boosts: Measured, length: int, boost_source: bool = False
 ) -> DataFrame:
+    """Each product gets the list of a user who has seen only that product.
+
+    The heads of several busy baskets bound a score poorly. If reading those baskets through would
+    outweigh all other work, the products that they share are searched apart.
+    """
+    spark, sources, found = boosts.frame.sparkSession, boosts, []
+    if baskets.any_busy:
+        busy = baskets.linked.frame.where(baskets.is_busy).groupBy("product_id")
+        memberships = busy.agg(F.count("*").alias("count"), F.sum("basket_size").alias("work"))
+        crowded = materialize(memberships.where("count > 1"), work=F.sum("work"))
+        if crowded.rows and crowded.metrics["work"] - baskets.light_pair_count > PRUNING_GAIN.of(spark):
+            sources = materialize(lookup(boosts, crowded, "product_id", "left_anti"))
+            found.append(_nearest_to_crowded(baskets, boosts, crowded, length, boost_source))
+    asker = F.col("product_id").alias("user_id")
+    scale = F.col("boost") if boost_source else F.lit(1.0)
+    queries = sources.select(asker, F.lit(length).alias("length"), F.lit(0).alias("shelf"), scale.alias("scale"))
+    neighbourhood = Neighbourhood.of(baskets, sources.select(asker, "product_id"))
+    lists = neighbourhood.best(boosts.frame.withColumn("shelf", F.lit(0)), queries, ["user_id"])
+    return union_all([lists.withColumnRenamed("user_id", "src"), *found]).withColumnRenamed("item", "dst")
+
+
+def _nearest_to_crowded(
+    baskets: Baskets, boosts: Measured, crowded: Measured, length: int, boost_source: bool
+) -> DataFrame:
+    """Products in a few busy baskets are searched by boxes, those in more by the heads of their baskets."""
     cells = lookup(baskets.linked, boosts, "product_id")
     product = F.col("product_id")
     search = DotSearch(
@@ -65,23 +93,15 @@ def _nearest_products(
         excluded=boosts.select(product.alias("src"), product.alias("item")),
     )
     coefficient = F.col("weight") * (F.col("boost") if boost_source else 1)
-    probes = cells.select(
+    probes = lookup(cells, crowded, "product_id", "left_semi").select(
         product.alias("src"), "user_id", coefficient.alias("coefficient"), F.lit(length).alias("length")
     )
-    return _searched(search, probes, baskets, length).withColumnRenamed("item", "dst")
-
-
-def _searched(search: DotSearch, probes: DataFrame, baskets: Baskets, length: int) -> DataFrame:
-    """Products in several busy baskets are searched by boxes, the others by the heads of their baskets."""
-    if baskets.any_busy:
-        busy = baskets.linked.frame.where(baskets.is_busy)
-        memberships = busy.groupBy(F.col("product_id").alias("src")).count()
-        boxed = materialize(memberships.where(F.col("count").between(2, _MOST_BOXED_BASKETS)).select("src"))
-        if boxed.rows:
-            boxes = BoxSearch(search, distinct_users(busy))
-            others = search.top(lookup(probes, boxed, "src", "left_anti"), _BASKET_DEPTH, slack=4)
-            return others.unionByName(boxes.top(lookup(probes, boxed, "src", "left_semi"), length))
-    return search.top(probes, _BASKET_DEPTH, slack=4)
+    boxed = materialize(crowded.frame.where(F.col("count") <= _MOST_BOXED_BASKETS).select(product.alias("src")))
+    others = search.top(lookup(probes, boxed, "src", "left_anti"), _BASKET_DEPTH, slack=4)
+    if not boxed.rows:
+        return others
+    boxes = BoxSearch(search, distinct_users(baskets.linked.frame.where(baskets.is_busy)))
+    return others.unionByName(boxes.top(lookup(probes, boxed, "src", "left_semi"), length))
 
 
 def similar_users(baskets: Baskets, users: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
