@@ -11,16 +11,17 @@ from shelfrank.model import Model
 from shelfrank.operators.interactions import PAIR, Baskets, distinct_users
 from shelfrank.operators.neighbourhood import Neighbourhood
 from shelfrank.operators.recommend import LIST_LENGTH
+from shelfrank.plans.block_search import BlockSearch, pieces_of, placed
 from shelfrank.plans.box_search import BoxSearch
 from shelfrank.plans.dot_search import DotSearch
 from shelfrank.plans.lineage import Measured, materialize
+from shelfrank.plans.ordering import with_index
 from shelfrank.plans.parallel import union_all
 from shelfrank.plans.settings import PRUNING_GAIN
 from shelfrank.plans.skew import lookup, point_lookup
 
-# How far the first pass reads into one basket, and into one product's audience.
+# How far the first pass reads into one basket.
 _BASKET_DEPTH = 128
-_AUDIENCE_DEPTH = 960
 # Boxes in more dimensions than this exclude too little to pay.
 _MOST_BOXED_BASKETS = 8
 # Review weights are whole hundredths, which makes overlaps exact and their ties true ties.
@@ -113,15 +114,17 @@ def similar_users(baskets: Baskets, users: DataFrame, length: int = LIST_LENGTH)
     audiences = cells.frame.select(
         "product_id", F.col("user_id").alias("item"), F.col("units").alias("value")
     )
-    search = DotSearch(
-        audiences.withColumn("boost", F.lit(1.0)),
-        query=["user_id"],
-        key=["product_id"],
-        excluded=targets.select("user_id", F.col("user_id").alias("item")),
-        compare=F.col,
-    )
-    probes = own.frame.select(*PAIR, F.col("units").alias("coefficient"), F.lit(length).alias("length"))
-    nearest = materialize(search.top(probes, _AUDIENCE_DEPTH, slack=16))
+    loads = baskets.cells.frame.groupBy(F.col("user_id").alias("item")).agg(F.count("*").alias("load"))
+    items = placed(loads.withColumns({"boost": F.lit(1.0), "shelf": F.lit(0)}))
+    # Negative keys are the place of no user, while a user's own place keeps them off their list.
+    numbers = with_index(own.frame.select("product_id").distinct(), ["product_id"], "key")
+    keys = materialize(numbers.withColumn("key", -1 - F.col("key")))
+    selves = lookup(items.select(F.col("item").alias("user_id"), F.col("place").alias("key")), targets, "user_id")
+    probes = union_all([lookup(own, keys, "product_id").withColumnRenamed("units", "coefficient"), selves])
+    entries = materialize(lookup(audiences, keys, "product_id").drop("product_id"))
+    pieces = pieces_of(lookup(entries, items.select("item", "place"), "item"), entries.rows)
+    probes = probes.withColumns({"length": F.lit(length), "shelf": F.lit(0)})
+    nearest = materialize(BlockSearch(items, pieces, digits=None).top(probes, ["user_id"]))
     return (
         point_lookup(materialize(lookup(own, nearest, "user_id")), audiences, ["product_id", "item"])
         .groupBy("user_id", "position", F.col("item").alias("neighbour_id"))
