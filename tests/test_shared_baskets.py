@@ -5,10 +5,13 @@ from __future__ import annotations
 import pytest
 
 from shelfrank.jobs import evaluation, evaluation_sql
+from shelfrank.jobs.common import fitted_model
+from shelfrank.operators import graph
+from shelfrank.operators.recommend import Recommender, candidate_scores
 from shelfrank.plans import block_matrix, skew
 from shelfrank.plans.block_matrix import BlockMatrix
-from shelfrank.plans.settings import BROADCAST_BYTES
-from tests.compare import assert_same_table, database
+from shelfrank.plans.settings import BROADCAST_BYTES, BUSY_BASKET
+from tests.compare import assert_same_rows, assert_same_table, database
 
 
 @pytest.fixture
@@ -27,3 +30,14 @@ def test_several_searches_join_no_table_to_the_baskets(spark, awkward_shop, pack
     expected = database(awkward_shop).sql(evaluation_sql.EVALUATE_HOLDOUT).to_arrow_table()
     assert_same_table(evaluation.evaluate_holdout(session, awkward_shop).toArrow(), expected)
     assert "basket_size" not in joined and len(packings) == 1
+
+
+def test_chosen_pairs_are_scored_without_a_row_for_each_edge(spark, awkward_shop, packings, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(BUSY_BASKET.name, 10)
+    monkeypatch.setattr(graph, "tiled_join", lambda *_, **__: pytest.fail("Edges were formed as rows."))
+    model = fitted_model(session, awkward_shop)
+    pairs = model.baskets.cells.frame.selectExpr("'U0001' AS user_id", "product_id").distinct()
+    expected = candidate_scores(model.baskets, "U0001").collect()
+    assert_same_rows(Recommender.for_users(model, pairs).co_scores(pairs).drop("user_id").collect(), expected)
+    assert expected and len(packings) == 1
