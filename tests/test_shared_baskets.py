@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from shelfrank.jobs import evaluation, evaluation_sql
-from shelfrank.jobs.common import fitted_model
-from shelfrank.operators import graph
+from shelfrank.jobs.common import baskets_of, fitted_model, saved_model
+from shelfrank.operators import graph, interactions
 from shelfrank.operators.recommend import Recommender, candidate_scores
 from shelfrank.plans import block_matrix, skew
 from shelfrank.plans.block_matrix import BlockMatrix
@@ -41,3 +41,9 @@ def test_chosen_pairs_are_scored_without_a_row_for_each_edge(spark, awkward_shop
     expected = candidate_scores(model.baskets, "U0001").collect()
     assert_same_rows(Recommender.for_users(model, pairs).co_scores(pairs).drop("user_id").collect(), expected)
     assert expected and len(packings) == 1
+
+
+def test_a_saved_model_stores_its_baskets_only_once(spark, awkward_shop, tmp_path, monkeypatch):
+    expected = baskets_of(spark, awkward_shop).cells.frame.collect()
+    monkeypatch.setattr(interactions, "materialize", lambda *_, **__: pytest.fail("The baskets were stored twice."))
+    assert_same_rows(saved_model(spark, awkward_shop, str(tmp_path)).baskets.cells.frame.collect(), expected)
