@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from shelfrank.jobs import evaluation, evaluation_sql
-from shelfrank.jobs.common import baskets_of, fitted_model, saved_model
+from shelfrank.jobs import evaluation, evaluation_sql, updates, updates_sql
+from shelfrank.jobs.common import baskets_of, fitted_model, ready_model_folder, saved_model
 from shelfrank.operators import graph, interactions
 from shelfrank.operators.recommend import Recommender, candidate_scores
 from shelfrank.plans import block_matrix, skew
@@ -47,3 +47,11 @@ def test_a_saved_model_stores_its_baskets_only_once(spark, awkward_shop, tmp_pat
     expected = baskets_of(spark, awkward_shop).cells.frame.collect()
     monkeypatch.setattr(interactions, "materialize", lambda *_, **__: pytest.fail("The baskets were stored twice."))
     assert_same_rows(saved_model(spark, awkward_shop, str(tmp_path)).baskets.cells.frame.collect(), expected)
+
+
+def test_old_and_new_lists_share_one_packing(spark, awkward_shop, tmp_path, packings):
+    ready_model_folder(spark, awkward_shop, str(tmp_path))
+    packings.clear()
+    expected = database(awkward_shop).sql(updates_sql.REFRESH_RECOMMENDATIONS).to_arrow_table()
+    assert_same_table(updates.refresh_recommendations(spark, awkward_shop, str(tmp_path)).toArrow(), expected)
+    assert len(packings) == 1
