@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfrank.jobs import evaluation, evaluation_sql, updates, updates_sql
+from shelfrank.jobs import evaluation, evaluation_sql, streams, streams_sql, updates, updates_sql
 from shelfrank.jobs.common import baskets_of, fitted_model, ready_model_folder, saved_model
 from shelfrank.operators import graph, interactions
 from shelfrank.operators.recommend import Recommender, candidate_scores
@@ -55,3 +55,11 @@ def test_old_and_new_lists_share_one_packing(spark, awkward_shop, tmp_path, pack
     expected = database(awkward_shop).sql(updates_sql.REFRESH_RECOMMENDATIONS).to_arrow_table()
     assert_same_table(updates.refresh_recommendations(spark, awkward_shop, str(tmp_path)).toArrow(), expected)
     assert len(packings) == 1
+
+
+def test_all_batches_of_requests_share_one_packing(spark, awkward_shop, tmp_path, packings):
+    ready_model_folder(spark, awkward_shop, str(tmp_path))
+    packings.clear()
+    expected = database(awkward_shop).sql(streams_sql.STREAM_RECOMMEND_REQUESTS).to_arrow_table()
+    assert_same_table(streams.stream_recommend_requests(spark, awkward_shop, str(tmp_path)).toArrow(), expected)
+    assert len(packings) == 1
