@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 from shelfrank.jobs import ranking, ranking_sql
+from shelfrank.jobs.common import baskets_of
+from shelfrank.operators.pagerank import converged_ranks
 from shelfrank.plans import block_matrix
+from shelfrank.plans.packed import unpack
 from shelfrank.plans.settings import BROADCAST_BYTES
 from shelfrank.plans.skew import RepeatedLookup
 from tests.compare import assert_same_table, database
@@ -18,3 +22,17 @@ def test_ranks_too_large_to_broadcast_are_not_joined_to_every_review(spark, awkw
     monkeypatch.setattr(RepeatedLookup, "join", lambda *_: pytest.fail("A step moved one row per review."))
     expected = database(awkward_shop).sql(ranking_sql.PAGERANK_DAMPING_SWEEP).to_arrow_table()
     assert_same_table(ranking.pagerank_damping_sweep(session, awkward_shop).toArrow(), expected)
+
+
+def test_product_ids_are_not_stored_again_in_each_iteration(spark, awkward_shop, monkeypatch):
+    kind, stored = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
+
+    def copies_of_ids(iterations):
+        stored.clear()
+        assert converged_ranks(baskets_of(spark, awkward_shop), 0.0, iterations)[1] == iterations
+        packed = [column for rows in stored for column in rows.toArrow().columns if column.type == pa.binary()]
+        return sum("id" in unpack([value]).column_names for column in packed for value in column.drop_null())
+
+    assert copies_of_ids(3) == copies_of_ids(1)
