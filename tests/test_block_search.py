@@ -10,6 +10,7 @@ import pytest
 
 from shelfrank.jobs import recommendations, recommendations_sql
 from shelfrank.operators import graph
+from shelfrank.plans import block_search
 from shelfrank.plans.block_search import BlockSearch, pieces_of, placed
 from shelfrank.plans.item_block import ItemBlock
 from shelfrank.plans.settings import BLOCK_ROWS, BUSY_BASKET
@@ -101,3 +102,24 @@ def test_lists_are_exact_without_a_row_for_each_pair_of_products(small_blocks, a
     monkeypatch.setattr(graph, "tiled_join", lambda *_, **__: pytest.fail("Pairs were formed as rows."))
     expected = database(awkward_shop).sql(getattr(recommendations_sql, name.upper())).to_arrow_table()
     assert_same_table(getattr(recommendations, name)(small_blocks, awkward_shop).toArrow(), expected)
+
+
+def test_a_block_of_items_is_read_once_for_many_blocks_of_queries(small_blocks, monkeypatch):
+    postings, probes, _ = drawn("signed or missing", 40)
+    probes = [(query + 60 * copy, *rest) for query, *rest in probes for copy in range(2)]
+    entries = frame(small_blocks, postings, "key bigint, item string, value double, boost double")
+    items = placed(entries.groupBy("item", "boost").count().selectExpr("item", "boost", "0 AS shelf", "count AS load"))
+    asked = frame(small_blocks, probes, "query int, key bigint, coefficient double, length int")
+    reads, search = [], BlockSearch._found
+
+    def counted(self, tiles):
+        reads.extend(row["count"] for row in tiles.groupBy("items").count().collect())
+        return search(self, tiles)
+
+    monkeypatch.setattr(BlockSearch, "_found", counted)
+    monkeypatch.setattr(block_search, "task_count", lambda *_: 12)
+    monkeypatch.setattr(type(small_blocks.sparkContext), "defaultParallelism", 1)
+    pieces = pieces_of(entries.join(items.frame, "item"), len(postings))
+    found = BlockSearch(items, pieces).top(asked.selectExpr("*", "0 AS shelf"), ["query"])
+    assert_same_rows(found.drop("dot", "boost").collect(), score_everything(postings, probes, set()))
+    assert len(reads) > 1 and max(reads) <= 3
