@@ -36,3 +36,17 @@ def test_product_ids_are_not_stored_again_in_each_iteration(spark, awkward_shop,
         return sum("id" in unpack([value]).column_names for column in packed for value in column.drop_null())
 
     assert copies_of_ids(3) == copies_of_ids(1)
+
+
+def test_reviews_are_cleaned_only_once(spark, awkward_shop, monkeypatch):
+    cleaned, clean, wanted = spark.sparkContext.accumulator(0), ranking.clean_reviews, []
+
+    def counted(*tables):
+        rows = clean(*tables)
+        wanted.append(rows.count())
+        return rows.mapInArrow(lambda batches: (cleaned.add(len(batch)) or batch for batch in batches), rows.schema)
+
+    monkeypatch.setattr(ranking, "clean_reviews", counted)
+    expected = database(awkward_shop).sql(ranking_sql.RANKS_AFTER_CLEANING).to_arrow_table()
+    assert_same_table(ranking.ranks_after_cleaning(spark, awkward_shop).toArrow(), expected)
+    assert [cleaned.value] == wanted
