@@ -63,3 +63,8 @@ def test_all_batches_of_requests_share_one_packing(spark, awkward_shop, tmp_path
     expected = database(awkward_shop).sql(streams_sql.STREAM_RECOMMEND_REQUESTS).to_arrow_table()
     assert_same_table(streams.stream_recommend_requests(spark, awkward_shop, str(tmp_path)).toArrow(), expected)
     assert len(packings) == 1
+
+
+def test_a_model_just_built_is_not_packed_again_for_its_searches(spark, awkward_shop, tmp_path, packings):
+    saved_model(spark, awkward_shop, str(tmp_path)).prepared()
+    assert len(packings) == 1
