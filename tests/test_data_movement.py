@@ -2,10 +2,56 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 
-from shelfrank.functions.arrays import stable_order
+from shelfrank.functions.arrays import running_min, stable_order
+from shelfrank.jobs import estimates
+from shelfrank.jobs.common import fitted_model
+from shelfrank.plans.settings import BLOCK_ROWS, BROADCAST_BYTES
+from shelfrank.sources.shop import Shop
+
+
+@pytest.fixture(scope="module")
+def model(spark, awkward_shop):
+    """A model whose searches take several stages, in a session that broadcasts only what it is told to."""
+    session = spark.newSession()
+    session.conf.set(BLOCK_ROWS.name, 1000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return fitted_model(session, awkward_shop).prepared()
+
+
+@pytest.fixture
+def shop(model, awkward_shop, monkeypatch):
+    """The tables of ``model``, as seen by a cluster with one core."""
+    monkeypatch.setattr(type(model.spark.sparkContext), "defaultParallelism", 1)
+    yield Shop(model.spark, awkward_shop)
+    model.spark.conf.unset(BROADCAST_BYTES.name)
+
+
+@pytest.fixture
+def stored(model, monkeypatch):
+    """The tables that a test checkpoints. Holding them keeps Spark's cleaner away from their files."""
+    kind, tables = type(model.edges), []
+    checkpoint = kind.checkpoint
+
+    def recorded(rows):
+        tables.append(table := checkpoint(rows))
+        return table
+
+    monkeypatch.setattr(kind, "checkpoint", recorded)
+    return tables
+
+
+def checkpoint_folders(spark):
+    return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).iterdir())
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("spread", [1, 50, 2**40, 2**63 - 1])
@@ -14,3 +60,17 @@ def test_codes_of_any_width_are_ordered_stably(spread, count):
     draw = np.random.default_rng(count)
     codes = draw.choice(draw.integers(-spread, spread, 300), count)
     assert stable_order(codes).tolist() == np.argsort(codes, kind="stable").tolist()
+
+
+def test_lists_for_all_users_leave_one_packed_table_and_need_no_further_shuffle(model, shop, stored, monkeypatch):
+    monkeypatch.setattr(estimates, "fitted_model", lambda *_: model)
+    before = checkpoint_folders(model.spark)
+    lists = estimates.approx_recommend_all_users(model.spark, shop.folder)
+    plain = [table for table in stored if "binary" not in dict(table.dtypes).values()]
+    assert len(checkpoint_folders(model.spark) - before) == len(plain) + 1
+    assert "Exchange" not in plan_of(lists) and lists.count()
+
+
+def test_scores_are_evened_out_within_their_own_list():
+    scores, position = np.array([1.0, 1.1, 1.2, 1.3, 0.5, np.nan, 7.0, 7.5]), np.array([1, 2, 3, 4, 5, 6, 1, 2])
+    np.testing.assert_array_equal(running_min(scores, position), [1.0, 1.0, 1.0, 1.0, 0.5, np.nan, 7.0, 7.0])
