@@ -11,6 +11,7 @@ import pytest
 from shelfrank.functions.arrays import running_min, stable_order
 from shelfrank.jobs import estimates
 from shelfrank.jobs.common import fitted_model
+from shelfrank.learning.factors import FactorModel
 from shelfrank.plans.settings import BLOCK_ROWS, BROADCAST_BYTES
 from shelfrank.sources.shop import Shop
 
@@ -74,3 +75,12 @@ def test_lists_for_all_users_leave_one_packed_table_and_need_no_further_shuffle(
 def test_scores_are_evened_out_within_their_own_list():
     scores, position = np.array([1.0, 1.1, 1.2, 1.3, 0.5, np.nan, 7.0, 7.5]), np.array([1, 2, 3, 4, 5, 6, 1, 2])
     np.testing.assert_array_equal(running_min(scores, position), [1.0, 1.0, 1.0, 1.0, 0.5, np.nan, 7.0, 7.0])
+
+
+def test_a_longer_factor_fit_leaves_no_more_on_disk(model, shop, stored):
+    def left_after(iterations):
+        before = checkpoint_folders(model.spark)
+        assert FactorModel.fit(model.baskets, size=2, iterations=iterations).tastes.frame.count()
+        return len(checkpoint_folders(model.spark) - before)
+
+    assert left_after(2) == left_after(1)
