@@ -12,6 +12,7 @@ from shelfrank.functions.arrays import running_min, stable_order
 from shelfrank.jobs import estimates
 from shelfrank.jobs.common import fitted_model
 from shelfrank.learning.factors import FactorModel
+from shelfrank.operators.recommend import Recommender
 from shelfrank.plans.settings import BLOCK_ROWS, BROADCAST_BYTES
 from shelfrank.sources.shop import Shop
 
@@ -84,3 +85,9 @@ def test_a_longer_factor_fit_leaves_no_more_on_disk(model, shop, stored):
         return len(checkpoint_folders(model.spark) - before)
 
     assert left_after(2) == left_after(1)
+
+
+def test_usernames_reach_warm_and_cold_lists_without_a_join(model, shop):
+    lists = Recommender.for_targets(model, shop.users.selectExpr("*", "2 AS length")).lists().collect()
+    names = dict(shop.users.collect())
+    assert lists and all(row.username == names[row.user_id] for row in lists)
