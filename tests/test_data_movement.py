@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -12,6 +13,7 @@ from shelfrank.functions.arrays import running_min, stable_order
 from shelfrank.jobs import estimates
 from shelfrank.jobs.common import fitted_model
 from shelfrank.learning.factors import FactorModel
+from shelfrank.operators import serving
 from shelfrank.operators.recommend import Recommender
 from shelfrank.plans.settings import BLOCK_ROWS, BROADCAST_BYTES
 from shelfrank.sources.shop import Shop
@@ -91,3 +93,10 @@ def test_usernames_reach_warm_and_cold_lists_without_a_join(model, shop):
     lists = Recommender.for_targets(model, shop.users.selectExpr("*", "2 AS length")).lists().collect()
     names = dict(shop.users.collect())
     assert lists and all(row.username == names[row.user_id] for row in lists)
+
+
+def test_pages_read_all_reviews_only_once(model, shop):
+    read = model.spark.sparkContext.accumulator(0)
+    edges = model.edges.mapInArrow(lambda parts: (read.add(len(part)) or part for part in parts), model.edges.schema)
+    assert serving.pages(replace(model, edges=edges, saved_ranks=model.ranks), shop.requests, shop.users).collect()
+    assert read.value == model.edges.count()
