@@ -10,13 +10,14 @@ import numpy as np
 import pytest
 
 from shelfrank.functions.arrays import running_min, stable_order
-from shelfrank.jobs import estimates
+from shelfrank.jobs import estimates, recommendations_sql
 from shelfrank.jobs.common import fitted_model
 from shelfrank.learning.factors import FactorModel
 from shelfrank.operators import serving
 from shelfrank.operators.recommend import Recommender
 from shelfrank.plans.settings import BLOCK_ROWS, BROADCAST_BYTES
 from shelfrank.sources.shop import Shop
+from tests.compare import assert_same_table, database
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +101,17 @@ def test_pages_read_all_reviews_only_once(model, shop):
     edges = model.edges.mapInArrow(lambda parts: (read.add(len(part)) or part for part in parts), model.edges.schema)
     assert serving.pages(replace(model, edges=edges, saved_ranks=model.ranks), shop.requests, shop.users).collect()
     assert read.value == model.edges.count()
+
+
+def test_a_history_is_not_stored_once_for_each_shelf(model, shop, stored):
+    expected = database(shop.folder).sql(recommendations_sql.RECOMMEND_BY_CATEGORY).to_arrow_table()
+    shelves = Recommender.for_users(model, shop.requests, 3).shelves()
+    assert_same_table(shelves.select(*expected.column_names).toArrow(), expected)
+    assert not any({"category", "coefficient"} <= {*table.columns} for table in stored)
+
+
+def test_very_many_shelves_are_searched_apart_with_the_same_result(model, shop, monkeypatch):
+    monkeypatch.setattr("shelfrank.plans.block_search._MOST_SHELVES_TOGETHER", 1)
+    expected = database(shop.folder).sql(recommendations_sql.RECOMMEND_BY_CATEGORY).to_arrow_table()
+    shelves = Recommender.for_users(model, shop.requests, 3).shelves()
+    assert_same_table(shelves.select(*expected.column_names).toArrow(), expected)
