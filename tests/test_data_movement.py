@@ -13,7 +13,7 @@ from shelfrank.functions.arrays import running_min, stable_order
 from shelfrank.jobs import estimates, recommendations_sql
 from shelfrank.jobs.common import fitted_model
 from shelfrank.learning.factors import FactorModel
-from shelfrank.operators import serving
+from shelfrank.operators import recommend, serving
 from shelfrank.operators.recommend import Recommender
 from shelfrank.plans.settings import BLOCK_ROWS, BROADCAST_BYTES
 from shelfrank.sources.shop import Shop
@@ -115,3 +115,13 @@ def test_very_many_shelves_are_searched_apart_with_the_same_result(model, shop,
     expected = database(shop.folder).sql(recommendations_sql.RECOMMEND_BY_CATEGORY).to_arrow_table()
     shelves = Recommender.for_users(model, shop.requests, 3).shelves()
     assert_same_table(shelves.select(*expected.column_names).toArrow(), expected)
+
+
+def test_no_places_are_tried_for_a_list_that_is_full(model, shop, monkeypatch):
+    tried, repeat = [], recommend.repeat_rows
+    monkeypatch.setattr(recommend, "repeat_rows", lambda *given: tried.extend(given[0].collect()) or repeat(*given))
+    users = model.spark.sql("SELECT explode(array('full', 'short')) AS user_id")
+    lists = model.spark.sql("SELECT 'full' AS user_id, 1 AS position, 'any' AS product_id")
+    filled = Recommender.for_users(model, users, 1).filled(lists)
+    assert sorted(filled.select("user_id", "source").collect()) == [("full", "warm"), ("short", "global")]
+    assert {row.user_id for row in tried} == {"short"}
