@@ -51,6 +51,11 @@ def stored(model, monkeypatch):
     return tables
 
 
+def counted_keys(stored):
+    """The keys that were counted to find the hot ones."""
+    return [table.columns[:-1] for table in stored if table.columns[-1] == "_shards"]
+
+
 def checkpoint_folders(spark):
     return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).iterdir())
 
@@ -125,3 +130,10 @@ def test_no_places_are_tried_for_a_list_that_is_full(model, shop, monkeypatch):
     filled = Recommender.for_users(model, users, 1).filled(lists)
     assert sorted(filled.select("user_id", "source").collect()) == [("full", "warm"), ("short", "global")]
     assert {row.user_id for row in tried} == {"short"}
+
+
+def test_reasons_need_no_count_of_every_asked_edge(model, shop, stored):
+    model.spark.conf.set(BROADCAST_BYTES.name, -1)
+    expected = database(shop.folder).sql(recommendations_sql.EXPLAIN_RECOMMENDATIONS).to_arrow_table()
+    assert_same_table(Recommender.for_users(model, shop.requests).explained().toArrow(), expected)
+    assert ["dst"] not in counted_keys(stored) and ["src", "dst"] not in counted_keys(stored)
