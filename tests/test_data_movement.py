@@ -14,6 +14,7 @@ from shelfrank.jobs import estimates, recommendations_sql
 from shelfrank.jobs.common import fitted_model
 from shelfrank.learning.factors import FactorModel
 from shelfrank.operators import recommend, serving
+from shelfrank.operators.pagerank import damping_sweep
 from shelfrank.operators.recommend import Recommender
 from shelfrank.plans.settings import BLOCK_ROWS, BROADCAST_BYTES
 from shelfrank.sources.shop import Shop
@@ -137,3 +138,12 @@ def test_reasons_need_no_count_of_every_asked_edge(model, shop, stored):
     expected = database(shop.folder).sql(recommendations_sql.EXPLAIN_RECOMMENDATIONS).to_arrow_table()
     assert_same_table(Recommender.for_users(model, shop.requests).explained().toArrow(), expected)
     assert ["dst"] not in counted_keys(stored) and ["src", "dst"] not in counted_keys(stored)
+
+
+def test_more_damping_factors_store_no_more_in_each_step(model, shop, stored):
+    def carried_bytes(dampings):
+        stored.clear()
+        damping_sweep(model.baskets, dampings, iterations=1)
+        return sum(len(row.carried) for table in stored if "carried" in table.columns for row in table.collect())
+
+    assert 0 < carried_bytes([0.1, 0.3, 0.5, 0.7, 0.9]) < 1.2 * carried_bytes([0.5])
