@@ -147,3 +147,10 @@ def test_more_damping_factors_store_no_more_in_each_step(model, shop, stored):
         return sum(len(row.carried) for table in stored if "carried" in table.columns for row in table.collect())
 
     assert 0 < carried_bytes([0.1, 0.3, 0.5, 0.7, 0.9]) < 1.2 * carried_bytes([0.5])
+
+
+def test_blocks_of_items_that_are_read_once_are_not_stored(model, shop, stored):
+    expected = database(shop.folder).sql(recommendations_sql.RECOMMEND_WARM).to_arrow_table()
+    lists = model.with_details(recommend.shown_warm(Recommender.for_users(model, shop.requests).warm()))
+    assert_same_table(lists.select(*expected.column_names).toArrow(), expected)
+    assert not any("entries" in table.columns for table in stored)
