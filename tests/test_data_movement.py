@@ -154,3 +154,11 @@ def test_blocks_of_items_that_are_read_once_are_not_stored(model, shop, stored):
     lists = model.with_details(recommend.shown_warm(Recommender.for_users(model, shop.requests).warm()))
     assert_same_table(lists.select(*expected.column_names).toArrow(), expected)
     assert not any("entries" in table.columns for table in stored)
+
+
+def test_a_few_shown_products_do_not_shuffle_the_catalogue(shop):
+    slots = shop.spark.sql("SELECT explode(array(1L, 1L, 1L, 3L, 99L)) AS product_id")
+    products = shop.spark.range(8).selectExpr("id AS product_id", "if(id % 2 = 1, 'odd', NULL) AS category")
+    report = serving.exposure(slots, products)
+    assert "hashpartitioning(product_id" not in plan_of(report)
+    assert set(report.collect()) == {("odd", 4, 2, 0.5, 4, 0.75), (None, 4, 0, 0.0, 0, None)}
