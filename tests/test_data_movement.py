@@ -14,6 +14,7 @@ from shelfrank.jobs import estimates, recommendations_sql
 from shelfrank.jobs.common import fitted_model
 from shelfrank.learning.factors import FactorModel
 from shelfrank.operators import recommend, serving
+from shelfrank.operators.changes import Revision
 from shelfrank.operators.pagerank import damping_sweep
 from shelfrank.operators.recommend import Recommender
 from shelfrank.plans.settings import BLOCK_ROWS, BROADCAST_BYTES
@@ -162,3 +163,11 @@ def test_a_few_shown_products_do_not_shuffle_the_catalogue(shop):
     report = serving.exposure(slots, products)
     assert "hashpartitioning(product_id" not in plan_of(report)
     assert set(report.collect()) == {("odd", 4, 2, 0.5, 4, 0.75), (None, 4, 0, 0.0, 0, None)}
+
+
+def test_revised_reviews_are_read_without_meeting_the_feed_again(shop):
+    shop.spark.conf.set(BROADCAST_BYTES.name, -1)
+    revision = Revision.of(shop.reviews, shop.review_feed)
+    assert "Join" not in plan_of(revision.new) + plan_of(revision.removed)
+    untouched = shop.reviews.distinct().join(shop.review_feed, "review_id", "left_anti")
+    assert_same_table(revision.new.toArrow(), untouched.unionByName(revision.added).toArrow())
