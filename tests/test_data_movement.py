@@ -17,6 +17,7 @@ from shelfrank.operators import recommend, serving
 from shelfrank.operators.changes import Revision
 from shelfrank.operators.pagerank import damping_sweep
 from shelfrank.operators.recommend import Recommender
+from shelfrank.plans import skew
 from shelfrank.plans.settings import BLOCK_ROWS, BROADCAST_BYTES
 from shelfrank.sources.shop import Shop
 from tests.compare import assert_same_table, database
@@ -171,3 +172,12 @@ def test_revised_reviews_are_read_without_meeting_the_feed_again(shop):
     assert "Join" not in plan_of(revision.new) + plan_of(revision.removed)
     untouched = shop.reviews.distinct().join(shop.review_feed, "review_id", "left_anti")
     assert_same_table(revision.new.toArrow(), untouched.unionByName(revision.added).toArrow())
+
+
+def test_a_small_batch_of_requests_does_not_shuffle_all_places(model, shop, monkeypatch):
+    joined, join = [], skew.salted_join
+    model.spark.conf.set(BROADCAST_BYTES.name, 500)
+    monkeypatch.setattr(skew, "salted_join", lambda *given: joined.extend(given[1].columns) or join(*given))
+    user = model.baskets.linked.frame.orderBy("basket_size", "user_id").limit(1)
+    assert serving.answer_requests(model, user.selectExpr("1L AS request_id", "user_id", "3 AS top_n")).count() <= 3
+    assert "place" not in joined
