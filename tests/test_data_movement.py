@@ -18,6 +18,7 @@ from shelfrank.operators.changes import Revision
 from shelfrank.operators.pagerank import damping_sweep
 from shelfrank.operators.recommend import Recommender
 from shelfrank.plans import skew
+from shelfrank.plans.block_search import piece
 from shelfrank.plans.settings import BLOCK_ROWS, BROADCAST_BYTES
 from shelfrank.sources.shop import Shop
 from tests.compare import assert_same_table, database
@@ -181,3 +182,10 @@ def test_a_small_batch_of_requests_does_not_shuffle_all_places(model, shop, monk
     user = model.baskets.linked.frame.orderBy("basket_size", "user_id").limit(1)
     assert serving.answer_requests(model, user.selectExpr("1L AS request_id", "user_id", "3 AS top_n")).count() <= 3
     assert "place" not in joined
+
+
+def test_a_link_travels_in_under_five_bytes():
+    draw, count, span = np.random.default_rng(1), 100_000, BLOCK_ROWS.default
+    key, place = draw.integers(0, 100 * span, count), draw.choice(draw.integers(0, span, 5000), count)
+    value = draw.choice(draw.integers(100, 600, 200) / 100, count)
+    assert piece(key, place, value, span).nbytes < 5 * count
