@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
@@ -189,3 +190,10 @@ def test_a_link_travels_in_under_five_bytes():
     key, place = draw.integers(0, 100 * span, count), draw.choice(draw.integers(0, span, 5000), count)
     value = draw.choice(draw.integers(100, 600, 200) / 100, count)
     assert piece(key, place, value, span).nbytes < 5 * count
+
+
+def test_audiences_shuffle_no_row_per_user_and_leader(model, shop):
+    audiences = serving.audiences(model, shop.users)
+    assert not re.search(r"hashpartitioning\(user_id#\d+, [a-z_]", plan_of(audiences))
+    expected = database(shop.folder).sql(recommendations_sql.PRODUCT_AUDIENCES).to_arrow_table()
+    assert_same_table(audiences.toArrow(), expected)
