@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from itertools import count
 
@@ -93,10 +94,16 @@ def distances(baskets: Baskets, products: DataFrame, leaders: DataFrame) -> Data
     and of the users that it meets, so the steps along thin chains are cheap.
     """
     catalogue = products.select("product_id")
-    unreached = _Remaining(materialize(lookup(baskets.linked.select(*PAIR), catalogue, "product_id", "left_semi")))
+    # Cells are only ever removed, so no key can be hot later that is not hot in the baskets.
+    groups = {"product_id": lambda: baskets.by_product, "user_id": lambda: baskets.by_user}
+    unreached = _Remaining(baskets.linked.select(*PAIR))
+    degrees = unreached.cells.frame.groupBy("product_id").count()
+    strays = materialize(degrees.join(catalogue, "product_id", "left_anti"), cells=F.sum("count"))
+    if strays.rows:
+        unreached.strike(strays, "product_id", strays.metrics["cells"], groups["product_id"])
 
     def across(ids: Measured, side: str, other_side: str) -> Measured:
-        met = lookup(unreached.cells, ids, side).groupBy(other_side)
+        met = lookup(unreached.cells, ids, side, groups=groups[side]).groupBy(other_side)
         nearest = met.agg(F.min("nearest_leader").alias("nearest_leader"), F.count("*").alias("count"))
         return materialize(nearest, cells=zero_if_null(F.sum("count"))).select(other_side, "nearest_leader")
 
@@ -107,7 +114,7 @@ def distances(baskets: Baskets, products: DataFrame, leaders: DataFrame) -> Data
         if len(reached) > _MOST_STACKED:
             reached = [checkpointed(union_all(reached))]
         users = across(frontier, "product_id", "user_id")
-        unreached.strike(frontier, "product_id", users.metrics["cells"])
+        unreached.strike(frontier, "product_id", users.metrics["cells"], groups["product_id"])
         frontier = across(users, "user_id", "product_id")
         if not frontier.rows:
             break
@@ -145,8 +152,8 @@ class _Remaining:
         self.cells = cells
         self._struck: list[int] = []
 
-    def strike(self, ids: Measured, key: str, cell_count: int) -> None:
-        rest = lookup(self.cells, ids.select(key), key, "left_anti")
+    def strike(self, ids: Measured, key: str, cell_count: int, groups: Callable[[], Groups] | None = None) -> None:
+        rest = lookup(self.cells, ids.select(key), key, "left_anti", groups)
         self._struck.append(cell_count)
         if ids.is_small and len(self._struck) <= _MOST_FILTERS and 2 * sum(self._struck) < self.cells.rows:
             self.cells = replace(self.cells, frame=rest)

@@ -16,8 +16,10 @@ from shelfrank.jobs.common import fitted_model
 from shelfrank.learning.factors import FactorModel
 from shelfrank.operators import recommend, serving
 from shelfrank.operators.changes import Revision
+from shelfrank.operators.interactions import Baskets
 from shelfrank.operators.pagerank import damping_sweep
 from shelfrank.operators.recommend import Recommender
+from shelfrank.operators.structure import distances
 from shelfrank.plans import skew
 from shelfrank.plans.block_search import piece
 from shelfrank.plans.settings import BLOCK_ROWS, BROADCAST_BYTES
@@ -197,3 +199,11 @@ def test_audiences_shuffle_no_row_per_user_and_leader(model, shop):
     assert not re.search(r"hashpartitioning\(user_id#\d+, [a-z_]", plan_of(audiences))
     expected = database(shop.folder).sql(recommendations_sql.PRODUCT_AUDIENCES).to_arrow_table()
     assert_same_table(audiences.toArrow(), expected)
+
+
+def test_hot_keys_are_not_counted_again_in_each_hop(cluster, stored):
+    edges = cluster.range(60).selectExpr("id AS user_id", "explode(array(id % 2, id % 2 + 1)) product_id", "1D weight")
+    products = cluster.range(4).toDF("product_id")
+    hops = distances(Baskets.from_edges(edges), products, products.where("product_id = 0"))
+    assert sorted(hops.collect()) == [(0, 0, 0), (1, 1, 0), (2, 2, 0), (3, None, None)]
+    assert counted_keys(stored).count(["product_id"]) == 1
