@@ -207,3 +207,10 @@ def test_hot_keys_are_not_counted_again_in_each_hop(cluster, stored):
     hops = distances(Baskets.from_edges(edges), products, products.where("product_id = 0"))
     assert sorted(hops.collect()) == [(0, 0, 0), (1, 1, 0), (2, 2, 0), (3, None, None)]
     assert counted_keys(stored).count(["product_id"]) == 1
+
+
+def test_one_list_is_scored_once_and_leaves_a_large_catalogue_in_place(model, shop, stored):
+    model.spark.conf.set(BROADCAST_BYTES.name, 500)
+    listed = recommend.recommend_one(model, "U0001", 3)
+    assert "hashpartitioning(product_id" not in plan_of(listed) and not counted_keys(stored)
+    assert [row.position for row in listed.collect()] == [1, 2, 3]
