@@ -214,3 +214,10 @@ def test_one_list_is_scored_once_and_leaves_a_large_catalogue_in_place(model, sh
     listed = recommend.recommend_one(model, "U0001", 3)
     assert "hashpartitioning(product_id" not in plan_of(listed) and not counted_keys(stored)
     assert [row.position for row in listed.collect()] == [1, 2, 3]
+
+
+def test_users_are_counted_one_by_one_only_if_one_may_be_hot(spark, cluster, stored):
+    for session, counts in ((spark, []), (cluster, [["user_id"]])):
+        edges = session.range(100).selectExpr("greatest(id, 39) AS user_id", "id AS product_id", "1D AS weight")
+        assert Baskets.from_edges(edges).largest == 40
+        assert counted_keys(stored) == counts
