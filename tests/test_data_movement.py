@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from shelfrank.functions.arrays import running_min, stable_order
-from shelfrank.jobs import estimates, recommendations_sql
+from shelfrank.jobs import estimates, recommendations, recommendations_sql
 from shelfrank.jobs.common import fitted_model
 from shelfrank.learning.factors import FactorModel
 from shelfrank.operators import recommend, serving
@@ -221,3 +221,11 @@ def test_users_are_counted_one_by_one_only_if_one_may_be_hot(spark, cluster, sto
         edges = session.range(100).selectExpr("greatest(id, 39) AS user_id", "id AS product_id", "1D AS weight")
         assert Baskets.from_edges(edges).largest == 40
         assert counted_keys(stored) == counts
+
+
+def test_cold_lists_are_not_shuffled_to_a_large_catalogue(model, shop, monkeypatch):
+    model.spark.conf.set(BROADCAST_BYTES.name, model.catalogue.size - 1)
+    monkeypatch.setattr(recommendations, "fitted_model", lambda *_: model)
+    lists = recommendations.recommend_cold(model.spark, shop.folder)
+    assert "hashpartitioning(product_id" not in plan_of(lists)
+    assert_same_table(lists.toArrow(), database(shop.folder).sql(recommendations_sql.RECOMMEND_COLD).to_arrow_table())
