@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.jobs.common import fitted_model, output_folder
-from shelfrank.operators.search import find_products, first_pages
+from shelfrank.operators.search import find_products, first_pages, with_ranks
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.stored_table import publish
 
@@ -29,5 +29,6 @@ def search_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_ranked(spark: SparkSession, data_dir: str, page_size: int = 10) -> DataFrame:
     """The first page of each saved search, ordered by rank, with its total of matches."""
-    ranks = fitted_model(spark, data_dir).ranks
-    return first_pages(search_products(spark, data_dir), ranks, page_size)
+    shop = Shop(spark, data_dir)
+    products = with_ranks(shop.products, fitted_model(spark, data_dir).ranks)
+    return first_pages(find_products(shop.searches, products), page_size)

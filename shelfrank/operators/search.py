@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import best_first
 from shelfrank.operators.recommend import DETAILS
-from shelfrank.plans.lineage import materialize, measure
+from shelfrank.plans.lineage import materialize, measure, settled
 from shelfrank.plans.ordering import top_per_group
 from shelfrank.plans.skew import lookup
 
@@ -19,7 +19,7 @@ def find_products(searches: DataFrame, products: DataFrame) -> DataFrame:
 
     Searches are not tried against every product. Each is filed under the first letters of its
     text, or under its categories if it has no text. A product meets only the searches filed under
-    its own category or under a run of letters that its name contains.
+    its own category or under a run of letters that its name contains. Further columns of ``products`` are kept.
     """
     text = F.col("text")
     any_category = F.coalesce(F.array_size("categories"), F.lit(0)) == 0
@@ -33,16 +33,19 @@ def find_products(searches: DataFrame, products: DataFrame) -> DataFrame:
         run_lengths=F.collect_set(F.least(F.length(text), F.lit(_KEY_LETTERS))),
     )
 
-    named = measure(products.withColumn("name", _folded("product_name")))
+    named = products.withColumn("name", _folded("product_name"))
     runs = [_runs(F.col("name"), letters) for letters in filed.metrics["run_lengths"]]
-    offered = F.array_distinct(F.concat(F.array(_category_heading(F.col("category"))), *runs))
-    offers = named.frame.select("product_id", F.explode(offered).alias("heading"))
-    candidates = lookup(offers, filed, "heading")
+    offered = F.explode(F.array_distinct(F.concat(F.array(_category_heading(F.col("category"))), *runs)))
+    if filed.is_small:
+        # Nothing is shuffled, so a product's fields may stay beside each of its headings.
+        candidates = lookup(named.withColumn("heading", offered), filed, "heading")
+    else:
+        offers = named.select("product_id", offered.alias("heading"))
+        candidates = lookup(lookup(offers, filed, "heading"), measure(named), "product_id")
     return (
-        lookup(candidates, named, "product_id")
-        .where(F.contains("name", text))
+        candidates.where(F.contains("name", text))
         .where(any_category | F.array_contains("categories", F.col("category")))
-        .select("search_id", *DETAILS)
+        .select("search_id", *DETAILS, *products.drop(*DETAILS).columns)
     )
 
 
@@ -62,13 +65,16 @@ def _runs(text: Column, letters: int) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{letters}}}))."))
 
 
-def first_pages(matches: DataFrame, ranks: DataFrame, page_size: int = 10) -> DataFrame:
-    """The best-ranked matches of each search, with the number of all its matches."""
-    found = materialize(matches.select("search_id", "product_id"))
-    counts = found.frame.groupBy("search_id").agg(F.count("*").alias("match_count"))
-    ranked = lookup(found, ranks.toDF("product_id", "pagerank"), "product_id", "left")
+def with_ranks(products: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The products with their ``pagerank``, if any, so that a rank is looked up once and not for every match."""
+    return settled(products.join(ranks.toDF("product_id", "pagerank"), "product_id", "left"))
+
+
+def first_pages(matches: DataFrame, page_size: int = 10) -> DataFrame:
+    """The matches of highest ``pagerank`` of each search, with the number of all its matches."""
+    counts = matches.groupBy("search_id").agg(F.count("*").alias("match_count"))
     return (
-        top_per_group(ranked, ["search_id"], best_first("pagerank", "product_id"), page_size)
+        top_per_group(matches, ["search_id"], best_first("pagerank", "product_id"), page_size)
         .join(counts, "search_id")
         .select("search_id", "position", "product_id", "pagerank", "match_count")
     )

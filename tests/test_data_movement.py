@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from shelfrank.functions.arrays import running_min, stable_order
-from shelfrank.jobs import estimates, recommendations, recommendations_sql
+from shelfrank.jobs import catalogue, catalogue_sql, estimates, recommendations, recommendations_sql
 from shelfrank.jobs.common import fitted_model
 from shelfrank.learning.factors import FactorModel
 from shelfrank.operators import recommend, serving
@@ -229,3 +229,11 @@ def test_cold_lists_are_not_shuffled_to_a_large_catalogue(model, shop, monkeypat
     lists = recommendations.recommend_cold(model.spark, shop.folder)
     assert "hashpartitioning(product_id" not in plan_of(lists)
     assert_same_table(lists.toArrow(), database(shop.folder).sql(recommendations_sql.RECOMMEND_COLD).to_arrow_table())
+
+
+def test_matches_are_neither_stored_nor_shuffled_to_their_products(model, shop, stored, monkeypatch):
+    monkeypatch.setattr(catalogue, "fitted_model", lambda *_: model)
+    pages = catalogue.search_ranked(model.spark, shop.folder)
+    assert "hashpartitioning(product_id" not in plan_of(pages)
+    assert not any({"search_id", "product_id"} <= {*table.columns} for table in stored)
+    assert_same_table(pages.toArrow(), database(shop.folder).sql(catalogue_sql.SEARCH_RANKED).to_arrow_table())
